@@ -1,0 +1,249 @@
+"""DuckDB SQL stating what the batch jobs return, over views named after the
+input tables. The tests run each statement and compare it with the Spark job;
+the two are written independently, so agreement checks the Spark plans.
+
+Session time zone UTC is assumed for rendering timestamps.
+"""
+
+# The instant an ISO-8601 reading time denotes, or NULL (offset honoured, none
+# means UTC; other layouts and impossible values give NULL).
+_ISO = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?$"
+
+
+def _event_time(col: str = "timestamp") -> str:
+    return (
+        f"CASE WHEN regexp_matches({col}, '{_ISO}') THEN try_cast("
+        f"CASE WHEN regexp_matches({col}, '(Z|[+-][0-9]{{2}}:[0-9]{{2}})$') THEN {col} "
+        f"ELSE {col} || 'Z' END AS TIMESTAMPTZ) END"
+    )
+
+
+def _bucket(expr: str, seconds: int) -> str:
+    return f"to_timestamp((epoch_us({expr}) // {seconds * 1_000_000}) * {seconds})"
+
+
+def _window_averages(seconds: int) -> str:
+    return f"""
+WITH r AS (SELECT *, {_event_time()} AS et FROM meter_readings)
+SELECT meter_id,
+       {_bucket('et', seconds)} AS window_start,
+       {_bucket('et', seconds)} + INTERVAL {seconds} SECOND AS window_end,
+       avg(voltage) AS avg_voltage, avg("current") AS avg_current,
+       avg(active_power) AS avg_active_power, avg(reactive_power) AS avg_reactive_power,
+       avg(power_factor) AS avg_power_factor
+FROM r WHERE et IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+
+
+EVENT_TIME_SQL = f"""
+SELECT source_file, line_no, arrived_at, timestamp, {_event_time()} AS event_time
+FROM meter_readings
+"""
+
+CANONICAL_TIMESTAMP_SQL = f"""
+WITH r AS (SELECT *, {_event_time()} AS et FROM meter_readings)
+SELECT source_file, line_no, arrived_at, timestamp,
+       CASE WHEN et IS NULL THEN NULL
+            WHEN epoch_us(et) % 1000000 <> 0 THEN strftime(et AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S.%f') || '+00:00'
+            ELSE strftime(et AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S') || '+00:00' END AS canonical_timestamp
+FROM r
+"""
+
+FIVE_MINUTE_AVERAGES_SQL = _window_averages(300)
+
+HOURLY_AVERAGES_SQL = _window_averages(3600)
+
+VOLTAGE_SERIES_FROM_READINGS_SQL = f"""
+SELECT window_start AS time, meter_id, avg_voltage FROM ({_window_averages(300)})
+ORDER BY time, meter_id NULLS LAST
+"""
+
+
+def _panel(metric: str) -> str:
+    return f"""
+SELECT window_start AS time, meter_id, {metric} FROM window_history
+ORDER BY time, meter_id NULLS LAST
+"""
+
+
+VOLTAGE_PANEL_SQL = _panel("avg_voltage")
+POWER_FACTOR_PANEL_SQL = _panel("avg_power_factor")
+CURRENT_PANEL_SQL = _panel("avg_current")
+ACTIVE_POWER_PANEL_SQL = _panel("avg_active_power")
+
+DASHBOARD_SERIES_SQL = """
+SELECT window_start AS time, meter_id, 'avg_voltage' AS metric, avg_voltage AS value FROM window_history
+UNION ALL SELECT window_start, meter_id, 'avg_power_factor', avg_power_factor FROM window_history
+UNION ALL SELECT window_start, meter_id, 'avg_current', avg_current FROM window_history
+UNION ALL SELECT window_start, meter_id, 'avg_active_power', avg_active_power FROM window_history
+"""
+
+FIRST_DELIVERIES_SQL = """
+SELECT r.* FROM meter_readings r
+WHERE r.arrived_at = (SELECT min(arrived_at) FROM meter_readings f WHERE f.source_file = r.source_file)
+"""
+
+QUARANTINE_READINGS_SQL = f"""
+SELECT source_file, line_no, arrived_at, meter_id, timestamp,
+       CASE WHEN meter_id IS NULL THEN 'no_meter' ELSE 'bad_timestamp' END AS reason
+FROM meter_readings
+WHERE meter_id IS NULL OR ({_event_time()}) IS NULL
+"""
+
+_FLOORED = 'CASE WHEN "current" < 0 THEN 0.0 ELSE "current" END'
+_POWER = f"(voltage * ({_FLOORED}) * load_factor)"
+_FACTOR = (
+    f"CASE WHEN {_POWER} IS NULL THEN NULL "
+    f"ELSE least(greatest({_POWER} / (voltage * ({_FLOORED}) + 0.000001), 0.0), 1.0) END"
+)
+
+FLOORED_CURRENT_SQL = f'SELECT sample_id, {_FLOORED} AS "current" FROM sensor_samples'
+SAMPLE_ACTIVE_POWER_SQL = f"SELECT sample_id, {_POWER} AS active_power FROM sensor_samples"
+SAMPLE_REACTIVE_POWER_SQL = f"SELECT sample_id, {_POWER} * reactive_ratio AS reactive_power FROM sensor_samples"
+SAMPLE_POWER_FACTOR_SQL = f"SELECT sample_id, {_FACTOR} AS power_factor FROM sensor_samples"
+
+# Micro-kWh of one second of P watts, P rounded to 3 decimals, half away from zero.
+_INCREMENT = (
+    f"CAST(sign(round(round({_POWER}, 3) * 1000)) * "
+    f"((abs(CAST(round(round({_POWER}, 3) * 1000) AS BIGINT)) + 1800) // 3600) AS BIGINT)"
+)
+
+SAMPLE_ENERGY_INCREMENT_SQL = f"SELECT sample_id, {_INCREMENT} AS energy_increment_ukwh FROM sensor_samples"
+
+SAMPLE_METER_IDS_SQL = """
+SELECT sample_id, CASE WHEN meter_number IS NULL THEN NULL ELSE printf('MTR-%05d', meter_number) END AS meter_id
+FROM sensor_samples
+"""
+
+SAMPLE_ISO_TIMESTAMPS_SQL = """
+WITH s AS (SELECT sample_id, make_timestamptz(CAST(round(epoch_seconds * 1000000) AS BIGINT)) AS t,
+                  CAST(round(epoch_seconds * 1000000) AS BIGINT) AS us FROM sensor_samples)
+SELECT sample_id,
+       CASE WHEN us % 1000000 <> 0 THEN strftime(t AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S.%f') || '+00:00'
+            ELSE strftime(t AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S') || '+00:00' END AS timestamp
+FROM s
+"""
+
+SAMPLE_LABELS_SQL = """
+SELECT sample_id, strftime(to_timestamp(floor(epoch_seconds)) AT TIME ZONE 'UTC', '%Y%m%dT%H%M%SZ') AS batch_label
+FROM sensor_samples
+"""
+
+OPENING_ENERGY_SQL = """
+SELECT r.source_file, r.arrived_at, r.line_no, r.meter_id, coalesce(e.total_energy_kwh, 0.0) AS opening_kwh
+FROM meter_readings r LEFT JOIN energy_registers e ON r.meter_id = e.meter_id
+"""
+
+# Register after each counted row: with P the running sum of increments in the
+# meter's order and x the opening register, max(x + P, P - min(P so far)).
+_COUNTED = f"""
+SELECT source_file, arrived_at, line_no, meter_id, {_event_time()} AS event_time,
+       coalesce(CAST(sign(round(active_power * 1000)) * ((abs(CAST(round(active_power * 1000) AS BIGINT)) + 1800) // 3600) AS BIGINT), 0) AS inc
+FROM meter_readings
+WHERE meter_id IS NOT NULL AND ({_event_time()}) IS NOT NULL
+"""
+
+
+def _register(opening: bool) -> str:
+    x = "coalesce(CAST(round(e.total_energy_kwh * 1000000) AS BIGINT), 0)" if opening else "0"
+    join = "LEFT JOIN energy_registers e ON c.meter_id = e.meter_id" if opening else ""
+    return f"""
+WITH c AS ({_COUNTED}),
+p AS (SELECT c.*, {x} AS x,
+             sum(inc) OVER (PARTITION BY c.meter_id ORDER BY event_time, arrived_at, source_file, line_no
+                            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS ps
+      FROM c {join}),
+q AS (SELECT *, min(ps) OVER (PARTITION BY meter_id ORDER BY event_time, arrived_at, source_file, line_no
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS pmin FROM p)
+SELECT source_file, arrived_at, line_no, meter_id, event_time,
+       CAST(greatest(x + ps, ps - pmin) AS DOUBLE) / 1000000 AS total_energy_kwh
+FROM q
+"""
+
+
+REGISTER_FROM_NOTHING_SQL = _register(False)
+REGISTER_RESUMED_SQL = _register(True)
+
+CLOSING_SNAPSHOT_SQL = f"""
+WITH r AS ({_register(True)}),
+last AS (SELECT meter_id, arg_max(total_energy_kwh, (event_time, arrived_at, source_file, line_no)) AS closing
+         FROM r GROUP BY meter_id)
+SELECT coalesce(l.meter_id, e.meter_id) AS meter_id, coalesce(l.closing, e.total_energy_kwh) AS total_energy_kwh
+FROM last l FULL OUTER JOIN energy_registers e ON l.meter_id = e.meter_id
+"""
+
+DAILY_ROLLOVER_SQL = CLOSING_SNAPSHOT_SQL
+
+_DATA_LINES = r"""
+SELECT file_name, line_no, line, modified_at, regexp_replace(line, '\r$', '') AS text
+FROM reading_lines
+WHERE line_no >= 2 AND NOT starts_with(regexp_extract(file_name, '([^/]*)$', 1), '_')
+  AND trim(regexp_replace(line, '\r$', '')) <> ''
+"""
+
+
+def _f(i: int) -> str:
+    raw = f"string_split(text, ',')[{i + 1}]"
+    unq = f"regexp_replace({raw}, '^\"(.*)\"$', '\\1')"
+    return f"nullif({unq}, '')"
+
+
+_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
+def _num(i: int) -> str:
+    return f"CASE WHEN regexp_matches({_f(i)}, '{_NUMBER}') THEN CAST({_f(i)} AS DOUBLE) END"
+
+
+_NAMES = ["meter_id", "timestamp", "voltage", '"current"', "active_power", "reactive_power",
+          "frequency", "power_factor", "total_energy_kwh"]
+_SHORT = ["meter_id", "ts", "voltage", "current_amp", "active_pow", "reactive_pow",
+          "frequency", "power_fact", "total_energy_kwh"]
+
+
+def _scan(names) -> str:
+    cols = [f"{_f(0)} AS {names[0]}", f"{_f(1)} AS {names[1]}"] + [
+        f"{_num(i)} AS {names[i]}" for i in range(2, 9)
+    ]
+    return f"WITH d AS ({_DATA_LINES}) SELECT file_name, line_no, {', '.join(cols)} FROM d"
+
+
+SCAN_LINES_SQL = _scan(_NAMES)
+SCAN_LINES_SHORT_NAMES_SQL = _scan(_SHORT)
+
+_NUMBERS_OK = " AND ".join(f"coalesce(regexp_matches({_f(i)}, '{_NUMBER}'), false)" for i in range(2, 9))
+
+QUARANTINE_LINES_SQL = f"""
+WITH d AS ({_DATA_LINES}),
+c AS (SELECT *, CASE
+        WHEN len(string_split(text, ',')) <> 9 THEN 'field_count'
+        WHEN {_f(0)} IS NULL THEN 'no_meter'
+        WHEN ({_event_time(_f(1))}) IS NULL THEN 'bad_timestamp'
+        WHEN NOT ({_NUMBERS_OK}) THEN 'bad_number' END AS reason
+      FROM d)
+SELECT file_name, line_no, reason, line FROM c WHERE reason IS NOT NULL
+"""
+
+INGEST_LINES_SQL = f"""
+WITH d AS ({_DATA_LINES}),
+c AS (SELECT *, len(string_split(text, ',')) = 9 AND {_f(0)} IS NOT NULL
+                AND ({_event_time(_f(1))}) IS NOT NULL AND {_NUMBERS_OK} AS ok FROM d)
+SELECT {_f(0)} AS meter_id, {_f(1)} AS timestamp,
+       {', '.join(f'CAST({_f(i)} AS DOUBLE) AS {_NAMES[i]}' for i in range(2, 9))},
+       file_name AS source_file, line_no, modified_at AS arrived_at
+FROM c WHERE ok
+"""
+
+EXPORT_AND_READ_BACK_SQL = """
+SELECT meter_id, timestamp, voltage, "current", active_power, reactive_power, frequency, power_factor,
+       total_energy_kwh FROM meter_readings
+"""
+
+EXPORT_BY_LABEL_SQL = f"""
+WITH r AS (SELECT {_event_time()} AS et FROM meter_readings)
+SELECT strftime(et AT TIME ZONE 'UTC', '%Y%m%dT%H%M%SZ') AS batch_label,
+       'readings_' || strftime(et AT TIME ZONE 'UTC', '%Y%m%dT%H%M%SZ') || '.csv' AS file_name,
+       count(*) AS rows
+FROM r WHERE et IS NOT NULL GROUP BY 1, 2
+"""
