@@ -247,3 +247,38 @@ SELECT strftime(et AT TIME ZONE 'UTC', '%Y%m%dT%H%M%SZ') AS batch_label,
        count(*) AS rows
 FROM r WHERE et IS NOT NULL GROUP BY 1, 2
 """
+
+
+def _delivered(extra_filter: str = "") -> str:
+    return f"""
+r AS (SELECT *, {_event_time()} AS et FROM meter_readings {extra_filter}),
+firsts AS (SELECT source_file, min(arrived_at) AS arrived_at FROM r GROUP BY 1),
+d AS (SELECT r.* FROM r JOIN firsts USING (source_file, arrived_at))"""
+
+
+# One micro-batch per first delivery, in (arrived_at, source_file) order; the
+# watermark before a batch is the greatest earlier event time minus 5 minutes.
+_REPLAY = f"""
+WITH {_delivered()},
+dl AS (SELECT source_file, arrived_at, max(et) AS mx FROM d GROUP BY 1, 2),
+wm AS (SELECT source_file, arrived_at,
+              max(mx) OVER (ORDER BY arrived_at, source_file ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+              - INTERVAL 5 MINUTE AS w FROM dl),
+x AS (SELECT d.*, wm.w, {_bucket('et', 300)} AS ws, {_bucket('et', 300)} + INTERVAL 300 SECOND AS we
+      FROM d JOIN wm USING (source_file, arrived_at)),
+kept AS (SELECT * FROM x WHERE et IS NOT NULL AND NOT coalesce(we <= w, false)),
+fin AS (SELECT max(et) - INTERVAL 5 MINUTE AS f FROM d),
+g AS (SELECT meter_id, ws AS window_start, we AS window_end,
+             avg(voltage) AS avg_voltage, avg("current") AS avg_current, avg(active_power) AS avg_active_power,
+             avg(reactive_power) AS avg_reactive_power, avg(power_factor) AS avg_power_factor
+      FROM kept GROUP BY 1, 2, 3)
+"""
+
+CLOSED_WINDOWS_BY_FILE_SQL = _REPLAY + "SELECT * FROM g WHERE window_end <= (SELECT f FROM fin)"
+
+OPEN_WINDOWS_AT_STOP_SQL = _REPLAY + "SELECT * FROM g WHERE NOT coalesce(window_end <= (SELECT f FROM fin), false)"
+
+LATE_ROWS_PER_DELIVERY_SQL = _REPLAY.replace(
+    "kept AS (SELECT * FROM x WHERE et IS NOT NULL AND NOT coalesce(we <= w, false)),",
+    "kept AS (SELECT * FROM x WHERE et IS NOT NULL AND we <= w),",
+) + "SELECT source_file, arrived_at, count(*) AS dropped_rows FROM kept GROUP BY 1, 2"
