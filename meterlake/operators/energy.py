@@ -34,9 +34,12 @@ from meterlake.functions.timestamps import parse_event_time
 
 DEFAULT_CHUNK_SECONDS = 3600
 
-# Orders of the readings within a meter.
-EVENT_ORDER = ["event_time", "arrived_at", "source_file", "line_no"]
-DELIVERY_ORDER = ["arrived_at", "source_file", "event_time", "line_no"]
+# Orders of the readings within a meter. Rows equal on the stated order (the
+# same line delivered twice in one arrival) are then taken by time text and
+# power, NULL first, so that every run gives the same registers.
+TIE_BREAK = ["timestamp", "active_power"]
+EVENT_ORDER = ["event_time", "arrived_at", "source_file", "line_no"] + TIE_BREAK
+DELIVERY_ORDER = ["arrived_at", "source_file", "event_time", "line_no"] + TIE_BREAK
 
 
 def time_chunk(ts: Column, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> Column:
@@ -56,15 +59,17 @@ def running_register(
     increment: str = "increment_ukwh",
     opening: DataFrame | None = None,
     key: str = "meter_id",
-) -> tuple[DataFrame, DataFrame]:
-    """The register after each row, and the closing register of each meter.
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The register after each row, the closing register of each meter, and
+    the register on entering and leaving each chunk.
 
     ``rows`` holds ``key``, the ``order`` columns and ``increment`` (NULL adds
     nothing). ``chunk`` must not decrease along ``order`` within a meter.
     ``opening`` is (key, opening_ukwh); meters it lacks start at 0.
 
-    Returns ``(rows + register_ukwh, closing)`` where closing is
-    (key, closing_ukwh) for every meter with at least one row.
+    Returns ``(rows + register_ukwh, closing, chunks)`` where closing is
+    (key, closing_ukwh) for every meter with at least one row and chunks is
+    (key, chunk, rows, entry_ukwh, exit_ukwh).
     """
     inc = F.coalesce(F.col(increment), F.lit(0)).cast("long")
     staged = rows.withColumn("_inc", inc).withColumn("_chunk", chunk)
@@ -80,7 +85,7 @@ def running_register(
 
     # Each chunk maps the register x on entry to max(x + S, S - min P).
     chunks = local.groupBy(key, "_chunk").agg(
-        F.sum("_inc").alias("_s"), F.min("_p").alias("_mn")
+        F.sum("_inc").alias("_s"), F.min("_p").alias("_mn"), F.count(F.lit(1)).alias("_rows")
     )
     if opening is not None:
         chunks = chunks.join(opening, key, "left")
@@ -109,7 +114,14 @@ def running_register(
     closing = chunks.groupBy(key).agg(
         (F.sum("_s") + F.greatest(F.first("_open"), F.max("_d"))).alias("closing_ukwh")
     )
-    return registers, closing
+    spans = chunks.select(
+        key,
+        F.col("_chunk").alias("chunk"),
+        F.col("_rows").alias("rows"),
+        F.col("_x").alias("entry_ukwh"),
+        F.greatest(F.col("_x") + F.col("_s"), F.col("_s") - F.col("_mn")).alias("exit_ukwh"),
+    )
+    return registers, closing, spans
 
 
 def counted_readings(readings: DataFrame, power: str = "active_power", seconds: int = 1) -> DataFrame:
@@ -139,7 +151,7 @@ def cumulative_energy(
     """
     rows = counted_readings(readings)
     chunk_col = order[0]
-    registers, _ = running_register(
+    registers, _, _ = running_register(
         rows,
         order,
         time_chunk(F.col(chunk_col), chunk_seconds),
@@ -178,7 +190,7 @@ def energy_snapshot(
     after its last counted reading, or its opening value. It only needs the
     chunk summaries, not a pass over the rows' registers."""
     rows = counted_readings(readings)
-    _, closing = running_register(
+    _, closing, _ = running_register(
         rows,
         order,
         time_chunk(F.col(order[0]), chunk_seconds),
@@ -187,6 +199,38 @@ def energy_snapshot(
     return merge_snapshot(opening, closing)
 
 
+def daily_registers(
+    readings: DataFrame,
+    opening: DataFrame | None = None,
+    chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
+) -> DataFrame:
+    """Per meter and UTC day with counted readings: readings, the register on
+    entering the day and after its last reading (kWh), in event-time order.
+
+    Days are unions of the scan's chunks (``chunk_seconds`` must divide a
+    day), so this needs only the chunk summaries.
+    """
+    if 86_400 % chunk_seconds:
+        raise ValueError("chunk_seconds must divide a day")
+    rows = counted_readings(readings)
+    _, _, spans = running_register(
+        rows,
+        EVENT_ORDER,
+        time_chunk(F.col("event_time"), chunk_seconds),
+        opening=opening_registers(opening) if opening is not None else None,
+    )
+    day = F.date_from_unix_date(F.floor(F.col("chunk") * F.lit(chunk_seconds) / F.lit(86_400)).cast("int"))
+    return (
+        spans.withColumn("day", day)
+        .groupBy("meter_id", "day")
+        .agg(
+            F.sum("rows").alias("readings"),
+            ukwh_to_kwh(F.min_by("entry_ukwh", "chunk")).alias("entry_kwh"),
+            ukwh_to_kwh(F.max_by("exit_ukwh", "chunk")).alias("closing_kwh"),
+        )
+    )
+
+
 def with_opening_energy(readings: DataFrame, snapshot: DataFrame) -> DataFrame:
     """Attach each reading's opening register (kWh) from a snapshot, matched by
     exact meter_id; 0.0 for unknown meters and NULL meter_id."""

@@ -80,7 +80,7 @@ def samples_to_readings(
         energy_increment_ukwh(F.col("active_power")).alias("increment_ukwh"),
     )
     chunk = F.floor(F.col("epoch_seconds") / F.lit(float(chunk_seconds))).cast("long")
-    out, _ = running_register(
+    out, _, _ = running_register(
         rows,
         SAMPLE_ORDER,
         chunk,

@@ -138,36 +138,44 @@ FROM meter_readings r LEFT JOIN energy_registers e ON r.meter_id = e.meter_id
 # Register after each counted row: with P the running sum of increments in the
 # meter's order and x the opening register, max(x + P, P - min(P so far)).
 _COUNTED = f"""
-SELECT source_file, arrived_at, line_no, meter_id, {_event_time()} AS event_time,
+SELECT source_file, arrived_at, line_no, meter_id, {_event_time()} AS event_time, timestamp, active_power,
        coalesce(CAST(sign(round(active_power * 1000)) * ((abs(CAST(round(active_power * 1000) AS BIGINT)) + 1800) // 3600) AS BIGINT), 0) AS inc
 FROM meter_readings
 WHERE meter_id IS NOT NULL AND ({_event_time()}) IS NOT NULL
 """
 
 
-def _register(opening: bool) -> str:
+def _register_rows(opening: bool) -> str:
     x = "coalesce(CAST(round(e.total_energy_kwh * 1000000) AS BIGINT), 0)" if opening else "0"
     join = "LEFT JOIN energy_registers e ON c.meter_id = e.meter_id" if opening else ""
+    order = "event_time, arrived_at, source_file, line_no, timestamp NULLS FIRST, active_power NULLS FIRST"
     return f"""
 WITH c AS ({_COUNTED}),
 p AS (SELECT c.*, {x} AS x,
-             sum(inc) OVER (PARTITION BY c.meter_id ORDER BY event_time, arrived_at, source_file, line_no
+             sum(inc) OVER (PARTITION BY c.meter_id ORDER BY {order}
                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS ps
       FROM c {join}),
-q AS (SELECT *, min(ps) OVER (PARTITION BY meter_id ORDER BY event_time, arrived_at, source_file, line_no
+q AS (SELECT *, min(ps) OVER (PARTITION BY meter_id ORDER BY {order}
                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS pmin FROM p)
-SELECT source_file, arrived_at, line_no, meter_id, event_time,
-       CAST(greatest(x + ps, ps - pmin) AS DOUBLE) / 1000000 AS total_energy_kwh
+SELECT source_file, arrived_at, line_no, meter_id, event_time, timestamp, active_power,
+       CAST(greatest(x + ps, ps - pmin) AS DOUBLE) / 1000000 AS total_energy_kwh,
+       row_number() OVER (PARTITION BY meter_id ORDER BY {order}) AS rn
 FROM q
 """
 
 
+def _register(opening: bool) -> str:
+    return f"""
+SELECT source_file, arrived_at, line_no, meter_id, event_time, total_energy_kwh FROM ({_register_rows(opening)})
+"""
+
+
 REGISTER_FROM_NOTHING_SQL = _register(False)
 REGISTER_RESUMED_SQL = _register(True)
 
 CLOSING_SNAPSHOT_SQL = f"""
-WITH r AS ({_register(True)}),
-last AS (SELECT meter_id, arg_max(total_energy_kwh, (event_time, arrived_at, source_file, line_no)) AS closing
+WITH r AS ({_register_rows(True)}),
+last AS (SELECT meter_id, arg_max(total_energy_kwh, rn) AS closing
          FROM r GROUP BY meter_id)
 SELECT coalesce(l.meter_id, e.meter_id) AS meter_id, coalesce(l.closing, e.total_energy_kwh) AS total_energy_kwh
 FROM last l FULL OUTER JOIN energy_registers e ON l.meter_id = e.meter_id
@@ -282,3 +290,26 @@ LATE_ROWS_PER_DELIVERY_SQL = _REPLAY.replace(
     "kept AS (SELECT * FROM x WHERE et IS NOT NULL AND NOT coalesce(we <= w, false)),",
     "kept AS (SELECT * FROM x WHERE et IS NOT NULL AND we <= w),",
 ) + "SELECT source_file, arrived_at, count(*) AS dropped_rows FROM kept GROUP BY 1, 2"
+
+DELIVERY_LAG_SQL = f"""
+WITH r AS (SELECT *, {_event_time()} AS et FROM meter_readings)
+SELECT source_file, arrived_at, count(*) AS rows, max(et) AS max_event_time,
+       (epoch_us(arrived_at) - epoch_us(max(et))) / 1000000.0 AS lag_seconds
+FROM r GROUP BY 1, 2
+"""
+
+VOLTAGE_EXCURSIONS_SQL = """
+SELECT meter_id, window_start, window_end, avg_voltage,
+       CASE WHEN avg_voltage < 230.0 * 0.9 THEN 'under' ELSE 'over' END AS excursion
+FROM window_history WHERE avg_voltage < 230.0 * 0.9 OR avg_voltage > 230.0 * 1.1
+"""
+
+METER_DAILY_ENERGY_SQL = f"""
+WITH r AS ({_register_rows(True)}),
+d AS (SELECT meter_id, CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS readings,
+             arg_max(total_energy_kwh, rn) AS closing_kwh
+      FROM r GROUP BY 1, 2)
+SELECT d.meter_id, day, readings, closing_kwh,
+       round(closing_kwh - coalesce(lag(closing_kwh) OVER (PARTITION BY d.meter_id ORDER BY day), e.total_energy_kwh, 0.0), 6) AS energy_kwh
+FROM d LEFT JOIN energy_registers e ON d.meter_id = e.meter_id
+"""

@@ -72,7 +72,7 @@ class RegisterBatches:
         spark = batch.sparkSession
         previous = self.snapshot_before(spark, batch_id)
         rows = counted_readings(batch)
-        registers, closing = running_register(
+        registers, closing, _ = running_register(
             rows,
             DELIVERY_ORDER,
             time_chunk(F.col("arrived_at"), self.chunk_seconds),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import glob
 import os
+from datetime import date
 
 import duckdb
 import numpy as np
@@ -27,6 +28,8 @@ def _normalise(pdf: pd.DataFrame) -> pd.DataFrame:
             out[c] = s.dt.tz_convert("UTC").dt.tz_localize(None).astype("datetime64[us]")
         elif pd.api.types.is_datetime64_any_dtype(s):
             out[c] = s.astype("datetime64[us]")
+        elif s.dtype == object and s.map(lambda v: isinstance(v, date)).any():
+            out[c] = pd.to_datetime(s).astype("datetime64[us]")
         elif pd.api.types.is_integer_dtype(s) or pd.api.types.is_bool_dtype(s):
             out[c] = s.astype("float64") if s.isna().any() else s.astype("int64")
     return out

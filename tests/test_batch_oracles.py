@@ -6,8 +6,10 @@ from meterlake.plans import (
     energy_jobs,
     export_jobs,
     lines_jobs,
+    monitoring_jobs,
     readings_jobs,
     reference_sql,
+    replay_jobs,
     sample_jobs,
     window_jobs,
 )
@@ -40,6 +42,12 @@ CASES = [
     (lines_jobs.ingest_twice, reference_sql.INGEST_LINES_SQL, ("source_file", "line_no")),
     (export_jobs.export_and_read_back, reference_sql.EXPORT_AND_READ_BACK_SQL, ()),
     (export_jobs.export_by_label, reference_sql.EXPORT_BY_LABEL_SQL, ("batch_label",)),
+    (replay_jobs.late_rows_per_delivery, reference_sql.LATE_ROWS_PER_DELIVERY_SQL, ("source_file", "arrived_at")),
+    (replay_jobs.open_windows_at_stop, reference_sql.OPEN_WINDOWS_AT_STOP_SQL, ("meter_id", "window_start")),
+    (replay_jobs.closed_windows_by_file, reference_sql.CLOSED_WINDOWS_BY_FILE_SQL, ("meter_id", "window_start")),
+    (monitoring_jobs.file_delivery_lag, reference_sql.DELIVERY_LAG_SQL, ("source_file", "arrived_at")),
+    (monitoring_jobs.stored_voltage_excursions, reference_sql.VOLTAGE_EXCURSIONS_SQL, ()),
+    (monitoring_jobs.meter_daily_energy, reference_sql.METER_DAILY_ENERGY_SQL, ("meter_id", "day")),
 ]
 
 ORDERED = [

@@ -84,10 +84,17 @@ def test_chunked_scan_equals_sequential_loop(spark, raw, chunk_width, opening):
     rows = [(m, o, o // chunk_width, inc) for m, o, inc in raw]
     df = spark.createDataFrame(rows, "meter_id string, ord long, chunk long, increment_ukwh long")
     open_df = spark.createDataFrame(list(opening.items()) or [("zz", 0)], "meter_id string, opening_ukwh long")
-    registers, closing = running_register(df, ["ord"], F.col("chunk"), opening=open_df)
+    registers, closing, spans = running_register(df, ["ord"], F.col("chunk"), opening=open_df)
     expected, final = sequential(rows, opening)
     got = {(r.meter_id, r.ord): r.register_ukwh for r in registers.collect()}
     assert got == expected
+    for span in spans.collect():
+        inside = sorted(o for m, o, c, _ in rows if m == span.meter_id and c == span.chunk)
+        assert span.rows == len(inside)
+        assert span.exit_ukwh == expected[(span.meter_id, inside[-1])]
+        before = [o for m, o, c, _ in rows if m == span.meter_id and c < span.chunk]
+        entry = expected[(span.meter_id, max(before))] if before else opening.get(span.meter_id, 0)
+        assert span.entry_ukwh == entry
     got_closing = {r.meter_id: r.closing_ukwh for r in closing.collect()}
     assert got_closing == {m: final[m] for m in {r[0] for r in rows}}
 
