@@ -119,3 +119,14 @@ def test_quarantine_reasons(spark):
     clean, bad = split_readings(spark.createDataFrame(rows, READINGS_TABLE_SCHEMA))
     assert sorted((r.line_no, r.reason) for r in bad.collect()) == [(2, "no_meter"), (3, "bad_timestamp"), (4, "bad_timestamp")]
     assert [r.line_no for r in clean.collect()] == [5]
+
+
+def test_exact_mean_agrees_with_avg(spark):
+    df = spark.createDataFrame(ROWS, READINGS_TABLE_SCHEMA)
+    plain = {(r.meter_id, r.window_start): r for r in window_averages(df).collect()}
+    exact = {(r.meter_id, r.window_start): r for r in window_averages(df, exact_decimals=3).collect()}
+    assert plain.keys() == exact.keys()
+    for k in plain:
+        for c in ("avg_voltage", "avg_current", "avg_active_power", "avg_power_factor"):
+            a, b = plain[k][c], exact[k][c]
+            assert (a is None and b is None) or abs(a - b) <= 1e-9 * max(1.0, abs(a))
