@@ -77,31 +77,38 @@ def _with_windows(rows: DataFrame, duration: str) -> DataFrame:
     return rows.withColumn("_window_end", F.window("event_time", duration).end)
 
 
-def replay_rows(
-    readings: DataFrame,
-    duration: str = FIVE_MINUTES,
-    lateness_seconds: int = DEFAULT_LATENESS_SECONDS,
-) -> DataFrame:
-    """Every delivered row with ``event_time``, its batch's ``watermark`` and
-    ``dropped``: true when its window had closed before its batch ran."""
+def _replay(readings: DataFrame, duration: str, lateness_seconds: int) -> tuple[DataFrame, DataFrame]:
     rows = delivered_rows(readings)
-    marks = delivery_watermarks(rows, lateness_seconds).select(
-        "source_file", "arrived_at", "watermark"
+    marks = delivery_watermarks(rows, lateness_seconds)
+    joined = _with_windows(
+        rows.join(marks.select("source_file", "arrived_at", "watermark"), ["source_file", "arrived_at"]),
+        duration,
     )
-    rows = _with_windows(rows.join(marks, ["source_file", "arrived_at"]), duration)
-    return rows.withColumn(
+    flagged = joined.withColumn(
         "dropped",
         F.coalesce(
             F.col("event_time").isNotNull() & (F.col("_window_end") <= F.col("watermark")),
             F.lit(False),
         ),
     )
+    return flagged, marks
 
 
-def final_watermark(rows: DataFrame, lateness_seconds: int = DEFAULT_LATENESS_SECONDS) -> DataFrame:
-    """One row: the watermark after the last batch (NULL if no event time)."""
-    return rows.agg(
-        (F.max("event_time") - _seconds(lateness_seconds)).alias("final_watermark")
+def replay_rows(
+    readings: DataFrame,
+    duration: str = FIVE_MINUTES,
+    lateness_seconds: int = DEFAULT_LATENESS_SECONDS,
+) -> DataFrame:
+    """Every delivered row with ``event_time``, its batch's ``watermark`` and
+    ``dropped``: true when its window had closed before its batch ran."""
+    return _replay(readings, duration, lateness_seconds)[0]
+
+
+def final_watermark(marks: DataFrame, lateness_seconds: int = DEFAULT_LATENESS_SECONDS) -> DataFrame:
+    """One row: the watermark after the last batch (NULL if no event time),
+    from the per-delivery table of ``delivery_watermarks``."""
+    return marks.agg(
+        (F.max("max_event_time") - _seconds(lateness_seconds)).alias("final_watermark")
     )
 
 
@@ -120,10 +127,10 @@ def dropped_late_rows(
 
 
 def _kept_windows(readings, duration, lateness_seconds, metrics, emitted: bool) -> DataFrame:
-    rows = replay_rows(readings, duration, lateness_seconds)
+    rows, marks = _replay(readings, duration, lateness_seconds)
     kept = rows.where(~F.col("dropped")).drop("_window_end", "watermark", "dropped")
     windows = window_averages(kept, duration, metrics)
-    final = final_watermark(rows, lateness_seconds).scalar()
+    final = final_watermark(marks, lateness_seconds).scalar()
     cond = F.col("window_end") <= final
     if not emitted:
         cond = ~F.coalesce(cond, F.lit(False))

@@ -8,7 +8,7 @@ from meterlake.plans import (
     lines_jobs,
     monitoring_jobs,
     readings_jobs,
-    reference_sql,
+    expected_sql,
     replay_jobs,
     sample_jobs,
     window_jobs,
@@ -16,52 +16,52 @@ from meterlake.plans import (
 from tests.compare import assert_same, duck
 
 CASES = [
-    (readings_jobs.event_time, reference_sql.EVENT_TIME_SQL, ()),
-    (readings_jobs.canonical_timestamp, reference_sql.CANONICAL_TIMESTAMP_SQL, ()),
-    (readings_jobs.five_minute_averages, reference_sql.FIVE_MINUTE_AVERAGES_SQL, ("meter_id", "window_start")),
-    (readings_jobs.hourly_averages, reference_sql.HOURLY_AVERAGES_SQL, ("meter_id", "window_start")),
-    (readings_jobs.first_deliveries, reference_sql.FIRST_DELIVERIES_SQL, ()),
-    (readings_jobs.quarantine_readings, reference_sql.QUARANTINE_READINGS_SQL, ()),
-    (window_jobs.dashboard_series, reference_sql.DASHBOARD_SERIES_SQL, ()),
-    (sample_jobs.floored_current, reference_sql.FLOORED_CURRENT_SQL, ("sample_id",)),
-    (sample_jobs.sample_active_power, reference_sql.SAMPLE_ACTIVE_POWER_SQL, ("sample_id",)),
-    (sample_jobs.sample_reactive_power, reference_sql.SAMPLE_REACTIVE_POWER_SQL, ("sample_id",)),
-    (sample_jobs.sample_power_factor, reference_sql.SAMPLE_POWER_FACTOR_SQL, ("sample_id",)),
-    (sample_jobs.sample_energy_increment, reference_sql.SAMPLE_ENERGY_INCREMENT_SQL, ("sample_id",)),
-    (sample_jobs.sample_meter_ids, reference_sql.SAMPLE_METER_IDS_SQL, ("sample_id",)),
-    (sample_jobs.sample_iso_timestamps, reference_sql.SAMPLE_ISO_TIMESTAMPS_SQL, ("sample_id",)),
-    (sample_jobs.sample_labels, reference_sql.SAMPLE_LABELS_SQL, ("sample_id",)),
-    (energy_jobs.opening_energy, reference_sql.OPENING_ENERGY_SQL, ()),
-    (energy_jobs.register_from_nothing, reference_sql.REGISTER_FROM_NOTHING_SQL, ()),
-    (energy_jobs.register_resumed, reference_sql.REGISTER_RESUMED_SQL, ()),
-    (energy_jobs.closing_snapshot, reference_sql.CLOSING_SNAPSHOT_SQL, ("meter_id",)),
-    (energy_jobs.daily_rollover, reference_sql.DAILY_ROLLOVER_SQL, ("meter_id",)),
-    (lines_jobs.scan_lines, reference_sql.SCAN_LINES_SQL, ("file_name", "line_no")),
-    (lines_jobs.scan_lines_short_names, reference_sql.SCAN_LINES_SHORT_NAMES_SQL, ("file_name", "line_no")),
-    (lines_jobs.quarantine_lines, reference_sql.QUARANTINE_LINES_SQL, ("file_name", "line_no")),
-    (lines_jobs.ingest_twice, reference_sql.INGEST_LINES_SQL, ("source_file", "line_no")),
-    (export_jobs.export_and_read_back, reference_sql.EXPORT_AND_READ_BACK_SQL, ()),
-    (export_jobs.export_by_label, reference_sql.EXPORT_BY_LABEL_SQL, ("batch_label",)),
-    (replay_jobs.late_rows_per_delivery, reference_sql.LATE_ROWS_PER_DELIVERY_SQL, ("source_file", "arrived_at")),
-    (replay_jobs.open_windows_at_stop, reference_sql.OPEN_WINDOWS_AT_STOP_SQL, ("meter_id", "window_start")),
-    (replay_jobs.closed_windows_by_file, reference_sql.CLOSED_WINDOWS_BY_FILE_SQL, ("meter_id", "window_start")),
-    (monitoring_jobs.file_delivery_lag, reference_sql.DELIVERY_LAG_SQL, ("source_file", "arrived_at")),
-    (monitoring_jobs.stored_voltage_excursions, reference_sql.VOLTAGE_EXCURSIONS_SQL, ()),
-    (monitoring_jobs.meter_daily_energy, reference_sql.METER_DAILY_ENERGY_SQL, ("meter_id", "day")),
+    (readings_jobs.event_time, expected_sql.EVENT_TIME_SQL, ()),
+    (readings_jobs.canonical_timestamp, expected_sql.CANONICAL_TIMESTAMP_SQL, ()),
+    (readings_jobs.five_minute_averages, expected_sql.FIVE_MINUTE_AVERAGES_SQL, ("meter_id", "window_start")),
+    (readings_jobs.hourly_averages, expected_sql.HOURLY_AVERAGES_SQL, ("meter_id", "window_start")),
+    (readings_jobs.first_deliveries, expected_sql.FIRST_DELIVERIES_SQL, ()),
+    (readings_jobs.quarantine_readings, expected_sql.QUARANTINE_READINGS_SQL, ()),
+    (window_jobs.dashboard_series, expected_sql.DASHBOARD_SERIES_SQL, ()),
+    (sample_jobs.floored_current, expected_sql.FLOORED_CURRENT_SQL, ("sample_id",)),
+    (sample_jobs.sample_active_power, expected_sql.SAMPLE_ACTIVE_POWER_SQL, ("sample_id",)),
+    (sample_jobs.sample_reactive_power, expected_sql.SAMPLE_REACTIVE_POWER_SQL, ("sample_id",)),
+    (sample_jobs.sample_power_factor, expected_sql.SAMPLE_POWER_FACTOR_SQL, ("sample_id",)),
+    (sample_jobs.sample_energy_increment, expected_sql.SAMPLE_ENERGY_INCREMENT_SQL, ("sample_id",)),
+    (sample_jobs.sample_meter_ids, expected_sql.SAMPLE_METER_IDS_SQL, ("sample_id",)),
+    (sample_jobs.sample_iso_timestamps, expected_sql.SAMPLE_ISO_TIMESTAMPS_SQL, ("sample_id",)),
+    (sample_jobs.sample_labels, expected_sql.SAMPLE_LABELS_SQL, ("sample_id",)),
+    (energy_jobs.opening_energy, expected_sql.OPENING_ENERGY_SQL, ()),
+    (energy_jobs.register_from_nothing, expected_sql.REGISTER_FROM_NOTHING_SQL, ()),
+    (energy_jobs.register_resumed, expected_sql.REGISTER_RESUMED_SQL, ()),
+    (energy_jobs.closing_snapshot, expected_sql.CLOSING_SNAPSHOT_SQL, ("meter_id",)),
+    (energy_jobs.daily_rollover, expected_sql.DAILY_ROLLOVER_SQL, ("meter_id",)),
+    (lines_jobs.scan_lines, expected_sql.SCAN_LINES_SQL, ("file_name", "line_no")),
+    (lines_jobs.scan_lines_short_names, expected_sql.SCAN_LINES_SHORT_NAMES_SQL, ("file_name", "line_no")),
+    (lines_jobs.quarantine_lines, expected_sql.QUARANTINE_LINES_SQL, ("file_name", "line_no")),
+    (lines_jobs.ingest_twice, expected_sql.INGEST_LINES_SQL, ("source_file", "line_no")),
+    (export_jobs.export_and_read_back, expected_sql.EXPORT_AND_READ_BACK_SQL, ()),
+    (export_jobs.export_by_label, expected_sql.EXPORT_BY_LABEL_SQL, ("batch_label",)),
+    (replay_jobs.late_rows_per_delivery, expected_sql.LATE_ROWS_PER_DELIVERY_SQL, ("source_file", "arrived_at")),
+    (replay_jobs.open_windows_at_stop, expected_sql.OPEN_WINDOWS_AT_STOP_SQL, ("meter_id", "window_start")),
+    (replay_jobs.closed_windows_by_file, expected_sql.CLOSED_WINDOWS_BY_FILE_SQL, ("meter_id", "window_start")),
+    (monitoring_jobs.file_delivery_lag, expected_sql.DELIVERY_LAG_SQL, ("source_file", "arrived_at")),
+    (monitoring_jobs.stored_voltage_excursions, expected_sql.VOLTAGE_EXCURSIONS_SQL, ()),
+    (monitoring_jobs.meter_daily_energy, expected_sql.METER_DAILY_ENERGY_SQL, ("meter_id", "day")),
 ]
 
 ORDERED = [
-    (readings_jobs.voltage_series_from_readings, reference_sql.VOLTAGE_SERIES_FROM_READINGS_SQL),
-    (window_jobs.voltage_panel, reference_sql.VOLTAGE_PANEL_SQL),
-    (window_jobs.power_factor_panel, reference_sql.POWER_FACTOR_PANEL_SQL),
-    (window_jobs.current_panel, reference_sql.CURRENT_PANEL_SQL),
-    (window_jobs.active_power_panel, reference_sql.ACTIVE_POWER_PANEL_SQL),
+    (readings_jobs.voltage_series_from_readings, expected_sql.VOLTAGE_SERIES_FROM_READINGS_SQL),
+    (window_jobs.voltage_panel, expected_sql.VOLTAGE_PANEL_SQL),
+    (window_jobs.power_factor_panel, expected_sql.POWER_FACTOR_PANEL_SQL),
+    (window_jobs.current_panel, expected_sql.CURRENT_PANEL_SQL),
+    (window_jobs.active_power_panel, expected_sql.ACTIVE_POWER_PANEL_SQL),
 ]
 
 
 @pytest.mark.parametrize("job,sql,keys", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_root, job, sql, keys, scale):
+def test_matches_expected_sql(spark, data_root, job, sql, keys, scale):
     folder = f"{data_root}/{scale}"
     assert_same(job(spark, folder), duck(sql, folder), keys)
 
