@@ -3,11 +3,11 @@ excursions, daily energy and changed re-uploads."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.functions.timestamps import parse_event_time
-from meterlake.operators.energy import daily_registers
+from meterlake.operators.energy import EVENT_ORDER, daily_registers, time_chunk
 from meterlake.schemas import MEASURE_COLUMNS
 
 # Supply voltage band: nominal 230 V plus or minus 10 percent.
@@ -76,3 +76,45 @@ def redelivered_changes(readings: DataFrame) -> DataFrame:
         "source_file", "line_no", "first_arrived_at", "arrived_at", "changed_column",
         value("first_").alias("first_value"), value("").alias("new_value"),
     )
+
+
+def outage_intervals(readings: DataFrame, chunk_seconds: int = 3600) -> DataFrame:
+    """Per meter, maximal runs of consecutive readings with zero voltage:
+    meter_id, start and end (event times of the run's first and last
+    reading) and the number of readings in it.
+
+    Readings with a meter id, a valid event time and a voltage are taken per
+    meter in event-time order. Each zero reading belongs to the island keyed
+    by how many non-zero readings precede it. That count is taken within
+    (meter, hour) chunks and offset by the non-zero counts of earlier chunks,
+    so neither a hot meter nor a long outage is gathered into one task, and a
+    run that crosses a chunk boundary keeps one key.
+    """
+    rows = (
+        readings.withColumn("event_time", parse_event_time("timestamp"))
+        .where(F.col("meter_id").isNotNull() & F.col("event_time").isNotNull() & F.col("voltage").isNotNull())
+        .withColumn("_live", (F.col("voltage") != 0).cast("long"))
+        .withColumn("_chunk", time_chunk(F.col("event_time"), chunk_seconds))
+    )
+    in_chunk = (
+        Window.partitionBy("meter_id", "_chunk")
+        .orderBy(*EVENT_ORDER)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    local = rows.withColumn("_live_so_far", F.sum("_live").over(in_chunk))
+    chunks = rows.groupBy("meter_id", "_chunk").agg(F.sum("_live").alias("_live_in_chunk"))
+    earlier = Window.partitionBy("meter_id").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = chunks.withColumn("_offset", F.coalesce(F.sum("_live_in_chunk").over(earlier), F.lit(0))).select(
+        "meter_id", "_chunk", "_offset"
+    )
+    zeros = local.where(F.col("_live") == 0).join(offsets, ["meter_id", "_chunk"])
+    return (
+        zeros.withColumn("_island", F.col("_offset") + F.col("_live_so_far"))
+        .groupBy("meter_id", "_island")
+        .agg(
+            F.min("event_time").alias("start"),
+            F.max("event_time").alias("end"),
+            F.count(F.lit(1)).alias("readings"),
+        )
+        .drop("_island")
+    )

@@ -313,3 +313,14 @@ SELECT d.meter_id, day, readings, closing_kwh,
        round(closing_kwh - coalesce(lag(closing_kwh) OVER (PARTITION BY d.meter_id ORDER BY day), e.total_energy_kwh, 0.0), 6) AS energy_kwh
 FROM d LEFT JOIN energy_registers e ON d.meter_id = e.meter_id
 """
+
+OUTAGE_INTERVALS_SQL = f"""
+WITH r AS (SELECT *, {_event_time()} AS event_time FROM meter_readings),
+c AS (SELECT *, sum(CASE WHEN voltage <> 0 THEN 1 ELSE 0 END) OVER (
+          PARTITION BY meter_id ORDER BY event_time, arrived_at, source_file, line_no,
+                                        timestamp NULLS FIRST, active_power NULLS FIRST
+          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS island
+      FROM r WHERE meter_id IS NOT NULL AND event_time IS NOT NULL AND voltage IS NOT NULL)
+SELECT meter_id, min(event_time) AS start, max(event_time) AS "end", count(*) AS readings
+FROM c WHERE voltage = 0 GROUP BY meter_id, island
+"""

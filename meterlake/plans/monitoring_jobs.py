@@ -4,7 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterlake.operators.monitoring import daily_energy, delivery_lag, redelivered_changes, voltage_excursions
+from meterlake.operators.monitoring import (
+    daily_energy,
+    delivery_lag,
+    outage_intervals,
+    redelivered_changes,
+    voltage_excursions,
+)
 from meterlake.plans import tables
 
 
@@ -22,3 +28,7 @@ def meter_daily_energy(spark: SparkSession, folder: str) -> DataFrame:
 
 def changed_redeliveries(spark: SparkSession, folder: str) -> DataFrame:
     return redelivered_changes(tables.readings(spark, folder))
+
+
+def meter_outages(spark: SparkSession, folder: str) -> DataFrame:
+    return outage_intervals(tables.readings(spark, folder))

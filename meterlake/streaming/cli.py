@@ -1,7 +1,7 @@
 """Submit-time entry of the streaming window job.
 
-    spark-submit -m meterlake.streaming.cli INPUT OUTPUT --checkpoint CKPT \
-        [--trigger-interval "30 seconds"] [--available-now] [--source csv|table]
+    spark-submit --py-files meterlake.zip meterlake/streaming/cli.py INPUT OUTPUT \
+        --checkpoint CKPT [--trigger-interval "30 seconds"] [--available-now] [--source csv|table]
 
 Runs until stopped (or, with ``--available-now``, until the files present at
 start are processed).

@@ -48,6 +48,7 @@ CASES = [
     (monitoring_jobs.file_delivery_lag, expected_sql.DELIVERY_LAG_SQL, ("source_file", "arrived_at")),
     (monitoring_jobs.stored_voltage_excursions, expected_sql.VOLTAGE_EXCURSIONS_SQL, ()),
     (monitoring_jobs.meter_daily_energy, expected_sql.METER_DAILY_ENERGY_SQL, ("meter_id", "day")),
+    (monitoring_jobs.meter_outages, expected_sql.OUTAGE_INTERVALS_SQL, ("meter_id", "start")),
 ]
 
 ORDERED = [

@@ -44,3 +44,17 @@ def test_replay_of_the_watermark_scenario(spark):
     assert closed == {("A", "00:00", 233.0), ("A", "00:05", 228.0), ("B", "00:05", 220.0), ("B", "00:10", 222.0)}
     open_ = {(r.meter_id, r.window_start.strftime("%H:%M")) for r in pending_windows(readings).collect()}
     assert open_ == {("B", "00:20")}
+
+
+def test_outage_runs_cross_chunk_boundaries(spark):
+    from meterlake.operators.monitoring import outage_intervals
+
+    volts = [230, 0, 0, 0, 231, 0, None, 0, 229, 0]
+    rows = [row("A", f"00:{i:02d}:30", None if v is None else float(v), "f", i + 2, datetime(2024, 1, 1, 1))
+            for i, v in enumerate(volts)]
+    rows.append(row("B", "00:00:30", 0.0, "g", 2, datetime(2024, 1, 1, 1)))
+    df = spark.createDataFrame(rows, READINGS_TABLE_SCHEMA)
+    for width in (60, 180, 3600):
+        got = sorted((r.meter_id, r.start.minute, r.end.minute, r.readings)
+                     for r in outage_intervals(df, chunk_seconds=width).collect())
+        assert got == [("A", 1, 3, 3), ("A", 5, 7, 2), ("A", 9, 9, 1), ("B", 0, 0, 1)], width
