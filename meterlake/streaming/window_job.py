@@ -4,7 +4,9 @@ Readings arrive as files in a watched folder. Each row's event time is parsed
 from its text, a watermark trails the greatest event time seen by the allowed
 lateness, and the mean of each metric per (meter, window) is appended to a
 Parquet folder once the watermark passes the window's end. Rows whose window
-has already closed when their micro-batch runs are dropped. The checkpoint
+has already closed when their micro-batch runs (window end at or before the
+greatest event time of all earlier micro-batches minus the lateness) are
+dropped. The checkpoint
 keeps the files read, the watermark and the open windows, so a restart adds
 no duplicates and loses no window.
 """
@@ -79,6 +81,10 @@ def start_window_job(
     stored in the checkpoint at the first start and cannot change afterwards.
     """
     use_utc(spark)
+    # The job has one stateful operator, so late rows are judged against the
+    # watermark of all earlier micro-batches, not the one before those (which
+    # Spark uses only to let several stateful operators be chained).
+    spark.conf.set("spark.sql.streaming.statefulOperator.allowMultiple", "false")
     if state_partitions:
         spark.conf.set("spark.sql.shuffle.partitions", int(state_partitions))
     if source == "csv":

@@ -113,3 +113,29 @@ def test_energy_stream_carries_registers_across_restarts(spark):
                     ("f3", 2, "M1", 0.0002), ("f3", 3, "M2", 1.5001)]
     snap = {x.meter_id: x.total_energy_kwh for x in latest_snapshot(spark, f"{root}/ck").collect()}
     assert snap == {"M1": 0.0002, "M2": 1.5001, "M9": 7.0}
+
+
+def test_one_file_per_batch_in_a_single_run(spark):
+    """Files taken one per micro-batch in one run give the same result as one
+    run per file: the late row is judged against all earlier batches."""
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    watched = f"{root}/in"
+    os.makedirs(watched)
+    files = [
+        [("A", "00:00:00", 230), ("A", "00:00:00", 232), ("A", "00:04:59.999999", 234), ("B", "00:05:00", 220)],
+        [("A", "00:09:59", 228)],
+        [("A", "00:01:00", 236), ("B", "00:10:00", 222)],
+        [("A", "00:02:00", 998)],
+        [("B", "00:20:00", 225)],
+    ]
+    for i, rows in enumerate(files):
+        drop_file(watched, f"readings_{i}.csv", rows)
+        os.utime(f"{watched}/readings_{i}.csv", (1_700_000_000 + i, 1_700_000_000 + i))
+    query = start_window_job(spark, watched, f"{root}/out", f"{root}/ck", available_now=True,
+                             max_files_per_trigger=1, state_partitions=2)
+    await_done(query, 600)
+    assert emitted(spark, f"{root}/out") == {
+        ("A", "00:00", 233.0), ("A", "00:05", 228.0), ("B", "00:05", 220.0), ("B", "00:10", 222.0)
+    }
+    dropped = [p["stateOperators"][0].get("numRowsDroppedByWatermark", 0) for p in query.recentProgress]
+    assert sum(dropped) == 1
