@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.timestamps import parse_event_time
 from meterlake.operators.energy import EVENT_ORDER, daily_registers, time_chunk
+from meterlake.operators.replay import replay_rows
 from meterlake.schemas import MEASURE_COLUMNS
 
 # Supply voltage band: nominal 230 V plus or minus 10 percent.
@@ -118,3 +119,24 @@ def outage_intervals(readings: DataFrame, chunk_seconds: int = 3600) -> DataFram
         )
         .drop("_island")
     )
+
+
+def collector_health(readings: DataFrame) -> DataFrame:
+    """Per collector folder and UTC hour of arrival, over the deliveries a file
+    stream reads: files, rows, rows the window aggregation would lose or
+    misgroup (no meter id or no valid time) and rows a file-per-batch stream
+    drops as late."""
+    rows = replay_rows(readings)
+    tagged = rows.select(
+        F.regexp_extract("source_file", r"^(.*)/[^/]*$", 1).alias("collector"),
+        F.date_trunc("hour", "arrived_at").alias("hour"),
+        "source_file",
+        (F.col("meter_id").isNull() | F.col("event_time").isNull()).cast("long").alias("_bad"),
+        F.col("dropped").cast("long").alias("_late"),
+    )
+    return tagged.groupBy("collector", "hour").agg(
+        F.countDistinct("source_file").alias("files"),
+        F.count(F.lit(1)).alias("rows"),
+        F.sum("_bad").alias("quarantined_rows"),
+        F.sum("_late").alias("late_rows"),
+    )

@@ -73,8 +73,21 @@ def delivery_watermarks(
     )
 
 
+_UNIT_SECONDS = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}
+
+
+def duration_seconds(duration: str) -> int:
+    """Seconds in a duration such as '5 minutes' or '1 hour'."""
+    amount, unit = duration.split()
+    return int(amount) * _UNIT_SECONDS[unit.lower().rstrip("s")]
+
+
 def _with_windows(rows: DataFrame, duration: str) -> DataFrame:
-    return rows.withColumn("_window_end", F.window("event_time", duration).end)
+    """Add the end of each row's epoch-aligned window (NULL without a time).
+    Computed arithmetically: ``F.window`` would also drop rows without one."""
+    us = duration_seconds(duration) * 1_000_000
+    start = F.floor(F.unix_micros("event_time") / F.lit(us)).cast("long") * F.lit(us)
+    return rows.withColumn("_window_end", F.timestamp_micros(start + F.lit(us)))
 
 
 def _replay(readings: DataFrame, duration: str, lateness_seconds: int) -> tuple[DataFrame, DataFrame]:

@@ -27,6 +27,13 @@ def long_series(windows: DataFrame, metrics=PANEL_METRICS) -> DataFrame:
     )
 
 
-def preview(df: DataFrame, n: int = PREVIEW_ROWS) -> DataFrame:
-    """Any ``n`` rows, all columns, as an operator's quick look at a table."""
+def preview(df: DataFrame, n: int = PREVIEW_ROWS, order_by=None) -> DataFrame:
+    """Any ``n`` rows, all columns, as an operator's quick look at a table.
+
+    With ``order_by`` (column names) the first ``n`` rows in that order are
+    returned instead; Spark then keeps only a top-``n`` per task before
+    merging, so the table is never sorted whole.
+    """
+    if order_by:
+        return df.orderBy(*[F.col(c).asc_nulls_last() for c in order_by]).limit(n)
     return df.limit(n)

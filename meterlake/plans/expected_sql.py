@@ -324,3 +324,12 @@ c AS (SELECT *, sum(CASE WHEN voltage <> 0 THEN 1 ELSE 0 END) OVER (
 SELECT meter_id, min(event_time) AS start, max(event_time) AS "end", count(*) AS readings
 FROM c WHERE voltage = 0 GROUP BY meter_id, island
 """
+
+COLLECTOR_HEALTH_SQL = _REPLAY + """,
+h AS (SELECT regexp_extract(source_file, '^(.*)/[^/]*$', 1) AS collector, date_trunc('hour', arrived_at) AS hour,
+             source_file, CAST(meter_id IS NULL OR et IS NULL AS BIGINT) AS bad,
+             CAST(coalesce(et IS NOT NULL AND we <= w, false) AS BIGINT) AS late FROM x)
+SELECT collector, hour, count(DISTINCT source_file) AS files, count(*) AS rows,
+       sum(bad) AS quarantined_rows, sum(late) AS late_rows
+FROM h GROUP BY 1, 2
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.operators.monitoring import (
+    collector_health,
     daily_energy,
     delivery_lag,
     outage_intervals,
@@ -32,3 +33,7 @@ def changed_redeliveries(spark: SparkSession, folder: str) -> DataFrame:
 
 def meter_outages(spark: SparkSession, folder: str) -> DataFrame:
     return outage_intervals(tables.readings(spark, folder))
+
+
+def collector_hourly_health(spark: SparkSession, folder: str) -> DataFrame:
+    return collector_health(tables.readings(spark, folder))

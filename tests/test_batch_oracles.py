@@ -49,6 +49,7 @@ CASES = [
     (monitoring_jobs.stored_voltage_excursions, expected_sql.VOLTAGE_EXCURSIONS_SQL, ()),
     (monitoring_jobs.meter_daily_energy, expected_sql.METER_DAILY_ENERGY_SQL, ("meter_id", "day")),
     (monitoring_jobs.meter_outages, expected_sql.OUTAGE_INTERVALS_SQL, ("meter_id", "start")),
+    (monitoring_jobs.collector_hourly_health, expected_sql.COLLECTOR_HEALTH_SQL, ("collector", "hour")),
 ]
 
 ORDERED = [

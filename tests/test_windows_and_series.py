@@ -93,6 +93,9 @@ def test_preview_is_a_sub_multiset(spark):
     w = windows_frame(spark)
     assert len(preview(w, 3).collect()) == 3
     assert len(preview(w).collect()) == 5
+    first = preview(w, 2, order_by=["window_start", "meter_id"]).collect()
+    assert [(r.window_start.minute, r.meter_id) for r in first] == [(0, "MTR-00001"), (0, "MTR-00001")]
+    assert "TakeOrderedAndProject" in preview(w, 2, order_by=["meter_id"])._jdf.queryExecution().executedPlan().toString()
 
 
 def test_first_delivery_keeps_repeats_and_drops_redeliveries(spark):
