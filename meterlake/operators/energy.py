@@ -31,6 +31,7 @@ from meterlake.functions.measures import (
     ukwh_to_kwh,
 )
 from meterlake.functions.timestamps import parse_event_time
+from meterlake.operators.filtering import keep_where
 
 DEFAULT_CHUNK_SECONDS = 3600
 
@@ -128,11 +129,9 @@ def counted_readings(readings: DataFrame, power: str = "active_power", seconds:
     """Readings that move a register: non-NULL meter_id and a valid event
     time, with ``event_time`` and ``increment_ukwh`` (``seconds`` of the
     reading's power, rounded half away from zero; NULL power adds 0)."""
-    return (
-        readings.withColumn("event_time", parse_event_time("timestamp"))
-        .where(F.col("meter_id").isNotNull() & F.col("event_time").isNotNull())
-        .withColumn("increment_ukwh", ukwh_increment(milliwatts(power), seconds))
-    )
+    timed = readings.withColumn("event_time", parse_event_time("timestamp"))
+    counted = keep_where(timed, F.col("meter_id").isNotNull() & F.col("event_time").isNotNull())
+    return counted.withColumn("increment_ukwh", ukwh_increment(milliwatts(power), seconds))
 
 
 def cumulative_energy(
