@@ -79,6 +79,9 @@ def start_window_job(
     ``legacy_layout`` writes the older seven columns without the reactive-power
     mean. ``state_partitions`` fixes the number of state partitions; it is
     stored in the checkpoint at the first start and cannot change afterwards.
+    The job sets these on the session (``spark.sql.shuffle.partitions`` and
+    ``spark.sql.streaming.statefulOperator.allowMultiple``); run it in a
+    session of its own, as ``spark-submit`` does.
     """
     use_utc(spark)
     # The job has one stateful operator, so late rows are judged against the
