@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions.timestamps import is_iso_datetime
+from meterlake.operators.filtering import keep_where
 
 REASON_NO_METER = "no_meter"
 REASON_BAD_TIMESTAMP = "bad_timestamp"
@@ -36,8 +37,9 @@ def split_readings(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(clean, quarantined)``: clean rows unchanged; quarantined rows as
     source_file, line_no, arrived_at, meter_id, timestamp and reason."""
     tagged = readings.withColumn("reason", quarantine_reason())
-    clean = tagged.where(F.col("reason").isNull()).select(*readings.columns)
-    quarantined = tagged.where(F.col("reason").isNotNull()).select(
-        "source_file", "line_no", "arrived_at", "meter_id", "timestamp", "reason"
+    clean = keep_where(tagged, F.col("reason").isNull()).select(*readings.columns)
+    quarantined = keep_where(
+        tagged.select("source_file", "line_no", "arrived_at", "meter_id", "timestamp", "reason"),
+        F.col("reason").isNotNull(),
     )
     return clean, quarantined
