@@ -139,3 +139,15 @@ def test_one_file_per_batch_in_a_single_run(spark):
     }
     dropped = [p["stateOperators"][0].get("numRowsDroppedByWatermark", 0) for p in query.recentProgress]
     assert sum(dropped) == 1
+
+
+def test_entry_arguments():
+    import pytest
+
+    from meterlake.streaming.cli import parse_args
+
+    args = parse_args(["in", "out", "--checkpoint", "ck"])
+    assert (args.input_path, args.output_path, args.checkpoint) == ("in", "out", "ck")
+    assert args.trigger_interval == "30 seconds" and not args.available_now and args.source == "csv"
+    with pytest.raises(SystemExit):
+        parse_args(["in", "out"])
