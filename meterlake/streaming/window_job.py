@@ -14,6 +14,7 @@ no duplicates and loses no window.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meterlake.operators.window_averages import FIVE_MINUTES, window_averages, with_event_time
@@ -117,6 +118,25 @@ WINDOW_INPUT_COLUMNS = [
 ]
 
 
+def open_windows(spark: SparkSession, checkpoint: str, metrics=WINDOW_METRICS) -> DataFrame:
+    """The windows a stopped stream still holds open, read from its state.
+
+    Spark's state data source returns, for the last committed micro-batch,
+    each open (window, meter_id) with the running sum and count of every
+    metric; the means follow from those. These are the groups the sink will
+    only show once later data moves the watermark past their end.
+    """
+    state = spark.read.format("statestore").load(checkpoint)
+    buffers = ", ".join(f"s{i}: double, c{i}: bigint" for i in range(len(metrics)))
+    value = F.col("value").cast(f"struct<{buffers}>")
+    return state.select(
+        F.col("key.meter_id").alias("meter_id"),
+        F.col("key.window.start").alias("window_start"),
+        F.col("key.window.end").alias("window_end"),
+        *[F.try_divide(value[f"s{i}"], value[f"c{i}"].cast("double")).alias(name) for i, (name, _) in enumerate(metrics)],
+    )
+
+
 def await_done(query: StreamingQuery, timeout_seconds: float) -> None:
     """Wait for an ``available_now`` run to finish; fail loudly otherwise."""
     finished = query.awaitTermination(timeout_seconds)
