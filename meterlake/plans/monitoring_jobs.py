@@ -16,24 +16,30 @@ from meterlake.plans import tables
 
 
 def file_delivery_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Per delivered file, how long after its newest reading it landed."""
     return delivery_lag(tables.readings(spark, folder))
 
 
 def stored_voltage_excursions(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored windows whose mean voltage is outside the supply band."""
     return voltage_excursions(tables.window_history(spark, folder))
 
 
 def meter_daily_energy(spark: SparkSession, folder: str) -> DataFrame:
+    """Energy each meter used per UTC day, from the resumed registers."""
     return daily_energy(tables.readings(spark, folder), tables.energy_registers(spark, folder))
 
 
 def changed_redeliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of re-uploaded files that differ from the first delivery."""
     return redelivered_changes(tables.readings(spark, folder))
 
 
 def meter_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of consecutive zero-voltage readings per meter."""
     return outage_intervals(tables.readings(spark, folder))
 
 
 def collector_hourly_health(spark: SparkSession, folder: str) -> DataFrame:
+    """Files, rows, quarantined and late rows per collector and hour."""
     return collector_health(tables.readings(spark, folder))

@@ -26,18 +26,21 @@ from meterlake.sources.export import export_readings_csv
 
 
 def floored_current(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sample's current floored at zero (sensor offsets removed)."""
     return tables.sensor_samples(spark, folder).select(
         "sample_id", clamp_current("current").alias("current")
     )
 
 
 def sample_active_power(spark: SparkSession, folder: str) -> DataFrame:
+    """Active power of each sample: voltage x floored current x load factor."""
     return tables.sensor_samples(spark, folder).select(
         "sample_id", active_power("voltage", "current", "load_factor").alias("active_power")
     )
 
 
 def sample_reactive_power(spark: SparkSession, folder: str) -> DataFrame:
+    """Reactive power of each sample: active power x reactive ratio."""
     p = active_power("voltage", "current", "load_factor")
     return tables.sensor_samples(spark, folder).select(
         "sample_id", reactive_power(p, "reactive_ratio").alias("reactive_power")
@@ -45,6 +48,7 @@ def sample_reactive_power(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sample_power_factor(spark: SparkSession, folder: str) -> DataFrame:
+    """Power factor of each sample, clamped to [0, 1]."""
     p = active_power("voltage", "current", "load_factor")
     return tables.sensor_samples(spark, folder).select(
         "sample_id", power_factor("voltage", "current", p).alias("power_factor")
@@ -52,6 +56,7 @@ def sample_power_factor(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sample_energy_increment(spark: SparkSession, folder: str) -> DataFrame:
+    """Micro-kWh one second of each sample's rounded power adds to its register."""
     d = derived_measures(tables.sensor_samples(spark, folder))
     return d.select(
         "sample_id", energy_increment_ukwh(F.col("active_power")).alias("energy_increment_ukwh")
@@ -59,22 +64,26 @@ def sample_energy_increment(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sample_rounded_measures(spark: SparkSession, folder: str) -> DataFrame:
+    """The six stored measures of each sample, rounded to three decimals."""
     return rounded_measures(tables.sensor_samples(spark, folder))
 
 
 def sample_meter_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Canonical meter id of each sample's meter number."""
     return tables.sensor_samples(spark, folder).select(
         "sample_id", meter_id_from_number("meter_number").alias("meter_id")
     )
 
 
 def sample_iso_timestamps(spark: SparkSession, folder: str) -> DataFrame:
+    """The collectors' timestamp text of each sample's epoch time."""
     return tables.sensor_samples(spark, folder).select(
         "sample_id", iso_timestamp_from_epoch("epoch_seconds").alias("timestamp")
     )
 
 
 def sample_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The upload batch label (UTC second) of each sample."""
     return sample_batch_labels(tables.sensor_samples(spark, folder))
 
 

@@ -9,18 +9,22 @@ from meterlake.plans import tables
 
 
 def voltage_panel(spark: SparkSession, folder: str) -> DataFrame:
+    """Average voltage per meter over time, ordered for plotting."""
     return metric_series(tables.window_history(spark, folder), "avg_voltage")
 
 
 def power_factor_panel(spark: SparkSession, folder: str) -> DataFrame:
+    """Average power factor per meter over time, ordered for plotting."""
     return metric_series(tables.window_history(spark, folder), "avg_power_factor")
 
 
 def current_panel(spark: SparkSession, folder: str) -> DataFrame:
+    """Average current per meter over time, ordered for plotting."""
     return metric_series(tables.window_history(spark, folder), "avg_current")
 
 
 def active_power_panel(spark: SparkSession, folder: str) -> DataFrame:
+    """Average active power per meter over time, ordered for plotting."""
     return metric_series(tables.window_history(spark, folder), "avg_active_power")
 
 
