@@ -1,11 +1,16 @@
 """Energy registers kept over a reading stream.
 
 Every micro-batch continues each meter's register from where the previous
-batch left it. The registers after batch N are written as a snapshot table
-inside the checkpoint folder (``registers/batch_id=N``), and the rows of batch
-N go to ``<output>/batch_id=N``. A batch that is run again after a failure
-reads snapshot N-1 and overwrites its own outputs, so the result is exactly
-once; a restart from the checkpoint resumes from the last committed snapshot.
+batch left it. Inside the checkpoint folder the stream keeps the register
+table as versions named by batch id: ``registers/delta/batch_id=N`` holds the
+registers of the meters batch N touched, and every ``compact_every`` batches
+``registers/full/batch_id=N`` holds the whole table. The table before batch N
+is the latest full version below N merged with the deltas after it, so a
+batch writes only what it changed. The rows of batch N go to
+``<output>/batch_id=N``. A batch run again after a failure reads only
+versions below its own id and overwrites its outputs, so the result is
+exactly once, and a restart from the checkpoint resumes from the last
+committed registers.
 
 Within a batch, rows are taken per meter in delivery order (arrived_at,
 source_file), then event time and line number, and the register is computed
@@ -33,8 +38,10 @@ from meterlake.operators.energy import (
 _BATCH = "batch_id="
 
 
-def _state_versions(spark: SparkSession, state_path: str) -> list[int]:
-    fs_path = spark._jvm.org.apache.hadoop.fs.Path(state_path)
+def _versions(spark: SparkSession, path: str) -> list[int]:
+    """Batch ids of the complete versions below ``path``."""
+    jvm = spark._jvm
+    fs_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = fs_path.getFileSystem(spark._jsc.hadoopConfiguration())
     if not fs.exists(fs_path):
         return []
@@ -42,11 +49,37 @@ def _state_versions(spark: SparkSession, state_path: str) -> list[int]:
     for st in fs.listStatus(fs_path):
         name = st.getPath().getName()
         if st.isDirectory() and name.startswith(_BATCH):
-            if fs.exists(spark._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
                 versions.append(int(name[len(_BATCH):]))
     return sorted(versions)
 
 
+def snapshot_before(
+    spark: SparkSession, state_path: str, batch_id: int | None, opening: DataFrame | None
+) -> DataFrame | None:
+    """The register table (meter_id, total_energy_kwh) in force before
+    ``batch_id`` (after the last batch when None)."""
+    below = (lambda v: True) if batch_id is None else (lambda v: v < batch_id)
+    fulls = [v for v in _versions(spark, f"{state_path}/full") if below(v)]
+    base_id = fulls[-1] if fulls else -1
+    base = spark.read.parquet(f"{state_path}/full/{_BATCH}{base_id}") if fulls else opening
+    deltas = [v for v in _versions(spark, f"{state_path}/delta") if below(v) and v > base_id]
+    if not deltas:
+        return base
+    parts = [
+        spark.read.parquet(f"{state_path}/delta/{_BATCH}{v}").withColumn("_version", F.lit(v))
+        for v in deltas
+    ]
+    if base is not None:
+        parts.insert(0, base.select("meter_id", "total_energy_kwh").withColumn("_version", F.lit(base_id)))
+    merged = parts[0]
+    for part in parts[1:]:
+        merged = merged.unionByName(part)
+    return merged.groupBy("meter_id").agg(
+        F.max_by("total_energy_kwh", "_version").alias("total_energy_kwh")
+    )
+
+
 class RegisterBatches:
     """The ``foreachBatch`` function of the energy-register stream."""
 
@@ -56,21 +89,17 @@ class RegisterBatches:
         state_path: str,
         opening: DataFrame | None = None,
         chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
+        compact_every: int = 10,
     ):
         self.output_path = output_path
         self.state_path = state_path
         self.opening = opening
         self.chunk_seconds = chunk_seconds
-
-    def snapshot_before(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
-        earlier = [v for v in _state_versions(spark, self.state_path) if v < batch_id]
-        if earlier:
-            return spark.read.parquet(f"{self.state_path}/{_BATCH}{earlier[-1]}")
-        return self.opening
+        self.compact_every = compact_every
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        previous = self.snapshot_before(spark, batch_id)
+        previous = snapshot_before(spark, self.state_path, batch_id, self.opening)
         rows = counted_readings(batch)
         registers, closing, _ = running_register(
             rows,
@@ -89,9 +118,12 @@ class RegisterBatches:
             .write.mode("overwrite")
             .parquet(f"{self.output_path}/{_BATCH}{batch_id}")
         )
-        merge_snapshot(previous, closing).write.mode("overwrite").parquet(
-            f"{self.state_path}/{_BATCH}{batch_id}"
-        )
+        changed = closing.select("meter_id", ukwh_to_kwh(F.col("closing_ukwh")).alias("total_energy_kwh"))
+        changed.write.mode("overwrite").parquet(f"{self.state_path}/delta/{_BATCH}{batch_id}")
+        if batch_id % self.compact_every == 0:
+            merge_snapshot(previous, closing).write.mode("overwrite").parquet(
+                f"{self.state_path}/full/{_BATCH}{batch_id}"
+            )
 
 
 def registers_path(checkpoint: str) -> str:
@@ -107,11 +139,12 @@ def start_energy_stream(
     trigger: str = "30 seconds",
     available_now: bool = False,
     chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
+    compact_every: int = 10,
 ) -> StreamingQuery:
     """Start the register stream over a readings stream with source_file,
     arrived_at and line_no. ``opening`` is the saved snapshot (meter_id,
     total_energy_kwh) used before the first batch."""
-    sink = RegisterBatches(output_path, registers_path(checkpoint), opening, chunk_seconds)
+    sink = RegisterBatches(output_path, registers_path(checkpoint), opening, chunk_seconds, compact_every)
     writer = readings.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
     return writer.start()
@@ -126,16 +159,15 @@ def read_register_rows(spark: SparkSession, output_path: str) -> DataFrame:
 
 def latest_snapshot(spark: SparkSession, checkpoint: str, opening: DataFrame | None = None) -> DataFrame | None:
     """The register table after the last processed batch (the opening
-    snapshot if none ran): one row per meter, usable as the next opening."""
-    versions = _state_versions(spark, registers_path(checkpoint))
-    if not versions:
-        return opening
-    return spark.read.parquet(f"{registers_path(checkpoint)}/{_BATCH}{versions[-1]}")
+    snapshot if none ran): one row per meter, usable as the next opening.
+    ``opening`` must be the snapshot the stream started from."""
+    return snapshot_before(spark, registers_path(checkpoint), None, opening)
 
 
 __all__ = [
     "RegisterBatches",
     "latest_snapshot",
+    "snapshot_before",
     "read_register_rows",
     "registers_path",
     "start_energy_stream",

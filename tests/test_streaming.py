@@ -151,3 +151,44 @@ def test_entry_arguments():
     assert args.trigger_interval == "30 seconds" and not args.available_now and args.source == "csv"
     with pytest.raises(SystemExit):
         parse_args(["in", "out"])
+
+
+def test_energy_stream_compacts_register_versions(spark):
+    """One delivery per batch, a full register table every second batch and
+    deltas between: registers still continue exactly, also after a restart."""
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    watched = f"{root}/in"
+    os.makedirs(watched)
+    opening = spark.createDataFrame([("M1", 0.001), ("M3", 5.0)], "meter_id string, total_energy_kwh double")
+    powers = {1: [("M1", 3600.0), ("M2", 720.0)], 2: [("M1", -7200.0)], 3: [("M2", 360.0), ("M1", 1080.0)],
+              4: [("M2", -360.0), ("M1", 3600.0)], 5: [("M4", 36.0)]}
+
+    def r(meter, power, line, k):
+        return (meter, "2024-01-01T00:00:00Z", 230.0, 5.0, power, 1.0, 50.0, 0.9, None, f"f{k}", line,
+                datetime(2024, 1, 1, k))
+
+    def run():
+        q = start_energy_stream(stream_readings_table(spark, watched, max_files_per_trigger=1), f"{root}/out",
+                                f"{root}/ck", opening, available_now=True, compact_every=2)
+        await_done(q, 600)
+
+    for k in (1, 2, 3):
+        write_delivery(spark, watched, [r(m, p, i + 2, k) for i, (m, p) in enumerate(powers[k])], f"d{k}")
+        os.utime(f"{watched}/d{k}.parquet", (1_700_000_000 + k, 1_700_000_000 + k))
+    run()
+    for k in (4, 5):
+        write_delivery(spark, watched, [r(m, p, i + 2, k) for i, (m, p) in enumerate(powers[k])], f"d{k}")
+        os.utime(f"{watched}/d{k}.parquet", (1_700_000_000 + k, 1_700_000_000 + k))
+    run()
+    reg = {"M1": 1000, "M3": 5_000_000}
+    expected = set()
+    for k in sorted(powers):
+        for i, (m, p) in enumerate(powers[k]):
+            mw = round(p * 1000)
+            inc = (abs(mw) + 1800) // 3600 * (1 if mw >= 0 else -1)
+            reg[m] = max(reg.get(m, 0) + inc, 0)
+            expected.add((f"f{k}", i + 2, m, reg[m] / 1e6))
+    got = {(x.source_file, x.line_no, x.meter_id, x.total_energy_kwh) for x in read_register_rows(spark, f"{root}/out").collect()}
+    assert got == expected
+    snap = {x.meter_id: x.total_energy_kwh for x in latest_snapshot(spark, f"{root}/ck", opening).collect()}
+    assert snap == {m: v / 1e6 for m, v in reg.items()}
