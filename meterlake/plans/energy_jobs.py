@@ -11,6 +11,7 @@ from meterlake.functions.timestamps import parse_event_time
 from meterlake.operators.energy import cumulative_energy, energy_snapshot, with_opening_energy
 from meterlake.plans import tables
 from meterlake.session import new_work_dir
+from meterlake.sources.tables import ENERGY_DATABASE, SNAPSHOT_TABLE, ensure_database, register_snapshot
 
 # The day boundary at which the daily roll-over closes day one.
 ROLLOVER_INSTANT = datetime(2026, 3, 3, tzinfo=timezone.utc)
@@ -27,17 +28,25 @@ def register_resumed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def save_snapshot(snapshot: DataFrame, path: str) -> DataFrame:
-    """Write a snapshot as the table at ``path``, replacing any previous one,
-    and return the table as written."""
-    snapshot.write.mode("overwrite").parquet(path)
+    """Write a snapshot to a new folder ``path`` and return it as written."""
+    snapshot.write.mode("errorifexists").parquet(path)
     return snapshot.sparkSession.read.parquet(path)
 
 
+def publish_snapshot(spark: SparkSession, snapshot: DataFrame, work: str) -> DataFrame:
+    """Save a snapshot and make it the energy-register table, replacing the
+    previous table (whose files stay where they were)."""
+    save_snapshot(snapshot, f"{work}/energy_registers")
+    ensure_database(spark, ENERGY_DATABASE, f"{work}/warehouse")
+    register_snapshot(spark, f"{work}/energy_registers")
+    return spark.table(f"{ENERGY_DATABASE}.{SNAPSHOT_TABLE}")
+
+
 def closing_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Closing register of every meter, saved as the next opening snapshot."""
     work = new_work_dir(spark, "energy-snapshot")
     snap = energy_snapshot(tables.readings(spark, folder), tables.energy_registers(spark, folder))
-    return save_snapshot(snap, f"{work}/energy_registers")
+    return publish_snapshot(spark, snap, work)
 
 
 def opening_energy(spark: SparkSession, folder: str) -> DataFrame:
