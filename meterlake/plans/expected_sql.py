@@ -333,3 +333,35 @@ SELECT collector, hour, count(DISTINCT source_file) AS files, count(*) AS rows,
        sum(bad) AS quarantined_rows, sum(late) AS late_rows
 FROM h GROUP BY 1, 2
 """
+
+_REACTIVE = f"({_POWER} * reactive_ratio)"
+
+SAMPLE_ROUNDED_MEASURES_SQL = f"""
+SELECT sample_id, round(voltage, 3) AS voltage, round({_FLOORED}, 3) AS "current",
+       round({_POWER}, 3) AS active_power, round({_REACTIVE}, 3) AS reactive_power,
+       round(frequency, 3) AS frequency, round({_FACTOR}, 3) AS power_factor
+FROM sensor_samples
+"""
+
+READINGS_FROM_SAMPLES_SQL = f"""
+WITH s AS (
+  SELECT sample_id, epoch_seconds, printf('MTR-%05d', meter_number) AS meter_id,
+         CAST(round(epoch_seconds * 1000000) AS BIGINT) AS us,
+         round(voltage, 3) AS voltage, round({_FLOORED}, 3) AS "current",
+         round({_POWER}, 3) AS active_power, round({_REACTIVE}, 3) AS reactive_power,
+         round(frequency, 3) AS frequency, round({_FACTOR}, 3) AS power_factor,
+         coalesce({_INCREMENT}, 0) AS inc
+  FROM sensor_samples WHERE meter_number IS NOT NULL),
+p AS (SELECT s.*, coalesce(CAST(round(e.total_energy_kwh * 1000000) AS BIGINT), 0) AS x,
+             sum(inc) OVER (PARTITION BY s.meter_id ORDER BY epoch_seconds, sample_id
+                            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS ps
+      FROM s LEFT JOIN energy_registers e ON s.meter_id = e.meter_id),
+q AS (SELECT *, min(ps) OVER (PARTITION BY meter_id ORDER BY epoch_seconds, sample_id
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS pmin FROM p)
+SELECT sample_id, meter_id,
+       CASE WHEN us % 1000000 <> 0 THEN strftime(make_timestamptz(us) AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S.%f') || '+00:00'
+            ELSE strftime(make_timestamptz(us) AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S') || '+00:00' END AS timestamp,
+       voltage, "current", active_power, reactive_power, frequency, power_factor,
+       CAST(greatest(x + ps, ps - pmin) AS DOUBLE) / 1000000 AS total_energy_kwh
+FROM q
+"""

@@ -31,6 +31,8 @@ CASES = [
     (sample_jobs.sample_meter_ids, expected_sql.SAMPLE_METER_IDS_SQL, ("sample_id",)),
     (sample_jobs.sample_iso_timestamps, expected_sql.SAMPLE_ISO_TIMESTAMPS_SQL, ("sample_id",)),
     (sample_jobs.sample_labels, expected_sql.SAMPLE_LABELS_SQL, ("sample_id",)),
+    (sample_jobs.sample_rounded_measures, expected_sql.SAMPLE_ROUNDED_MEASURES_SQL, ("sample_id",)),
+    (sample_jobs.readings_from_samples, expected_sql.READINGS_FROM_SAMPLES_SQL, ("sample_id",)),
     (energy_jobs.opening_energy, expected_sql.OPENING_ENERGY_SQL, ()),
     (energy_jobs.register_from_nothing, expected_sql.REGISTER_FROM_NOTHING_SQL, ()),
     (energy_jobs.register_resumed, expected_sql.REGISTER_RESUMED_SQL, ()),
