@@ -58,3 +58,34 @@ def test_outage_runs_cross_chunk_boundaries(spark):
         got = sorted((r.meter_id, r.start.minute, r.end.minute, r.readings)
                      for r in outage_intervals(df, chunk_seconds=width).collect())
         assert got == [("A", 1, 3, 3), ("A", 5, 7, 2), ("A", 9, 9, 1), ("B", 0, 0, 1)], width
+
+
+def test_changed_redeliveries_against_pandas(spark, data_root):
+    """The whole readings table against a pandas brute force."""
+    import pandas as pd
+
+    from meterlake.plans.monitoring_jobs import changed_redeliveries
+
+    for scale in ("sf0.01", "odd"):
+        folder = f"{data_root}/{scale}"
+        r = pd.read_parquet(f"{folder}/meter_readings.parquet")
+        first = r.groupby("source_file")["arrived_at"].transform("min")
+        later = r[r.arrived_at > first]
+        firsts = r[r.arrived_at == first].drop_duplicates(["source_file", "line_no"])
+        both = later.merge(firsts, on=["source_file", "line_no"], suffixes=("", "_f"))
+        cols = ["meter_id", "timestamp", "voltage", "current", "active_power", "reactive_power",
+                "frequency", "power_factor", "total_energy_kwh"]
+
+        def changed(row):
+            for c in cols:
+                a, b = row[c], row[c + "_f"]
+                if pd.isna(a) and pd.isna(b):
+                    continue
+                if pd.isna(a) != pd.isna(b) or a != b:
+                    return c
+            return None
+
+        both["changed"] = both.apply(changed, axis=1) if len(both) else []
+        expected = sorted((s, int(n), c) for s, n, c in both[both.changed.notna()][["source_file", "line_no", "changed"]].itertuples(index=False))
+        got = sorted((x.source_file, x.line_no, x.changed_column) for x in changed_redeliveries(spark, folder).collect())
+        assert got == expected, scale
