@@ -69,6 +69,6 @@ def assert_same(spark_df, expected: pd.DataFrame, keys=(), rtol=1e-9, ordered=Fa
         n = int((~eq).sum())
         if n:
             idx = np.where(~eq)[0][:5]
-            print(f"column {c}: {n} differences, e.g.", list(zip(a[idx] if hasattr(a, '__getitem__') else [], b[idx] if hasattr(b, '__getitem__') else [])))
+            print(f"column {c}: {n} differences, e.g.", list(zip(np.asarray(a)[idx], np.asarray(b)[idx])))
         bad += n
     assert bad <= max_bad, f"{bad} differing values"
