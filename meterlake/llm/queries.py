@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.llm import decontamination, katz, language, packing, search, secrets, simhash, substrings, tokens
+from meterlake.llm import decontamination, katz, language, lines, packing, search, secrets, simhash, substrings, tokens
 from meterlake.plans.tables import read_table
 
 
@@ -84,3 +84,8 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Passwords, keys and random strings in each document."""
     return secrets.find_secrets(read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
+
+
+def repeated_document_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of each document that repeat earlier ones, exactly or nearly."""
+    return lines.repeated_lines(read_table(spark, folder, "documents")).drop("mark")
