@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 # offset (Z or +hh:mm / -hh:mm). Anything else is not a reading time.
 ISO_DATETIME_PATTERN = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}"
-    r"(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?$"
+    r"(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?\z"
 )
-_OFFSET_PATTERN = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
+_OFFSET_PATTERN = r"(Z|[+-][0-9]{2}:[0-9]{2})\z"
 
 # Text forms written by the collectors.
 _SECONDS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss"

@@ -128,7 +128,9 @@ def running_register(
 def counted_readings(readings: DataFrame, power: str = "active_power", seconds: int = 1) -> DataFrame:
     """Readings that move a register: non-NULL meter_id and a valid event
     time, with ``event_time`` and ``increment_ukwh`` (``seconds`` of the
-    reading's power, rounded half away from zero; NULL power adds 0)."""
+    reading's power, rounded half away from zero; NULL power adds 0). Only the
+    columns that order readings are kept beside these."""
+    readings = readings.select("meter_id", "timestamp", power, "source_file", "arrived_at", "line_no")
     timed = readings.withColumn("event_time", parse_event_time("timestamp"))
     counted = keep_where(timed, F.col("meter_id").isNotNull() & F.col("event_time").isNotNull())
     return counted.withColumn("increment_ukwh", ukwh_increment(milliwatts(power), seconds))

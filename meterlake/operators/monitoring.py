@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.timestamps import parse_event_time
 from meterlake.operators.energy import EVENT_ORDER, daily_registers, time_chunk
+from meterlake.operators.quality import first_delivery_only
 from meterlake.operators.replay import replay_rows
 from meterlake.schemas import MEASURE_COLUMNS
 
@@ -17,10 +18,11 @@ VOLTAGE_TOLERANCE = 0.10
 
 
 def delivery_lag(readings: DataFrame) -> DataFrame:
-    """Per delivered file: rows, the greatest valid reading time, and how many
-    seconds after it the file landed. The largest lags size the watermark."""
+    """Per file, at its first delivery: rows, the greatest valid reading time,
+    and how many seconds after it the file landed. The largest lags size the
+    watermark of a stream, which reads no file again."""
     return (
-        readings.withColumn("event_time", parse_event_time("timestamp"))
+        first_delivery_only(readings).withColumn("event_time", parse_event_time("timestamp"))
         .groupBy("source_file", "arrived_at")
         .agg(F.count(F.lit(1)).alias("rows"), F.max("event_time").alias("max_event_time"))
         .withColumn(
@@ -57,21 +59,29 @@ def daily_energy(readings: DataFrame, opening: DataFrame | None = None) -> DataF
 def redelivered_changes(readings: DataFrame) -> DataFrame:
     """Rows of later deliveries of a file whose measures differ from the first
     delivery's row at the same line (NULL-safe), with both values of the
-    first differing measure. These are the changes a file stream ignores."""
+    first differing measure. These are the changes a file stream ignores.
+
+    Where the first delivery repeats a line with other values, a later row is
+    changed only if it equals none of them, and it is compared with the smallest
+    (NULL before any value, column by column)."""
+    fields = ["meter_id", "timestamp"] + MEASURE_COLUMNS
     firsts = readings.groupBy("source_file").agg(F.min("arrived_at").alias("first_arrived_at"))
     tagged = readings.join(firsts, "source_file")
-    first = tagged.where(F.col("arrived_at") == F.col("first_arrived_at")).select(
-        "source_file", "line_no", *[F.col(c).alias(f"first_{c}") for c in ["meter_id", "timestamp"] + MEASURE_COLUMNS]
-    ).dropDuplicates(["source_file", "line_no"])
-    later = tagged.where(F.col("arrived_at") > F.col("first_arrived_at"))
+    delivered = tagged.where(F.col("arrived_at") == F.col("first_arrived_at")).select(
+        "source_file", "line_no", F.struct(*[F.col(c).alias(f"first_{c}") for c in fields]).alias("_first")
+    )
+    first = delivered.groupBy("source_file", "line_no").agg(F.min("_first").alias("_first")).select("source_file", "line_no", "_first.*")
+    later = tagged.where(F.col("arrived_at") > F.col("first_arrived_at")).withColumn("_row", F.struct(*[F.col(c).alias(f"first_{c}") for c in fields]))
+    known = delivered.select(F.col("source_file").alias("_s"), F.col("line_no").alias("_l"), "_first")
+    later = later.join(known, (F.col("source_file") == F.col("_s")) & (F.col("line_no") == F.col("_l")) & F.col("_row").eqNullSafe(F.col("_first")), "left_anti")
     both = later.join(first, ["source_file", "line_no"])
     changed = None
-    for c in ["meter_id", "timestamp"] + MEASURE_COLUMNS:
+    for c in fields:
         differs = ~F.col(c).eqNullSafe(F.col(f"first_{c}"))
         changed = F.when(differs, F.lit(c)) if changed is None else changed.when(differs, F.lit(c))
     both = both.withColumn("changed_column", changed).where(F.col("changed_column").isNotNull())
     value = lambda prefix: F.coalesce(*[
-        F.when(F.col("changed_column") == c, F.col(f"{prefix}{c}").cast("string")) for c in ["meter_id", "timestamp"] + MEASURE_COLUMNS
+        F.when(F.col("changed_column") == c, F.col(f"{prefix}{c}").cast("string")) for c in fields
     ])
     return both.select(
         "source_file", "line_no", "first_arrived_at", "arrived_at", "changed_column",

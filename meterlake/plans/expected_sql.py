@@ -292,10 +292,11 @@ LATE_ROWS_PER_DELIVERY_SQL = _REPLAY.replace(
 ) + "SELECT source_file, arrived_at, count(*) AS dropped_rows FROM kept GROUP BY 1, 2"
 
 DELIVERY_LAG_SQL = f"""
-WITH r AS (SELECT *, {_event_time()} AS et FROM meter_readings)
+WITH r AS (SELECT *, {_event_time()} AS et FROM meter_readings),
+f AS (SELECT source_file, min(arrived_at) AS arrived_at FROM meter_readings GROUP BY 1)
 SELECT source_file, arrived_at, count(*) AS rows, max(et) AS max_event_time,
        (epoch_us(arrived_at) - epoch_us(max(et))) / 1000000.0 AS lag_seconds
-FROM r GROUP BY 1, 2
+FROM r SEMI JOIN f USING (source_file, arrived_at) GROUP BY 1, 2
 """
 
 VOLTAGE_EXCURSIONS_SQL = """

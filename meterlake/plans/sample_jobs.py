@@ -96,5 +96,5 @@ def readings_from_samples(spark: SparkSession, folder: str) -> DataFrame:
     )
     readings.write.mode("errorifexists").parquet(f"{work}/readings")
     stored = spark.read.parquet(f"{work}/readings")
-    export_readings_csv(stored, f"{work}/csv")
+    export_readings_csv(stored, f"{work}/csv", rows_per_file=1_000_000)
     return stored

@@ -36,13 +36,20 @@ def parse_args(argv=None) -> argparse.Namespace:
     return parser.parse_args(argv)
 
 
+def session_builder(table: str | None):
+    """The job's session; a table that is to outlive the job needs Hive's catalog."""
+    builder = SparkSession.builder.appName("meterlake-window-averages")
+    return builder.enableHiveSupport() if table else builder
+
+
 def main(argv=None, spark: SparkSession | None = None, wait: bool = True):
     args = parse_args(argv)
-    spark = spark or SparkSession.builder.appName("meterlake-window-averages").getOrCreate()
+    spark = spark or session_builder(args.table).getOrCreate()
     if args.table:
         database, _, table = args.table.rpartition(".")
         database = database or DEFAULT_DATABASE
         ensure_database(spark, database)
+        spark.catalog.setCurrentDatabase(database)
         register_windows(spark, args.output_path, table or WINDOW_TABLE, database)
     query = start_window_job(
         spark,

@@ -161,3 +161,11 @@ def test_number_check(spark):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(is_number(F.col("t"))).collect()]
     assert got == [True, True, True, True, True, True, True, False, False, False, False, False, False, False, False, False]
+
+
+def test_a_final_line_break_is_no_part_of_a_time_or_number(spark):
+    from meterlake.functions.timestamps import parse_event_time
+    from meterlake.functions.validation import parse_number
+
+    rows = spark.createDataFrame([(f"2026-03-02T10:15:05{z}{end}", f"230.5{end}") for z in ("", "Z", "+00:00") for end in ("\n", "\r", "\r\n")], "t string, n string")
+    assert {tuple(r) for r in rows.select(parse_event_time("t"), parse_number(rows.n)).collect()} == {(None, None)}

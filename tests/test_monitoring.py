@@ -24,6 +24,14 @@ def test_changed_redeliveries(spark):
     ]
 
 
+def test_changed_redeliveries_do_not_depend_on_row_order(spark):
+    t1, t2 = datetime(2024, 1, 1, 1), datetime(2024, 1, 1, 2)
+    rows = [row("A", "00:00:00", v, "f", n, t) for v, n, t in [(230.0, 2, t1), (231.0, 2, t1), (231.0, 2, t2), (240.0, 3, t1), (239.0, 3, t1), (250.0, 3, t2)]]
+    for order in (rows, rows[::-1]):
+        got = redelivered_changes(spark.createDataFrame(order, READINGS_TABLE_SCHEMA).coalesce(1)).collect()
+        assert [(r.line_no, r.first_value, r.new_value) for r in got] == [(3, "239.0", "250.0")]
+
+
 def test_replay_of_the_watermark_scenario(spark):
     """Five deliveries, one file each: the 998 V row arrives after its window
     closed and is dropped; the newest window stays open."""
@@ -71,10 +79,13 @@ def test_changed_redeliveries_against_pandas(spark, data_root):
         r = pd.read_parquet(f"{folder}/meter_readings.parquet")
         first = r.groupby("source_file")["arrived_at"].transform("min")
         later = r[r.arrived_at > first]
-        firsts = r[r.arrived_at == first].drop_duplicates(["source_file", "line_no"])
-        both = later.merge(firsts, on=["source_file", "line_no"], suffixes=("", "_f"))
         cols = ["meter_id", "timestamp", "voltage", "current", "active_power", "reactive_power",
                 "frequency", "power_factor", "total_energy_kwh"]
+        firsts = r[r.arrived_at == first].sort_values(cols, na_position="first")
+        same = later.merge(firsts.drop_duplicates(["source_file", "line_no", *cols]), on=["source_file", "line_no", *cols], how="left", indicator=True)
+        later = later[(same["_merge"] == "left_only").to_numpy()]
+        firsts = firsts.drop_duplicates(["source_file", "line_no"])
+        both = later.merge(firsts, on=["source_file", "line_no"], suffixes=("", "_f"))
 
         def changed(row):
             for c in cols:

@@ -137,3 +137,29 @@ def test_window_scan_reads_files_without_reactive_power(spark):
     full.write.parquet(f"{root}/agg", mode="append")
     got = sorted((r.avg_reactive_power is None, r.avg_power_factor) for r in read_windows(spark, f"{root}/agg").collect())
     assert got == [(False, 5.0), (True, 5.0)]
+
+
+def test_files_and_lines_have_the_same_numbers(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    values = ["NaN", "Infinity", "230d", "0x1p3", " 5.0", "5e-05", ""]
+    with open(f"{root}/a.csv", "w") as out:
+        out.write("".join(f"A,2026-03-02T10:15:05Z,{v},1,1,1,1,1,1\n" for v in ["voltage", *values]))
+    assert [r.voltage for r in read_readings(spark, root).collect()] == [None] * 5 + [5e-05, None]
+
+
+def test_the_stream_reads_files_of_any_age(spark):
+    from meterlake.sources.csv_readings import stream_readings
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+
+    def deliver(name, stamp):
+        with open(f"{root}/.{name}", "w") as out:
+            out.write("header\n" + f"{name},2026-03-02T10:15:05Z,1,1,1,1,1,1,1\n")
+        os.utime(f"{root}/.{name}", (stamp, stamp))
+        os.makedirs(f"{root}/in", exist_ok=True)
+        os.rename(f"{root}/.{name}", f"{root}/in/{name}")
+
+    for name, stamp in (("new.csv", 1_790_000_000), ("old.csv", 0)):
+        deliver(name, stamp)
+        stream_readings(spark, f"{root}/in").writeStream.format("parquet").option("path", f"{root}/out").option("checkpointLocation", f"{root}/state").trigger(availableNow=True).start().awaitTermination()
+    assert {r.meter_id for r in spark.read.parquet(f"{root}/out").collect()} == {"new.csv", "old.csv"}
