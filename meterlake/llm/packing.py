@@ -22,7 +22,8 @@ from meterlake.llm.secrets import load_encoding
 from meterlake.session import new_work_dir
 
 _HASHED, _AXES, _AXIS_BITS = 1024, 3, 10
-_PIECES_KEPT = 250_000
+_PIECES_KEPT = 400_000
+_known_pieces: dict[str, PieceIds] = {}
 
 
 class PieceIds(dict):
@@ -98,7 +99,9 @@ def encode_documents(docs: DataFrame, vocabulary: str, key: str, text: str, end:
 
     @F.pandas_udf("curve long, mark long, ids binary")
     def encode(texts: pd.Series) -> pd.DataFrame:
-        pieces, close = PieceIds(load_encoding(vocabulary)), np.array([end], "<u2").tobytes()
+        if vocabulary not in _known_pieces:
+            _known_pieces[vocabulary] = PieceIds(load_encoding(vocabulary))
+        pieces, close = _known_pieces[vocabulary], np.array([end], "<u2").tobytes()
         rows = [pieces.of_text(value or "") + close for value in texts]
         curve = [hilbert_keys(curve_points([np.frombuffer(r, "<u2") for r in rows[i : i + 512]]), _AXIS_BITS) for i in range(0, len(rows), 512)]
         return pd.DataFrame({"curve": np.concatenate([*curve, np.zeros(0, np.int64)]), "mark": pd.Series(map(zlib.crc32, rows), dtype="int64"), "ids": rows})
