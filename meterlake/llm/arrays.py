@@ -12,7 +12,7 @@ def squeeze(values: np.ndarray) -> bytes:
     top = int(values.max()) if len(values) else 0
     width = next(w for w in (1, 2, 4, 8) if top < 1 << 8 * w)
     planes = values.astype(f"<u{width}").view(np.uint8).reshape(-1, width).T
-    return bytes([width]) + zstandard.compress(planes.tobytes(), 1)
+    return bytes([width]) + zstandard.compress(planes.tobytes(), 3)
 
 
 def expand(raw: bytes) -> np.ndarray:

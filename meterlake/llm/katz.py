@@ -26,6 +26,8 @@ from meterlake.llm.arrays import expand, expand_all, squeeze
 from meterlake.session import new_work_dir
 
 _CHUNK_BYTES = 8 << 20
+#: Sums of log-probabilities travel as whole multiples of this part.
+_PART = 1e-10
 #: Pairs seen more often than this are not discounted.
 _RELIABLE = 5
 _END = b"\n"
@@ -159,7 +161,7 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
     null are not learnt from. Without any such row all words are unknown.
     """
     spark = docs.sparkSession
-    folder, buckets = new_work_dir(spark, "katz"), 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    folder, buckets = new_work_dir(spark, "katz"), 3 * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def kept(table: DataFrame, name: str) -> DataFrame:
         table.write.option("compression", "zstd").parquet(f"{folder}/{name}")
@@ -249,15 +251,15 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
                 value = np.repeat(value, times)
                 order = np.argsort(source, kind="stable")
                 edges = np.searchsorted(source[order], np.arange(len(chunk) + 1))
-                yield pd.DataFrame({"chunk": chunk, "keys": None, "data": [[np.bincount(owner[o], weights=value[o]).tobytes()] for o in (order[i:j] for i, j in zip(edges, edges[1:]))]})
+                yield pd.DataFrame({"chunk": chunk, "keys": None, "data": [[squeeze(np.rint(np.bincount(owner[o], weights=-value[o]).clip(0) / _PART).astype(np.int64))] for o in (order[i:j] for i, j in zip(edges, edges[1:]))]})
 
     def add_up(rows: pd.DataFrame) -> pd.DataFrame:
         whole = rows[rows["keys"].notna()].iloc[0]
         lengths, known, base = whole["data"]
         score = np.zeros(len(whole["keys"]))
         for (part,) in rows["data"][rows["keys"].isna()]:
-            part = np.frombuffer(part, float)
-            score[: len(part)] += part
+            part = expand(part)
+            score[: len(part)] -= part * _PART
         return pd.DataFrame({"key": whole["keys"], "n_tokens": expand(lengths), "n_known": expand(known), "train_tokens": tokens, "base_score": np.frombuffer(base, float), "score": score})
 
     parts = table.mapInPandas(look_up, "chunk long, keys array<string>, data array<binary>").union(pairs.where("bucket is null").select("chunk", "keys", "data"))
