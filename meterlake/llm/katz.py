@@ -79,6 +79,19 @@ def backed_off(counts, chances, seen, kept, known) -> np.ndarray:
     return np.log10(np.where(counts > 0, counts / np.maximum(total, 1), spare * chances))
 
 
+def tokens_sent(before, spread, owner, number, count) -> list[bytes]:
+    """Tokens, sorted by the word before them, for the way to a bucket. Words
+    come with their counts once; each token names its word's place there."""
+    words, first, place = np.unique(number, return_index=True, return_inverse=True)
+    return [squeeze(x) for x in (np.diff(before, prepend=0), spread, owner, place, np.diff(words, prepend=0), count[first])]
+
+
+def tokens_received(data) -> tuple[np.ndarray, ...]:
+    """What ``tokens_sent`` was given."""
+    before, spread, owner, place, words, count = map(expand, data)
+    return np.cumsum(before), spread, owner, np.cumsum(words)[place], count[place]
+
+
 def number_words(docs: DataFrame, key: str, text: str, learn: Column, buckets: int) -> DataFrame:
     """Chunks of documents: keys, whether each is learnt from, its number of
     tokens, the chunk's distinct words as hashes ordered by bucket, and each
@@ -195,15 +208,16 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
                 bucket = (before + np.where(times > frequent, number * 31, 0)) % buckets
                 order = np.argsort(bucket * (int(before.max()) + 1) + before, kind="stable")
                 edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
-                columns = [x[order] for x in (before, times > frequent, number, count, owner)]
-                yield pd.DataFrame([(b, c.chunk, None, [squeeze(x[i:j]) for x in columns]) for b, (i, j) in enumerate(zip(edges, edges[1:])) if i < j], columns=["bucket", "chunk", "keys", "data"])
+                columns = [x[order] for x in (before, times > frequent, owner, number, count)]
+                yield pd.DataFrame([(b, c.chunk, None, tokens_sent(*(x[i:j] for x in columns))) for b, (i, j) in enumerate(zip(edges, edges[1:])) if i < j], columns=["bucket", "chunk", "keys", "data"])
 
     def gather(sent: pd.DataFrame) -> pd.DataFrame:
         whole = sent["keys"].notna()
         out, sent = [(None, c, k, list(d), []) for c, k, d in zip(sent["chunk"][whole], sent["keys"][whole], sent["data"][whole])], sent[~whole]
         if len(sent):
-            before, spread, number, count, owner = (expand_all(d[i] for d in sent["data"]) for i in range(5))
-            source = np.repeat(np.arange(len(sent)), [len(expand(d[1])) for d in sent["data"]])
+            parts = list(map(tokens_received, sent["data"]))
+            before, spread, owner, number, count = map(np.concatenate, zip(*parts))
+            source = np.repeat(np.arange(len(sent)), [len(part[0]) for part in parts])
             order = np.lexsort((number, before))
             before, spread, number, count, owner, source = (x[order] for x in (before, spread, number, count, owner, source))
             new = np.append(True, (before[1:] != before[:-1]) | (number[1:] != number[:-1]))
