@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterlake.llm.storage import stored
 from meterlake.session import new_work_dir
 
 
@@ -18,12 +19,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     one round at most. Only aggregates and equality joins touch the links, and
     adaptive execution splits a node with very many of them.
     """
-    spark = links.sparkSession
-    folder, round_no, before = new_work_dir(spark, "components"), 0, None
+    folder, round_no, before = new_work_dir(links.sparkSession, "components"), 0, None
     edges = links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
     while True:
-        edges.write.parquet(f"{folder}/{round_no}")
-        edges = spark.read.parquet(f"{folder}/{round_no}")
+        edges = stored(edges, f"{folder}/{round_no}")
         state = edges.agg(F.count("u"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if state == before or not state[0]:
             return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).union(edges.select("v", "v").distinct())

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.llm.arrays import expand, expand_all, squeeze
+from meterlake.llm.storage import stored
 from meterlake.session import new_work_dir
 
 _CHUNK_BYTES = 8 << 20
@@ -177,8 +178,7 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
     folder, buckets = new_work_dir(spark, "katz"), 3 * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def kept(table: DataFrame, name: str) -> DataFrame:
-        table.write.option("compression", "zstd").parquet(f"{folder}/{name}")
-        return spark.read.parquet(f"{folder}/{name}")
+        return stored(table, f"{folder}/{name}")
 
     chunks = kept(number_words(docs, key, text, learn, buckets), "chunks")
     words = kept(count_words(chunks, buckets), "words")

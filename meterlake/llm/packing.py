@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.llm.secrets import load_encoding
+from meterlake.llm.storage import stored
 from meterlake.session import new_work_dir
 
 _HASHED, _AXES, _AXIS_BITS = 1024, 3, 10
@@ -121,9 +122,8 @@ def pack_documents(docs: DataFrame, vocabulary: str, key: str = "doc_id", text:
     them by range reads that table, and copies, which share a place on the
     curve, are spread by key.
     """
-    spark = docs.sparkSession
-    folder = new_work_dir(spark, "packing")
-    encode_documents(docs, vocabulary, key, text, end).write.option("compression", "zstd").parquet(folder)
+    encoded = stored(encode_documents(docs, vocabulary, key, text, end), new_work_dir(docs.sparkSession, "packing"))
+
     def cut(batches):
         sequence, filled = TaskContext.get().partitionId() << 40, 0
         for batch in batches:
@@ -139,6 +139,6 @@ def pack_documents(docs: DataFrame, vocabulary: str, key: str = "doc_id", text:
                         sequence, filled = sequence + 1, 0
             yield pd.DataFrame(rows, columns=["id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"])
 
-    ordered = spark.read.parquet(folder).repartitionByRange("curve", "id", "mark").sortWithinPartitions("curve", "id", "mark")
+    ordered = encoded.repartitionByRange("curve", "id", "mark").sortWithinPartitions("curve", "id", "mark")
     pieces = ordered.select(F.col("id").cast("string"), "ids").mapInPandas(cut, "id string, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, ids binary")
     return pieces.select(F.col("id").cast(docs.select(F.col(key)).schema[0].dataType).alias(key), *pieces.columns[1:])

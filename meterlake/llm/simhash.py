@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.llm.components import connected_components
+from meterlake.llm.storage import stored
 from meterlake.session import new_work_dir
 
 _SEED = 42
@@ -116,15 +117,12 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     the fingerprint zero, which links like any other. A null key never is a
     component's smallest unless the component has no other.
     """
-    spark = docs.sparkSession
 
     @F.pandas_udf("long")
     def simhash(texts: pd.Series) -> pd.Series:
         return pd.Series([fingerprint(value, words_per_shingle) for value in texts], dtype="int64")
 
-    folder = new_work_dir(spark, "simhash")
-    docs.select(F.col(key).alias("id"), simhash(F.col(text).cast("binary")).alias("print")).write.parquet(folder)
-    rows = spark.read.parquet(folder)
+    rows = stored(docs.select(F.col(key).alias("id"), simhash(F.col(text).cast("binary")).alias("print")), new_work_dir(docs.sparkSession, "simhash"))
     prints = rows.groupBy("print").agg(F.min("id").alias("id"))
     components = connected_components(near_fingerprints(prints, bits))
     member = prints.join(components, prints["print"] == components["node"], "left").select("print", "id", F.coalesce("component", "print").alias("component"))

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.llm.arrays import expand, squeeze
+from meterlake.llm.storage import stored
 from meterlake.session import new_work_dir
 
 _CHUNK_BYTES, _BLOCK_BYTES = 8 << 20, 1 << 19
@@ -222,8 +223,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
                 yield pd.DataFrame(out, columns=["key", "spans", "kept"])
 
     rows = docs.select(F.col(key).cast("string").alias("key"), F.col(text).cast("binary").alias("text"))
-    rows.mapInPandas(chunks, "chunk long, keys binary, missing array<boolean>, lengths binary, text binary").write.parquet(folder)
-    held = spark.read.parquet(folder)
+    held = stored(rows.mapInPandas(chunks, "chunk long, keys binary, missing array<boolean>, lengths binary, text binary"), folder)
     sent = held.mapInPandas(send, "bucket int, chunk long, near binary, sizes binary, anchors binary, least long, owners binary")
     found = sent.groupBy("bucket").applyInPandas(compare, "chunk long, bucket int, near binary, place binary")
     answers = found.groupBy("chunk").agg(F.collect_list(F.struct("bucket", "near", "place")).alias("answers"))
