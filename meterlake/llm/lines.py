@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterlake.llm.storage import stored
 from meterlake.session import new_work_dir
 
 _RARITY_BUCKETS = 1 << 16
@@ -29,15 +30,16 @@ def _runs() -> Column:
     """The distinct hashes of five neighbouring words of column ``line``."""
     return F.expr("""
         transform(array(split(line, ' ')), w -> array_distinct(transform(
-            sequence(0, greatest(size(w) - 5, 0)),
-            i -> xxhash64(get(w, i), get(w, i + 1), get(w, i + 2), get(w, i + 3), get(w, i + 4)))))[0]""")
+            sequence(1, greatest(size(w) - 4, 1)), i -> xxhash64(slice(w, i, 5)))))[0]""")
 
 
 def _rarity(lines: DataFrame) -> Column:
-    """For a run ``r``: the number of binary digits of the count of its hash
-    bucket in all lines. The counts are a table of fixed size."""
+    """By hash bucket: the number of binary digits of the count of its runs in
+    all lines. The counts are a table of fixed size."""
+    places = F.explode(F.expr("sequence(1, greatest(size(w) - 4, 1))")).alias("i")
+    runs = lines.select(F.split("line", " ").alias("w")).select("w", places).select(F.expr("xxhash64(slice(w, i, 5))").alias("r"))
     bucket = F.pmod("r", F.lit(_RARITY_BUCKETS)).cast("int").alias("b")
-    counts = {row.b: row.n for row in lines.select(F.explode(_runs()).alias("r")).groupBy(bucket).agg(F.count("r").alias("n")).collect()}
+    counts = {row.b: row.n for row in runs.groupBy(bucket).agg(F.count("r").alias("n")).collect()}
     classes = ",".join(str(counts.get(b, 0).bit_length()) for b in range(_RARITY_BUCKETS))
     return F.split(F.lit(classes), ",").cast("array<bigint>")
 
@@ -55,12 +57,11 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", sim
     with the earliest first; only lines which that does not remove are compared
     with all others, so groups of many similar lines are not paired out.
     """
-    spark, lines = docs.sparkSession, _lines(docs, key, text)
-    folder, digest = new_work_dir(spark, "lines"), F.unhex(F.md5("line")).alias("digest")
+    lines = _lines(docs, key, text)
+    folder, digest = new_work_dir(docs.sparkSession, "lines"), F.unhex(F.md5("line")).alias("digest")
 
     def kept(table: DataFrame, name: str) -> DataFrame:
-        table.write.option("compression", "zstd").parquet(f"{folder}/{name}")
-        return spark.read.parquet(f"{folder}/{name}")
+        return stored(table, f"{folder}/{name}")
 
     # A run is named by its rarity class and 56 bits of its hash, so that numbers sort from rare to common.
     ordered = F.array_sort(F.transform("runs", lambda r: F.shiftleft(F.get(_rarity(lines), F.pmod(r, F.lit(_RARITY_BUCKETS)).cast("int")), 56).bitwiseOR(F.shiftrightunsigned(r, 8))))
@@ -68,9 +69,10 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", sim
     rows = lines.select("at", digest, _runs().alias("runs")).select("digest", F.struct("at", F.size("runs").alias("size"), F.slice(ordered, 1, few).alias("rare")).alias("line"))
     first = rows.groupBy("digest").agg(F.min("line").alias("line")).select("line.*")
     by_run = Window.partitionBy("run")
-    shared = first.select("at", "size", F.posexplode("rare").alias("place", "run")).withColumns({"earliest": F.min("at").over(by_run), "lines": F.count("at").over(by_run)})
+    shared = first.select(F.posexplode("rare").alias("place", "run"), "at", "size").select("run", F.struct("at", "size", "place").alias("own"))
+    shared = shared.withColumns({"earliest": F.min("own").over(by_run), "lines": F.count("own").over(by_run)})
     shared = kept(shared.where("lines > 1").drop("lines"), "shared")
-    sets = kept(lines.join(shared.select("at").distinct(), "at").select("at", _runs().alias("runs")), "sets")
+    sets = kept(lines.join(shared.select("own.at").distinct(), "at").select("at", _runs().alias("runs")), "sets")
 
     def similar(pairs: DataFrame) -> DataFrame:
         """Later lines of the pairs (earlier, at) that are similar enough."""
@@ -78,18 +80,22 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", sim
         common = F.size(F.array_intersect("runs", "others"))
         return both.where(common >= similarity * (F.size("runs") + F.size("others") - common) - 1e-9).select("at").distinct()
 
-    near = kept(similar(shared.where("at <> earliest").select(F.col("earliest").alias("earlier"), "at")), "near")
-    open_ = shared.where("at <> earliest").join(near, "at", "left_anti")
-    others = shared.select(F.col("at").alias("earlier"), F.col("size").alias("size_e"), F.col("place").alias("place_e"), "run")
-    needed = (F.col("size") + F.col("size_e")) * (similarity / (1 + similarity)) - 1e-9
-    possible = (
-        (F.col("earlier") < F.col("at"))
-        & (F.col("earlier") != F.col("earliest"))
-        & (F.least("size", "size_e") >= similarity * F.greatest("size", "size_e") - 1e-9)
-        & (F.least(F.col("size") - F.col("place"), F.col("size_e") - F.col("place_e")) + F.least("place", "place_e") >= needed)
-    )
-    pairs = open_.alias("l").join(others.alias("e"), (F.col("l.run") == F.col("e.run")) & possible).select("earlier", "at")
-    near = near.union(similar(pairs))
+    def possible(other: str) -> Column:
+        """Whether line ``other`` is earlier than ``own`` and lengths and the
+        places of the run leave room for enough common runs."""
+        size, size_e, place, place_e = (F.col(f"{line}.{c}") for c in ("size", "place") for line in ("own", other))
+        most = F.least(place, place_e) + F.least(size - place, size_e - place_e)
+        return (
+            (F.col(f"{other}.at") < F.col("own.at"))
+            & (F.least(size, size_e) >= similarity * F.greatest(size, size_e) - 1e-9)
+            & (most >= (size + size_e) * (similarity / (1 + similarity)) - 1e-9)
+        )
+
+    near = kept(similar(shared.where(possible("earliest")).select(F.col("earliest.at").alias("earlier"), "own.at")), "near")
+    open_ = shared.where("own.at <> earliest.at").join(near, F.col("own.at") == near["at"], "left_anti")
+    others = shared.select(F.col("run").alias("same"), F.col("own").alias("other"))
+    pairs = open_.join(others, (F.col("run") == F.col("same")) & (F.col("other.at") != F.col("earliest.at")) & possible("other"))
+    near = near.union(kept(similar(pairs.select(F.col("other.at").alias("earlier"), "own.at")), "others"))
 
     places = lines.select("at", digest)
     firsts = places.groupBy("digest").agg(F.min("at").alias("first"))
