@@ -65,11 +65,13 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", sim
 
     # A run is named by its rarity class and 56 bits of its hash, so that numbers sort from rare to common.
     ordered = F.array_sort(F.transform("runs", lambda r: F.shiftleft(F.get(_rarity(lines), F.pmod(r, F.lit(_RARITY_BUCKETS)).cast("int")), 56).bitwiseOR(F.shiftrightunsigned(r, 8))))
+    # Each run flips one of 64 bits, so two sets differ in at least as many runs as bits.
+    bits = F.expr("aggregate(runs, 0L, (bits, run) -> bits ^ shiftleft(1L, cast(run & 63 as int)))")
     few = F.size("runs") - F.ceil(F.size("runs") * similarity - 1e-9).cast("int") + 1
-    rows = lines.select("at", digest, _runs().alias("runs")).select("digest", F.struct("at", F.size("runs").alias("size"), F.slice(ordered, 1, few).alias("rare")).alias("line"))
+    rows = lines.select("at", digest, _runs().alias("runs")).select("digest", F.struct("at", F.size("runs").alias("size"), bits.alias("bits"), F.slice(ordered, 1, few).alias("rare")).alias("line"))
     first = rows.groupBy("digest").agg(F.min("line").alias("line")).select("line.*")
     by_run = Window.partitionBy("run")
-    shared = first.select(F.posexplode("rare").alias("place", "run"), "at", "size").select("run", F.struct("at", "size", "place").alias("own"))
+    shared = first.select(F.posexplode("rare").alias("place", "run"), "at", "size", "bits").select("run", F.struct("at", "size", "place", "bits").alias("own"))
     shared = shared.withColumns({"earliest": F.min("own").over(by_run), "lines": F.count("own").over(by_run)})
     shared = kept(shared.where("lines > 1").drop("lines"), "shared")
     sets = kept(lines.join(shared.select("own.at").distinct(), "at").select("at", _runs().alias("runs")), "sets")
@@ -81,14 +83,17 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", sim
         return both.where(common >= similarity * (F.size("runs") + F.size("others") - common) - 1e-9).select("at").distinct()
 
     def possible(other: str) -> Column:
-        """Whether line ``other`` is earlier than ``own`` and lengths and the
-        places of the run leave room for enough common runs."""
+        """Whether line ``other`` is earlier than ``own`` and lengths, the places
+        of the run and the bits leave room for enough common runs."""
         size, size_e, place, place_e = (F.col(f"{line}.{c}") for c in ("size", "place") for line in ("own", other))
         most = F.least(place, place_e) + F.least(size - place, size_e - place_e)
+        needed = (size + size_e) * (similarity / (1 + similarity)) - 1e-9
+        differing = F.bit_count(F.col("own.bits").bitwiseXOR(F.col(f"{other}.bits")))
         return (
             (F.col(f"{other}.at") < F.col("own.at"))
             & (F.least(size, size_e) >= similarity * F.greatest(size, size_e) - 1e-9)
-            & (most >= (size + size_e) * (similarity / (1 + similarity)) - 1e-9)
+            & (most >= needed)
+            & (differing <= size + size_e - 2 * needed)
         )
 
     near = kept(similar(shared.where(possible("earliest")).select(F.col("earliest.at").alias("earlier"), "own.at")), "near")
