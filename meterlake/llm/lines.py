@@ -54,8 +54,8 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", sim
     repeat key and text count as one document.
 
     Equal lines are joined once. Among lines that share a run, each is compared
-    with the earliest first; only lines which that does not remove are compared
-    with all others, so groups of many similar lines are not paired out.
+    with the earliest and the one before it first; only lines which that does not
+    remove are compared with all others, so groups of many similar lines are not paired out.
     """
     lines = _lines(docs, key, text)
     folder, digest = new_work_dir(docs.sparkSession, "lines"), F.unhex(F.md5("line")).alias("digest")
@@ -72,7 +72,7 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", sim
     first = rows.groupBy("digest").agg(F.min("line").alias("line")).select("line.*")
     by_run = Window.partitionBy("run")
     shared = first.select(F.posexplode("rare").alias("place", "run"), "at", "size", "bits").select("run", F.struct("at", "size", "place", "bits").alias("own"))
-    shared = shared.withColumns({"earliest": F.min("own").over(by_run), "lines": F.count("own").over(by_run)})
+    shared = shared.withColumns({"earliest": F.min("own").over(by_run), "previous": F.lag("own").over(by_run.orderBy("own")), "lines": F.count("own").over(by_run)})
     shared = kept(shared.where("lines > 1").drop("lines"), "shared")
     sets = kept(lines.join(shared.select("own.at").distinct(), "at").select("at", _runs().alias("runs")), "sets")
 
@@ -96,11 +96,15 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", sim
             & (differing <= size + size_e - 2 * needed)
         )
 
-    near = kept(similar(shared.where(possible("earliest")).select(F.col("earliest.at").alias("earlier"), "own.at")), "near")
-    open_ = shared.where("own.at <> earliest.at").join(near, F.col("own.at") == near["at"], "left_anti")
+    def without(near: DataFrame) -> DataFrame:
+        return shared.join(near, F.col("own.at") == near["at"], "left_anti")
+
+    near = kept(similar(shared.where(possible("earliest")).select(F.col("earliest.at").alias("earlier"), "own.at")), "near_earliest")
+    near = near.union(kept(similar(without(near).where(possible("previous")).select(F.col("previous.at").alias("earlier"), "own.at")), "near_previous"))
     others = shared.select(F.col("run").alias("same"), F.col("own").alias("other"))
-    pairs = open_.join(others, (F.col("run") == F.col("same")) & (F.col("other.at") != F.col("earliest.at")) & possible("other"))
-    near = near.union(kept(similar(pairs.select(F.col("other.at").alias("earlier"), "own.at")), "others"))
+    compared = (F.col("other.at") == F.col("earliest.at")) | (F.col("other.at") == F.col("previous.at"))
+    pairs = without(near).join(others, (F.col("run") == F.col("same")) & ~compared & possible("other"))
+    near = near.union(kept(similar(pairs.select(F.col("other.at").alias("earlier"), "own.at")), "near_others"))
 
     places = lines.select("at", digest)
     firsts = places.groupBy("digest").agg(F.min("at").alias("first"))
