@@ -33,6 +33,12 @@ def _runs() -> Column:
             sequence(1, greatest(size(w) - 4, 1)), i -> xxhash64(slice(w, i, 5)))))[0]""")
 
 
+def _summary(words: int) -> Column:
+    """``words`` (1, 2, 4 ...) times 64 bits, of which each of ``runs`` flips one,
+    so two sets differ in at least as many runs as bits."""
+    return F.struct(*(F.expr(f"aggregate(runs, 0L, (bits, run) -> bits ^ if((run >> 6 & {words - 1}) = {i}, shiftleft(1L, cast(run & 63 as int)), 0L))").alias(f"bits{i}") for i in range(words)))
+
+
 def _rarity(lines: DataFrame) -> Column:
     """By hash bucket: the number of binary digits of the count of its runs in
     all lines. The counts are a table of fixed size."""
@@ -65,30 +71,31 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", sim
 
     # A run is named by its rarity class and 56 bits of its hash, so that numbers sort from rare to common.
     ordered = F.array_sort(F.transform("runs", lambda r: F.shiftleft(F.get(_rarity(lines), F.pmod(r, F.lit(_RARITY_BUCKETS)).cast("int")), 56).bitwiseOR(F.shiftrightunsigned(r, 8))))
-    # Each run flips one of 64 bits, so two sets differ in at least as many runs as bits.
-    bits = F.expr("aggregate(runs, 0L, (bits, run) -> bits ^ shiftleft(1L, cast(run & 63 as int)))")
     few = F.size("runs") - F.ceil(F.size("runs") * similarity - 1e-9).cast("int") + 1
-    rows = lines.select("at", digest, _runs().alias("runs")).select("digest", F.struct("at", F.size("runs").alias("size"), bits.alias("bits"), F.slice(ordered, 1, few).alias("rare")).alias("line"))
+    rows = lines.select("at", digest, _runs().alias("runs")).select("digest", F.struct("at", F.size("runs").alias("size"), _summary(1).alias("bits"), F.slice(ordered, 1, few).alias("rare")).alias("line"))
     first = rows.groupBy("digest").agg(F.min("line").alias("line")).select("line.*")
     by_run = Window.partitionBy("run")
     shared = first.select(F.posexplode("rare").alias("place", "run"), "at", "size", "bits").select("run", F.struct("at", "size", "place", "bits").alias("own"))
     shared = shared.withColumns({"earliest": F.min("own").over(by_run), "previous": F.lag("own").over(by_run.orderBy("own")), "lines": F.count("own").over(by_run)})
     shared = kept(shared.where("lines > 1").drop("lines"), "shared")
-    sets = kept(lines.join(shared.select("own.at").distinct(), "at").select("at", _runs().alias("runs")), "sets")
+    sets = kept(lines.join(shared.select("own.at").distinct(), "at").select("at", _runs().alias("runs")).withColumn("wide", _summary(4)), "sets")
 
     def similar(pairs: DataFrame) -> DataFrame:
         """Later lines of the pairs (earlier, at) that are similar enough."""
-        both = pairs.distinct().join(sets, "at").join(sets.select(F.col("at").alias("earlier"), F.col("runs").alias("others")), "earlier")
+        both = pairs.distinct().join(sets.drop("wide"), "at").join(sets.select(F.col("at").alias("earlier"), F.col("runs").alias("others")), "earlier")
         common = F.size(F.array_intersect("runs", "others"))
         return both.where(common >= similarity * (F.size("runs") + F.size("others") - common) - 1e-9).select("at").distinct()
 
-    def possible(other: str) -> Column:
+    def possible(other: str, bits: tuple[str, str] | None = None, words: int = 1) -> Column:
         """Whether line ``other`` is earlier than ``own`` and lengths, the places
-        of the run and the bits leave room for enough common runs."""
+        of the run and the bits leave room for enough common runs. The run counts
+        as the first common one: similar lines pass there, and rarely again. ``bits`` names
+        the summaries to compare if not those of the lines."""
         size, size_e, place, place_e = (F.col(f"{line}.{c}") for c in ("size", "place") for line in ("own", other))
-        most = F.least(place, place_e) + F.least(size - place, size_e - place_e)
+        most = F.least(size - place, size_e - place_e)
         needed = (size + size_e) * (similarity / (1 + similarity)) - 1e-9
-        differing = F.bit_count(F.col("own.bits").bitwiseXOR(F.col(f"{other}.bits")))
+        mine, theirs = bits or ("own.bits", f"{other}.bits")
+        differing = sum(F.bit_count(F.col(f"{mine}.bits{i}").bitwiseXOR(F.col(f"{theirs}.bits{i}"))) for i in range(words))
         return (
             (F.col(f"{other}.at") < F.col("own.at"))
             & (F.least(size, size_e) >= similarity * F.greatest(size, size_e) - 1e-9)
@@ -101,9 +108,12 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", sim
 
     near = kept(similar(shared.where(possible("earliest")).select(F.col("earliest.at").alias("earlier"), "own.at")), "near_earliest")
     near = near.union(kept(similar(without(near).where(possible("previous")).select(F.col("previous.at").alias("earlier"), "own.at")), "near_previous"))
-    others = shared.select(F.col("run").alias("same"), F.col("own").alias("other"))
+    # Only these joins may make many rows, so they compare wider summaries.
+    wide = sets.select("at", "wide")
+    others = shared.select("run", "own").join(wide, F.col("own.at") == wide["at"]).select(F.col("run").alias("same"), F.col("own").alias("other"), F.col("wide").alias("other_wide"))
+    left = without(near).join(wide, F.col("own.at") == wide["at"]).drop("at")
     compared = (F.col("other.at") == F.col("earliest.at")) | (F.col("other.at") == F.col("previous.at"))
-    pairs = without(near).join(others, (F.col("run") == F.col("same")) & ~compared & possible("other"))
+    pairs = left.join(others, (F.col("run") == F.col("same")) & ~compared & possible("other", ("wide", "other_wide"), 4))
     near = near.union(kept(similar(pairs.select(F.col("other.at").alias("earlier"), "own.at")), "near_others"))
 
     places = lines.select("at", digest)
