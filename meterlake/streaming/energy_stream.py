@@ -14,19 +14,19 @@ committed registers.
 
 Within a batch, rows are taken per meter in delivery order (arrived_at,
 source_file), then event time and line number, and the register is computed
-with the chunked scan of ``operators.energy``, so a meter that sends a large
-share of a batch is still spread over many tasks.
+with the chunked scan of ``operators.energy``. A chunk is one file's rows of one
+minute, so a meter that sends a large share of a batch is still spread over many
+tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meterlake.functions.measures import ukwh_to_kwh
 from meterlake.operators.energy import (
-    DEFAULT_CHUNK_SECONDS,
     DELIVERY_ORDER,
     counted_readings,
     merge_snapshot,
@@ -36,6 +36,13 @@ from meterlake.operators.energy import (
 )
 
 _BATCH = "batch_id="
+DEFAULT_CHUNK_SECONDS = 60
+
+
+def delivery_chunk(chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> Column:
+    """The chunk of a row in delivery order: its arrival, its file and the
+    ``chunk_seconds`` interval of its event time."""
+    return F.struct("arrived_at", "source_file", time_chunk(F.col("event_time"), chunk_seconds).alias("interval"))
 
 
 def _versions(spark: SparkSession, path: str) -> list[int]:
@@ -104,7 +111,7 @@ class RegisterBatches:
         registers, closing, _ = running_register(
             rows,
             DELIVERY_ORDER,
-            time_chunk(F.col("arrived_at"), self.chunk_seconds),
+            delivery_chunk(self.chunk_seconds),
             opening=opening_registers(previous) if previous is not None else None,
         )
         (

@@ -8,12 +8,15 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from meterlake.operators.energy import (
+    DELIVERY_ORDER,
+    counted_readings,
     cumulative_energy,
     energy_snapshot,
     running_register,
     with_opening_energy,
 )
 from meterlake.schemas import READINGS_TABLE_SCHEMA
+from meterlake.streaming.energy_stream import delivery_chunk
 
 T0 = datetime(2024, 1, 1)
 TS = "2024-01-01T00:00:00+00:00"
@@ -118,3 +121,21 @@ def test_hot_meter_spreads_over_chunks(spark):
         reg = max(reg + inc, 0)
         expected[i + 2] = reg / 1e6
     assert fine == pytest.approx(expected)
+
+
+def test_one_delivery_of_a_hot_meter_spreads_over_chunks(spark):
+    """Files that arrive together are cut by file and minute; registers stay as
+    in a plain loop over the delivery order."""
+    rows = []
+    for i in range(600):
+        ts = (T0 + timedelta(seconds=i % 300)).strftime("%Y-%m-%dT%H:%M:%S+00:00")
+        rows.append(reading("MTR-00001", -9000.0 if i % 5 == 0 else 3600.0, i + 2, ts=ts, source=f"f{i // 300}.csv"))
+    counted = counted_readings(spark.createDataFrame(rows, READINGS_TABLE_SCHEMA))
+    registers, closing, chunks = running_register(counted, DELIVERY_ORDER, delivery_chunk())
+    reg, expected = 0, {}
+    for r in rows:
+        reg = max(reg + round(r[4] / 3.6), 0)
+        expected[r[10]] = reg
+    assert {r.line_no: r.register_ukwh for r in registers.collect()} == expected
+    assert closing.first().closing_ukwh == reg
+    assert [r.rows for r in chunks.collect()] == [60] * 10
