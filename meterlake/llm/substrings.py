@@ -162,7 +162,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     ``length`` is between 24 and 256.
     """
     spark = docs.sparkSession
-    folder, buckets = new_work_dir(spark, "substrings"), 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    folder = new_work_dir(spark, "substrings")
 
     def chunks(batches):
         made, rows, size = TaskContext.get().partitionId() << 32, [], 0
@@ -185,13 +185,12 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
         for batch in batches:
             for row in batch.itertuples():
                 c, out = _Chunk(row, length, buckets), []
-                for b, (i, j) in enumerate(zip(c.edges, c.edges[1:])):
-                    own = c.order[i:j]
-                    if len(own):
-                        size = c.windows[own] + length - 1
-                        near = b"".join([c.raw[a:z] for a, z in zip(c.first[own].tolist(), (c.first[own] + size).tolist())])
-                        owner = c.owner[own]
-                        out.append((b, row.chunk, zstandard.compress(near, 3), squeeze(size), squeeze(c.anchor[own]), int(owner[0]), squeeze(np.diff(owner, prepend=owner[0]))))
+                for b in np.flatnonzero(np.diff(c.edges)).tolist():
+                    own = c.order[c.edges[b] : c.edges[b + 1]]
+                    size = c.windows[own] + length - 1
+                    near = b"".join([c.raw[a:z] for a, z in zip(c.first[own].tolist(), (c.first[own] + size).tolist())])
+                    owner = c.owner[own]
+                    out.append((b, row.chunk, zstandard.compress(near, 3), squeeze(size), squeeze(c.anchor[own]), int(owner[0]), squeeze(np.diff(owner, prepend=owner[0]))))
                 yield pd.DataFrame(out, columns=["bucket", "chunk", "near", "sizes", "anchors", "least", "owners"])
 
     def compare(sent: pd.DataFrame) -> pd.DataFrame:
@@ -224,6 +223,8 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
 
     rows = docs.select(F.col(key).cast("string").alias("key"), F.col(text).cast("binary").alias("text"))
     held = stored(rows.mapInPandas(chunks, "chunk long, keys binary, missing array<boolean>, lengths binary, text binary"), folder)
+    # At least one bucket for every four chunks, so that buckets do not grow with the input.
+    buckets = max(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), held.count() // 4)
     sent = held.mapInPandas(send, "bucket int, chunk long, near binary, sizes binary, anchors binary, least long, owners binary")
     found = sent.groupBy("bucket").applyInPandas(compare, "chunk long, bucket int, near binary, place binary")
     answers = found.groupBy("chunk").agg(F.collect_list(F.struct("bucket", "near", "place")).alias("answers"))
