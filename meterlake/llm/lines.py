@@ -89,8 +89,8 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", sim
     def possible(other: str, bits: tuple[str, str] | None = None, words: int = 1) -> Column:
         """Whether line ``other`` is earlier than ``own`` and lengths, the places
         of the run and the bits leave room for enough common runs. The run counts
-        as the first common one: similar lines pass there, and rarely again. ``bits`` names
-        the summaries to compare if not those of the lines."""
+        as the first common one: similar lines pass there, and rarely again.
+        ``bits`` names the summaries to compare if not those of the lines."""
         size, size_e, place, place_e = (F.col(f"{line}.{c}") for c in ("size", "place") for line in ("own", other))
         most = F.least(size - place, size_e - place_e)
         needed = (size + size_e) * (similarity / (1 + similarity)) - 1e-9
