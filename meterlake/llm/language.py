@@ -169,4 +169,6 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
             scores += sure.tolist()
         return pd.DataFrame({"lang_pred": pd.Series(found, dtype=object), "score": pd.Series(scores, dtype=float)})
 
-    return docs.select(*(F.col(f"`{c}`") for c in names), predict(text).alias("_found")).select(*(F.col(f"`{c}`") for c in names), "_found.*")
+    # Spark copies a deterministic function into every later filter on its result and calls each copy.
+    once = predict.asNondeterministic()
+    return docs.select(*(F.col(f"`{c}`") for c in names), once(text).alias("_found")).select(*(F.col(f"`{c}`") for c in names), "_found.*")
