@@ -139,10 +139,10 @@ def dropped_late_rows(
     )
 
 
-def _kept_windows(readings, duration, lateness_seconds, metrics, emitted: bool) -> DataFrame:
+def _kept_windows(readings, duration, lateness_seconds, metrics, emitted: bool, exact_decimals: int | None = None) -> DataFrame:
     rows, marks = _replay(readings, duration, lateness_seconds)
     kept = rows.where(~F.col("dropped")).drop("_window_end", "watermark", "dropped")
-    windows = window_averages(kept, duration, metrics)
+    windows = window_averages(kept, duration, metrics, exact_decimals=exact_decimals)
     final = final_watermark(marks, lateness_seconds).scalar()
     cond = F.col("window_end") <= final
     if not emitted:
@@ -155,9 +155,11 @@ def emitted_windows(
     duration: str = FIVE_MINUTES,
     lateness_seconds: int = DEFAULT_LATENESS_SECONDS,
     metrics=WINDOW_METRICS,
+    exact_decimals: int | None = None,
 ) -> DataFrame:
-    """The windows the stream's append sink holds when the input is exhausted."""
-    return _kept_windows(readings, duration, lateness_seconds, metrics, emitted=True)
+    """The windows the stream's append sink holds when the input is exhausted.
+    ``exact_decimals`` is that of ``window_averages``."""
+    return _kept_windows(readings, duration, lateness_seconds, metrics, emitted=True, exact_decimals=exact_decimals)
 
 
 def pending_windows(

@@ -335,6 +335,68 @@ SELECT collector, hour, count(DISTINCT source_file) AS files, count(*) AS rows,
 FROM h GROUP BY 1, 2
 """
 
+_REPAIRED = "translate(trim(meter_id, ' '), 'abcdefghijklmnopqrstuvwxyz_', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ-')"
+_IS_METER = f"coalesce(regexp_full_match({_REPAIRED}, 'MTR-[0-9]{{5,}}'), false)"
+
+CURATED_READINGS_SQL = f"""
+WITH d AS (SELECT DISTINCT r.* FROM meter_readings r
+           WHERE arrived_at = (SELECT max(arrived_at) FROM meter_readings l WHERE l.source_file = r.source_file))
+SELECT {_REPAIRED} AS meter_id, {_event_time()} AS event_time, voltage, "current", active_power, reactive_power,
+       frequency, power_factor, total_energy_kwh, source_file, line_no, arrived_at
+FROM d WHERE {_IS_METER} AND ({_event_time()}) IS NOT NULL
+"""
+
+REPORTING_GAPS_SQL = f"""
+WITH r AS (SELECT {_REPAIRED} AS meter_id, {_event_time()} AS et FROM meter_readings WHERE {_IS_METER}),
+m AS (SELECT meter_id FROM r UNION SELECT {_REPAIRED} FROM energy_registers WHERE {_IS_METER}),
+w AS (SELECT unnest(range(576)) AS i),
+seen AS (SELECT DISTINCT meter_id, epoch_us(et) // 300000000 - epoch_us(TIMESTAMPTZ '2026-03-02 00:00:00+00') // 300000000 AS i FROM r),
+missing AS (SELECT meter_id, i, i - row_number() OVER (PARTITION BY meter_id ORDER BY i) AS run
+            FROM (SELECT * FROM m, w) ANTI JOIN seen USING (meter_id, i))
+SELECT meter_id, TIMESTAMPTZ '2026-03-02 00:00:00+00' + to_minutes(5 * min(i)) AS gap_start,
+       TIMESTAMPTZ '2026-03-02 00:00:00+00' + to_minutes(5 * (max(i) + 1)) AS gap_end, count(*) AS missing_windows
+FROM missing GROUP BY meter_id, run
+"""
+
+UNUSUAL_CONSUMPTION_SQL = f"""
+WITH c AS ({_window_averages(300)}),
+h AS (SELECT meter_id, avg(avg_active_power) AS usual_power, stddev_samp(avg_active_power) AS s
+      FROM (SELECT DISTINCT * FROM window_history) GROUP BY 1 HAVING count(DISTINCT avg_active_power) > 1)
+SELECT meter_id, window_start, window_end, avg_active_power, usual_power, (avg_active_power - usual_power) / s AS deviation
+FROM c JOIN h USING (meter_id) WHERE abs(avg_active_power - usual_power) > 3 * s
+"""
+
+COMPACTED_WINDOWS_SQL = """
+SELECT DISTINCT meter_id, window_start, window_end, avg_voltage, avg_current, avg_active_power, avg_reactive_power, avg_power_factor
+FROM window_history
+"""
+
+
+def _exact_means(rows: str) -> str:
+    means = ", ".join(
+        f'sum(CAST({c} AS DECIMAL(18, 3)))::DOUBLE / count({c}) AS {name}'
+        for name, c in [("avg_voltage", "voltage"), ("avg_current", '"current"'), ("avg_active_power", "active_power"),
+                        ("avg_reactive_power", "reactive_power"), ("avg_power_factor", "power_factor")]
+    )
+    return f"SELECT meter_id, {_bucket('et', 300)} AS window_start, {means} FROM {rows} WHERE et IS NOT NULL GROUP BY 1, 2"
+
+
+_MEAN_NAMES = ("avg_voltage", "avg_current", "avg_active_power", "avg_reactive_power", "avg_power_factor")
+
+REPAIRED_WINDOWS_SQL = _REPLAY + f""",
+latest AS (SELECT source_file, max(arrived_at) AS arrived_at FROM r GROUP BY 1),
+l AS (SELECT r.* FROM r SEMI JOIN latest USING (source_file, arrived_at)),
+old AS (SELECT *, true AS held FROM ({_exact_means('kept')}) WHERE window_start + INTERVAL 5 MINUTE <= (SELECT f FROM fin)),
+new AS (SELECT *, true AS held FROM ({_exact_means('l')}) WHERE window_start + INTERVAL 5 MINUTE <= (SELECT f FROM fin))
+SELECT CASE WHEN new.held THEN new.meter_id ELSE old.meter_id END AS meter_id,
+       coalesce(new.window_start, old.window_start) AS window_start,
+       coalesce(new.window_start, old.window_start) + INTERVAL 5 MINUTE AS window_end,
+       CASE WHEN old.held IS NULL THEN 'insert' WHEN new.held IS NULL THEN 'delete' ELSE 'update' END AS action,
+       {', '.join(f'new.{c}' for c in _MEAN_NAMES)}
+FROM old FULL OUTER JOIN new ON old.meter_id IS NOT DISTINCT FROM new.meter_id AND old.window_start = new.window_start
+WHERE old.held IS NULL OR new.held IS NULL OR {' OR '.join(f'old.{c} IS DISTINCT FROM new.{c}' for c in _MEAN_NAMES)}
+"""
+
 _REACTIVE = f"({_POWER} * reactive_ratio)"
 
 SAMPLE_ROUNDED_MEASURES_SQL = f"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.operators.monitoring import (
@@ -12,8 +14,14 @@ from meterlake.operators.monitoring import (
     redelivered_changes,
     voltage_excursions,
 )
+from meterlake.operators.fleet import consumption_anomalies, reporting_gaps
+from meterlake.operators.window_averages import window_averages
 from meterlake.plans import tables
 
+#: The two days whose silent windows are reported unless others are given.
+PERIOD_START = datetime(2026, 3, 2, tzinfo=timezone.utc)
+PERIOD_END = datetime(2026, 3, 4, tzinfo=timezone.utc)
+
 
 def file_delivery_lag(spark: SparkSession, folder: str) -> DataFrame:
     """Per delivered file, how long after its newest reading it landed."""
@@ -40,6 +48,18 @@ def meter_outages(spark: SparkSession, folder: str) -> DataFrame:
     return outage_intervals(tables.readings(spark, folder))
 
 
+def meter_reporting_gaps(
+    spark: SparkSession, folder: str, start: datetime = PERIOD_START, end: datetime = PERIOD_END
+) -> DataFrame:
+    """When each known meter sent no readings, silent meters included."""
+    return reporting_gaps(tables.readings(spark, folder), tables.energy_registers(spark, folder), start, end)
+
+
+def unusual_consumption(spark: SparkSession, folder: str) -> DataFrame:
+    """Five-minute windows whose power is far from the meter's usual level."""
+    return consumption_anomalies(window_averages(tables.readings(spark, folder)), tables.window_history(spark, folder))
+
+
 def collector_hourly_health(spark: SparkSession, folder: str) -> DataFrame:
     """Files, rows, quarantined and late rows per collector and hour."""
     return collector_health(tables.readings(spark, folder))

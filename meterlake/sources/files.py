@@ -6,6 +6,7 @@ that they appear atomically under the names collectors use.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -41,6 +42,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def numbers(spark: SparkSession, path: str, prefix: str) -> list[int]:
+    """The numbers N of the folders ``prefix``N directly below ``path``, largest first."""
+    fs, jpath = _fs(spark, path)
+    names = [st.getPath().getName() for st in fs.listStatus(jpath) if st.isDirectory()] if fs.exists(jpath) else []
+    return sorted((int(name[len(prefix) :]) for name in names if name.startswith(prefix)), reverse=True)
+
+
+def finished_numbers(spark: SparkSession, path: str, prefix: str) -> Iterator[int]:
+    """Those of ``numbers`` whose folder Spark finished writing; each is looked
+    at only when asked for."""
+    return (n for n in numbers(spark, path, prefix) if exists(spark, f"{path}/{prefix}{n}/_SUCCESS"))
+
+
 def move(spark: SparkSession, src: str, dst: str, modified_millis: int | None = None) -> None:
     """Rename ``src`` to ``dst`` (creating parent folders), optionally stamping
     the file's modification time first so that it lands with that time."""

@@ -6,6 +6,7 @@ from meterlake.plans import (
     energy_jobs,
     export_jobs,
     lines_jobs,
+    maintenance_jobs,
     monitoring_jobs,
     readings_jobs,
     expected_sql,
@@ -52,6 +53,11 @@ CASES = [
     (monitoring_jobs.meter_daily_energy, expected_sql.METER_DAILY_ENERGY_SQL, ("meter_id", "day")),
     (monitoring_jobs.meter_outages, expected_sql.OUTAGE_INTERVALS_SQL, ("meter_id", "start")),
     (monitoring_jobs.collector_hourly_health, expected_sql.COLLECTOR_HEALTH_SQL, ("collector", "hour")),
+    (monitoring_jobs.meter_reporting_gaps, expected_sql.REPORTING_GAPS_SQL, ("meter_id", "gap_start")),
+    (monitoring_jobs.unusual_consumption, expected_sql.UNUSUAL_CONSUMPTION_SQL, ("meter_id", "window_start")),
+    (maintenance_jobs.curated_readings, expected_sql.CURATED_READINGS_SQL, ()),
+    (maintenance_jobs.compacted_windows, expected_sql.COMPACTED_WINDOWS_SQL, ()),
+    (maintenance_jobs.repaired_windows, expected_sql.REPAIRED_WINDOWS_SQL, ("meter_id", "window_start")),
 ]
 
 ORDERED = [
