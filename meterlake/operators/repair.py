@@ -15,7 +15,6 @@ from meterlake.schemas import WINDOW_METRICS, WINDOW_SCHEMA
 _KEYS = ["meter_id", "window_start", "window_end"]
 _MEANS = [name for name, _ in WINDOW_METRICS]
 
-
 #: Whether the rows named ``old`` and ``new`` are about the same window; NULL is a meter of its own.
 _SAME_WINDOW = "old.meter_id <=> new.meter_id and old.window_start = new.window_start and old.window_end = new.window_end"
 

@@ -21,6 +21,9 @@ tasks.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import takewhile
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -34,6 +37,7 @@ from meterlake.operators.energy import (
     running_register,
     time_chunk,
 )
+from meterlake.sources.files import finished_numbers
 
 _BATCH = "batch_id="
 DEFAULT_CHUNK_SECONDS = 60
@@ -45,32 +49,19 @@ def delivery_chunk(chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> Column:
     return F.struct("arrived_at", "source_file", time_chunk(F.col("event_time"), chunk_seconds).alias("interval"))
 
 
-def _versions(spark: SparkSession, path: str) -> list[int]:
-    """Batch ids of the complete versions below ``path``."""
-    jvm = spark._jvm
-    fs_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = fs_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(fs_path):
-        return []
-    versions = []
-    for st in fs.listStatus(fs_path):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith(_BATCH):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                versions.append(int(name[len(_BATCH):]))
-    return sorted(versions)
-
-
 def snapshot_before(
     spark: SparkSession, state_path: str, batch_id: int | None, opening: DataFrame | None
 ) -> DataFrame | None:
     """The register table (meter_id, total_energy_kwh) in force before
     ``batch_id`` (after the last batch when None)."""
-    below = (lambda v: True) if batch_id is None else (lambda v: v < batch_id)
-    fulls = [v for v in _versions(spark, f"{state_path}/full") if below(v)]
-    base_id = fulls[-1] if fulls else -1
-    base = spark.read.parquet(f"{state_path}/full/{_BATCH}{base_id}") if fulls else opening
-    deltas = [v for v in _versions(spark, f"{state_path}/delta") if below(v) and v > base_id]
+    def versions(kind: str) -> Iterator[int]:
+        """Finished versions below the batch, newest first."""
+        found = finished_numbers(spark, f"{state_path}/{kind}", _BATCH)
+        return (v for v in found if batch_id is None or v < batch_id)
+
+    base_id = next(versions("full"), -1)
+    base = spark.read.parquet(f"{state_path}/full/{_BATCH}{base_id}") if base_id >= 0 else opening
+    deltas = list(takewhile(lambda v: v > base_id, versions("delta")))
     if not deltas:
         return base
     parts = [
