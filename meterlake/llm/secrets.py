@@ -13,6 +13,7 @@ import base64
 import hashlib
 import os
 import re
+from itertools import accumulate
 
 import pandas as pd
 import tiktoken
@@ -26,9 +27,11 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 _ASSIGN_WORDS = ("passw", "secret", "token", "apikey", "api_key")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{16,}")
-_RUN = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+#: Random strings have at least so many characters.
+_LEAST = 20
+_RUN = re.compile(rf"[A-Za-z0-9+/_=-]{{{_LEAST},}}")
 #: Digests by their usual lengths in hexadecimal (MD5, SHA-1, SHA-2), and UUIDs.
-_KNOWN = re.compile(r"(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128}|[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})", re.I)
+_KNOWN = re.compile(r"(?<![0-9a-z])(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128}|[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})(?![0-9a-z])", re.I | re.A)
 
 KINDS = ("assign", "access", "hex", "random")
 _encodings: dict[str, tiktoken.Encoding] = {}
@@ -54,17 +57,53 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
+def random_stretches(run: str, encoding: tiktoken.Encoding, chars_per_token: float) -> list[tuple[int, int]]:
+    """(start, end) of the stretches of 20 or more characters, a letter among
+    them, with fewer than ``chars_per_token`` characters a token.
+
+    A run of both letters and digits that is so as a whole is one stretch.
+    Elsewhere only tokens of letters or digits count, as the short tokens between
+    joined words say nothing, and a stretch reaches to the next of those."""
+    sizes = [len(encoding.decode_single_token_bytes(t)) for t in encoding.encode_ordinary(run)]
+    if len(run) < chars_per_token * len(sizes) and any(map(str.isdigit, run)) and any(map(str.isalpha, run)):
+        return [(0, len(run))]
+    ends = [0, *accumulate(sizes)]
+    joint = [not run[end - 1].isalnum() for end in ends[1:]]
+    gains = [0.0, *accumulate(0.0 if j else chars_per_token - n for j, n in zip(joint, sizes))]
+    found, parts = [], [(0, len(sizes))]
+    while parts:
+        low, high = parts.pop()
+        best, start, lowest, first, last = 1e-9, low, None, None, None
+        for end in range(low, high + 1):
+            while ends[end] - ends[start] >= _LEAST:
+                if lowest is None or gains[start] <= gains[lowest]:
+                    lowest = start
+                start += 1
+            if lowest is not None and gains[end] - gains[lowest] > best:
+                best, first, last = gains[end] - gains[lowest], lowest, end
+        if first is None:
+            continue
+        while first > low and not joint[first] and not joint[first - 1]:
+            first -= 1
+        while last < high and not joint[last - 1] and not joint[last]:
+            last += 1
+        if any(map(str.isalpha, run[ends[first] : ends[last]])):
+            found.append((ends[first], ends[last]))
+        parts += [(low, first), (last, high)]
+    return sorted(found)
+
+
 def random_spans(text: str, taken, encoding: tiktoken.Encoding, chars_per_token: float) -> list[tuple[int, int, int]]:
-    """Runs of 20 or more key characters, both letters and digits among them,
-    with fewer than ``chars_per_token`` characters a token, apart from known
-    digests and identifiers and from spans that a pattern has found."""
+    """Random stretches of the runs of key characters, apart from known digests
+    and identifiers and from spans that a pattern has found."""
     found = []
     for m in _RUN.finditer(text):
-        run = m.group()
-        if run.isalpha() or not any(map(str.isdigit, run)) or not any(map(str.isalpha, run)) or _KNOWN.fullmatch(run):
-            continue
-        if len(run) < chars_per_token * len(encoding.encode_ordinary(run)) and not any(a < m.end() and m.start() < b for a, _, b in taken):
-            found.append((m.start(), 3, m.end()))
+        known = [k.span() for k in _KNOWN.finditer(text, *m.span())]
+        start = m.start()
+        for a, b in sorted([*known, *((a, b) for a, _, b in taken if a < m.end() and m.start() < b), (m.end(), m.end())]):
+            if a - start >= _LEAST:
+                found += [(start + i, 3, start + j) for i, j in random_stretches(text[start:a], encoding, chars_per_token)]
+            start = max(start, b)
     return found
 
 
