@@ -1,21 +1,24 @@
 """Finding benchmark passages in training documents by spaced seeds.
 
 A seed is a fixed mask over neighbouring words: some positions count, the
-others are ignored. Passages that differ in a few substituted words still agree
-under some mask at some place. Hashes of all masked places of the benchmark are
+others are ignored. The masks are chosen so that passages which differ in no more
+substituted words than allowed agree under some mask at some place. Hashes of all masked places of the benchmark are
 joined with those of every document, and around each hit the aligned words are
 compared.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Which of neighbouring words count (1) or are ignored (0).
-MASKS = ("1101011", "1110101", "1011011")
+#: Which of neighbouring words count (1) or are ignored (0). One of these fits
+#: every passage of 12 or more words of which four fifths are equal.
+MASKS = ("110111", "11111")
 _BENCHMARK_BYTES = 16 << 20
 _PLAIN = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
 
@@ -39,6 +42,20 @@ def masked_hashes(words: np.ndarray, mask: str) -> np.ndarray:
     return np.where(known, mixed | np.uint64(1), np.uint64(0))
 
 
+def masks_for(size: int, least_words: int, share: float) -> tuple[str, ...]:
+    """Masks of which one fits every tolerated overlap with a text of ``size``
+    words. Where ``MASKS`` are not enough, it is as many neighbouring words as
+    stay equal somewhere, however the substituted words are placed."""
+    least = min(size, least_words)
+    if least >= 12 and share >= 0.8:
+        return MASKS
+    run = size
+    for n in range(max(least, 1), size + 1):
+        changed = min(int((1 - share) * n + 1e-6), n - 1)
+        run = min(run, -(-(n - changed) // (changed + 1)))
+    return ("1" * run,)
+
+
 class SeedIndex:
     """The masked places of benchmark texts."""
 
@@ -46,10 +63,13 @@ class SeedIndex:
         self.items, self.least_words, self.share = list(items), least_words, share
         self.numbers: dict[bytes, int] = {}
         self.words = [np.array([self.numbers.setdefault(w, len(self.numbers) + 1) for w in words_of(t)], np.uint64) for t in texts]
-        self.seeds = []
-        for mask in MASKS:
-            hashes = [masked_hashes(w, mask) for w in self.words]
-            item = np.repeat(np.arange(len(hashes)), list(map(len, hashes)))
+        self.seeds, fitting = [], defaultdict(list)
+        for i, w in enumerate(self.words):
+            for mask in masks_for(len(w), least_words, share) if len(w) else ():
+                fitting[mask].append(i)
+        for mask, users in fitting.items():
+            hashes = [masked_hashes(self.words[i], mask) for i in users]
+            item = np.repeat(users, list(map(len, hashes)))
             place = np.concatenate([np.zeros(0, int), *(np.arange(len(h)) for h in hashes)])
             flat = np.concatenate([np.zeros(0, np.uint64), *hashes])
             order = np.argsort(flat, kind="stable")
@@ -98,9 +118,9 @@ def benchmark_overlaps(benchmark: DataFrame, text: str = "text", item: str = "it
     text), start_word, n_words and n_same.
 
     An overlap has at least ``least_words`` aligned words, or all of a shorter
-    benchmark text, and at least ``share`` of them are equal. Benchmark texts
-    that are null or shorter than a mask (7 words) match nothing. The benchmark
-    is sent to the tasks in parts of bounded size; each part is one more
+    benchmark text, begins and ends with equal words, and at least ``share`` of
+    its words are equal. Benchmark texts that are null or without words match
+    nothing. The benchmark is sent to the tasks in parts of bounded size; each part is one more
     function over the same scan of the documents.
     """
     rows = benchmark.select(F.col(item).alias("i"), F.col(item_text).alias("t")).where("t is not null")
