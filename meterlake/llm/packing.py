@@ -9,6 +9,9 @@ sequence of each partition may need padding.
 
 from __future__ import annotations
 
+import json
+import os
+import re
 import zlib
 
 import numpy as np
@@ -27,16 +30,29 @@ _PIECES_KEPT = 400_000
 _known_pieces: dict[str, PieceIds] = {}
 
 
+def added_tokens(path: str) -> dict[str, int]:
+    """The ids of the tokens that a tokenizer's JSON file adds to its vocabulary.
+    They are found in the text as they stand, before anything else is cut."""
+    with open(path, encoding="utf-8") as file:
+        added = json.load(file)["added_tokens"]
+    if any(token[rule] for token in added for rule in ("single_word", "lstrip", "rstrip")):
+        raise ValueError(f"{path} has added tokens that depend on the text around them")
+    return {token["content"]: token["id"] for token in added}
+
+
 class PieceIds(dict):
     """The 16-bit ids of `` piece`` (with its space) by piece, as bytes.
 
     Byte-pair merges never cross a space that is followed by another character,
     so the pieces between such spaces can be encoded once each and reused. A
-    piece that starts with white space follows another rule: KeyError."""
+    piece that starts with white space follows another rule: KeyError. Texts are
+    cut at ``added`` tokens first."""
 
-    def __init__(self, encoding: tiktoken.Encoding):
+    def __init__(self, encoding: tiktoken.Encoding, added: dict[str, int]):
         super().__init__()
         self.encoding = encoding
+        self.added = {token: np.array([number], "<u2").tobytes() for token, number in added.items()}
+        self.cuts = re.compile(f"({'|'.join(map(re.escape, sorted(added, key=len, reverse=True)))})")
 
     def encode(self, text: str) -> bytes:
         return np.array(self.encoding.encode_ordinary(text), "<u2").tobytes()
@@ -51,6 +67,12 @@ class PieceIds(dict):
 
     def of_text(self, text: str) -> bytes:
         """The ids of the whole text."""
+        if any(token in text for token in self.added):
+            return b"".join(self.added[part] if i % 2 else self.of_part(part) for i, part in enumerate(self.cuts.split(text)))
+        return self.of_part(text)
+
+    def of_part(self, text: str) -> bytes:
+        """The ids of a text without added tokens."""
         first, *pieces = text.split(" ")
         try:
             return self.encode(first) + b"".join(map(self.__getitem__, pieces))
@@ -101,7 +123,7 @@ def encode_documents(docs: DataFrame, vocabulary: str, key: str, text: str, end:
     @F.pandas_udf("curve long, mark long, ids binary")
     def encode(texts: pd.Series) -> pd.DataFrame:
         if vocabulary not in _known_pieces:
-            _known_pieces[vocabulary] = PieceIds(load_encoding(vocabulary))
+            _known_pieces[vocabulary] = PieceIds(load_encoding(vocabulary), added_tokens(os.path.splitext(vocabulary)[0] + ".json"))
         pieces, close = _known_pieces[vocabulary], np.array([end], "<u2").tobytes()
         rows = [pieces.of_text(value or "") + close for value in texts]
         curve = [hilbert_keys(curve_points([np.frombuffer(r, "<u2") for r in rows[i : i + 512]]), _AXIS_BITS) for i in range(0, len(rows), 512)]
@@ -117,7 +139,8 @@ def pack_documents(docs: DataFrame, vocabulary: str, key: str = "doc_id", text:
     ``ids`` themselves.
 
     ``vocabulary`` is a ``.tiktoken`` rank file of at most 65,536 ids on every
-    machine. A null text is an empty one, which still has its closing id. The
+    machine, beside the tokenizer's ``.json`` file of the same name, which lists
+    added tokens such as ``<|endoftext|>``. A null text is an empty one, which still has its closing id. The
     encoded documents are written to the shared checkpoint folder once; sorting
     them by range reads that table, and copies, which share a place on the
     curve, are spread by key.
