@@ -9,8 +9,10 @@ counts, and word pairs by history. Texts are numbered once, in chunks of
 bounded size. Chunks ask the word table for counts, then send their tokens to
 the buckets of their histories, where each token is looked up: a seen pair has
 its discounted probability, any other falls back to the word's. Only sums per
-document return. A frequent history is spread over all buckets by its next
-word; no more such histories exist than four times the buckets.
+document return. After an unseen word only the word's own chance counts, so such
+tokens are scored in their chunk and not sent. A frequent history is spread over all buckets by its next
+word; no more such histories exist than four times the buckets. The number of
+buckets follows the number of chunks, so that buckets do not grow with the input.
 """
 
 from __future__ import annotations
@@ -93,10 +95,15 @@ def tokens_received(data) -> tuple[np.ndarray, ...]:
     return np.cumsum(before), spread, owner, np.cumsum(words)[place], count[place]
 
 
-def number_words(docs: DataFrame, key: str, text: str, learn: Column, buckets: int) -> DataFrame:
+def bucket_edges(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    """Where each bucket starts in sorted hashes, and the end of the last one."""
+    return np.append(np.searchsorted(hashes, np.array([(b << 64) // buckets for b in range(buckets)], np.uint64)), len(hashes))
+
+
+def number_words(docs: DataFrame, key: str, text: str, learn: Column) -> DataFrame:
     """Chunks of documents: keys, whether each is learnt from, its number of
-    tokens, the chunk's distinct words as hashes ordered by bucket, and each
-    token's place among them."""
+    tokens, the chunk's distinct words as sorted hashes, and each token's place
+    among them."""
 
     def chunks(batches):
         made = TaskContext.get().partitionId() << 32
@@ -104,7 +111,7 @@ def number_words(docs: DataFrame, key: str, text: str, learn: Column, buckets: i
 
         def row():
             hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, numbers), np.uint64, len(numbers))
-            order = np.argsort(hashes % np.uint64(buckets), kind="stable")
+            order = np.argsort(hashes, kind="stable")
             place = np.empty(len(order), np.int64)
             place[order] = np.arange(len(order))
             lengths = np.array(list(map(len, tokens)))
@@ -139,7 +146,7 @@ def count_words(chunks: DataFrame, buckets: int) -> DataFrame:
                 hashes = np.frombuffer(c.words, np.uint64)
                 use = np.repeat(expand(c.learnt), expand(c.lengths)).astype(bool)
                 counts = np.bincount(expand(c.tokens)[use], minlength=len(hashes))
-                edges = np.searchsorted(hashes % np.uint64(buckets), np.arange(buckets + 1, dtype=np.uint64))
+                edges = bucket_edges(hashes, buckets)
                 yield pd.DataFrame([(b, c.chunk, hashes[i:j].tobytes(), squeeze(counts[i:j])) for b, (i, j) in enumerate(zip(edges, edges[1:])) if i < j], columns=["bucket", "chunk", "words", "counts"])
 
     def total(asked: pd.DataFrame) -> pd.DataFrame:
@@ -175,12 +182,13 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
     null are not learnt from. Without any such row all words are unknown.
     """
     spark = docs.sparkSession
-    folder, buckets = new_work_dir(spark, "katz"), 3 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    folder = new_work_dir(spark, "katz")
 
     def kept(table: DataFrame, name: str) -> DataFrame:
         return stored(table, f"{folder}/{name}")
 
-    chunks = kept(number_words(docs, key, text, learn, buckets), "chunks")
+    chunks = kept(number_words(docs, key, text, learn), "chunks")
+    buckets = max(3 * int(spark.conf.get("spark.sql.shuffle.partitions")), chunks.count())
     words = kept(count_words(chunks, buckets), "words")
     tokens, types = (n or 0 for n in words.agg(F.sum("tokens"), F.sum("types")).first())
     word_repeats = _summed_repeats(words)
@@ -202,11 +210,13 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
                 starts = np.cumsum(lengths) - lengths
                 base = np.add.reduceat(np.log10((count + 1) / (tokens + types + 1)), starts)
                 known = np.add.reduceat((count > 0).astype(np.int64), starts)
-                yield pd.DataFrame({"bucket": [c.chunk % buckets], "chunk": [c.chunk], "keys": [c.keys], "data": [[squeeze(lengths), squeeze(known), base.tobytes()]]})
                 before, times = np.roll(number, 1), np.roll(count, 1)
+                alone = np.add.reduceat(np.where(times > 0, 0.0, np.log10(chances(count))), starts)
+                yield pd.DataFrame({"bucket": [c.chunk % buckets], "chunk": [c.chunk], "keys": [c.keys], "data": [[squeeze(lengths), squeeze(known), base.tobytes(), alone.tobytes()]]})
                 owner = np.repeat(np.arange(len(lengths)) * 2 + expand(c.learnt), lengths)
-                bucket = (before + np.where(times > frequent, number * 31, 0)) % buckets
-                order = np.argsort(bucket * (int(before.max()) + 1) + before, kind="stable")
+                before, times, owner, number, count = (x[times > 0] for x in (before, times, owner, number, count))
+                bucket = (before + np.where(times > frequent, number, 0)) % buckets
+                order = np.lexsort((before, bucket))
                 edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
                 columns = [x[order] for x in (before, times > frequent, owner, number, count)]
                 yield pd.DataFrame([(b, c.chunk, None, tokens_sent(*(x[i:j] for x in columns))) for b, (i, j) in enumerate(zip(edges, edges[1:])) if i < j], columns=["bucket", "chunk", "keys", "data"])
@@ -269,8 +279,8 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
 
     def add_up(rows: pd.DataFrame) -> pd.DataFrame:
         whole = rows[rows["keys"].notna()].iloc[0]
-        lengths, known, base = whole["data"]
-        score = np.zeros(len(whole["keys"]))
+        lengths, known, base, alone = whole["data"]
+        score = np.frombuffer(alone, float).copy()
         for (part,) in rows["data"][rows["keys"].isna()]:
             part = expand(part)
             score[: len(part)] -= part * _PART

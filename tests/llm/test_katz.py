@@ -7,6 +7,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from meterlake.llm import katz
+from meterlake.llm.arrays import expand
 from meterlake.llm.katz import discounts, score_texts
 
 
@@ -70,3 +72,13 @@ def test_scores_match_a_model_of_dictionaries(spark, n):
     assert found.keys() == want.keys()
     for k, values in want.items():
         np.testing.assert_allclose(found[k], values, rtol=1e-9)
+
+
+def test_no_bucket_gathers_rare_words_or_grows_with_the_chunks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(katz, "new_work_dir", lambda *_: str(tmp_path))
+    # Each partition is a chunk of its own. Every held-out word is unseen.
+    docs = spark.range(0, 400, 1, 100).selectExpr("id AS doc_id", "if(id % 2 = 0, concat_ws(' ', transform(sequence(1, 50), i -> concat('r', id, 'x', i))), concat_ws(' ', transform(sequence(1, 50), i -> concat('w', (id * i) % 97)))) AS text")
+    assert score_texts(docs, F.col("doc_id") % 2 == 1).count() == 400
+    pairs = spark.read.parquet(f"{tmp_path}/pairs").where("bucket IS NOT NULL").collect()
+    assert all((expand(row.data[0]) > 0).all() for row in pairs)
+    assert max(row.bucket for row in pairs) >= 3 * int(spark.conf.get("spark.sql.shuffle.partitions"))
