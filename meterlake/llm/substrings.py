@@ -7,13 +7,15 @@ anchor's hash. There the suffixes that start in neighbourhoods of repeated
 anchors are sorted deep-shallow: multikey quicksort by eight bytes at a time
 down to a shallow depth, then blind tries for the groups that still share a
 prefix. Equal strings end up together, and all but those of the smallest key
-are repeats.
+are repeats. An anchor with many different neighbourhoods would fill one bucket;
+its strings go each to the bucket of their own hash instead.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import xxhash
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -25,6 +27,9 @@ from meterlake.session import new_work_dir
 
 _CHUNK_BYTES, _BLOCK_BYTES = 8 << 20, 1 << 19
 _ANCHOR, _SHALLOW = 16, 24
+#: Anchors are frequent with more neighbourhoods than this, counted in chunks
+#: that have more than a few of them.
+_FREQUENT, _FEW = 4096, 16
 _LAST = np.iinfo(np.int64).max
 
 
@@ -113,21 +118,45 @@ def anchored_runs(text: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.n
     return tuple(map(np.concatenate, zip(*found))) if found else (np.zeros(0, np.int64),) * 4
 
 
+def common_anchors(raw: bytes, ends: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of anchors with more than a few different neighbourhoods, and
+    how many each has."""
+    first, windows, _, mark = anchored_runs(np.frombuffer(raw, np.uint8), ends, length)
+    marks, which, times = np.unique(mark.astype(np.int64), return_inverse=True, return_counts=True)
+    rows = np.flatnonzero(times[which] > _FEW)
+    near = {(m, raw[a:b]) for m, a, b in zip(which[rows].tolist(), first[rows].tolist(), (first + windows + length - 1)[rows].tolist())}
+    times = np.bincount(np.fromiter((m for m, _ in near), np.int64, len(near)), minlength=len(marks))
+    return marks[times > _FEW], times[times > _FEW]
+
+
+def split_frequent(raw: bytes, runs: tuple[np.ndarray, ...], frequent: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """``runs`` with those of frequent anchors cut into single windows, which
+    have the hash of their whole string in place of the anchor's."""
+    first, windows, anchor, mark = runs
+    cut = np.isin(mark.astype(np.int64), frequent)
+    times = np.where(cut, windows, 1)
+    place = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+    first, windows, anchor, mark, cut = (np.repeat(x, times) for x in (first, windows, anchor, mark.astype(np.int64), cut))
+    first = first + place
+    mark[cut] = [xxhash.xxh3_64_intdigest(raw[a : a + length]) >> 20 for a in first[cut].tolist()]
+    return first, np.where(cut, 1, windows), anchor, mark
+
+
 class _Chunk:
     """Documents in order of their keys, the neighbourhoods that represent
     their windows, and those that an earlier document of the chunk has too."""
 
-    def __init__(self, row, length: int, buckets: int):
+    def __init__(self, row, length: int, buckets: int, frequent: np.ndarray):
         self.keys, self.lengths = np.frombuffer(row.keys, np.int64), expand(row.lengths)
         self.raw = zstandard.decompress(row.text)
         self.text, self.ends = np.frombuffer(self.raw, np.uint8), np.cumsum(self.lengths)
-        self.first, self.windows, anchor, mark = anchored_runs(self.text, self.ends, length)
+        self.first, self.windows, anchor, mark = split_frequent(self.raw, anchored_runs(self.text, self.ends, length), frequent, length)
         owner = self.keys[np.searchsorted(self.ends, self.first, "right")]
         seen: dict[bytes, int] = {}
         near = (self.raw[a:b] for a, b in zip(self.first.tolist(), (self.first + self.windows + length - 1).tolist()))
         earliest = np.fromiter(map(seen.setdefault, near, range(len(owner))), np.int64, len(owner))
         self.repeated = owner[earliest] < owner
-        bucket = np.where(self.repeated, buckets, (mark.astype(np.int64) * 0x9E3779B1 >> 13) % buckets)
+        bucket = np.where(self.repeated, buckets, (mark * 0x9E3779B1 >> 13) % buckets)
         self.order = np.argsort(bucket, kind="stable")
         self.edges = np.searchsorted(bucket[self.order], np.arange(buckets + 1))
         self.owner, self.anchor = owner, anchor - self.first
@@ -169,7 +198,9 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
 
         def row():
             rows.sort(key=lambda r: r[0])
-            return pd.DataFrame({"chunk": [made], "keys": [np.array([r[0] for r in rows], np.int64).tobytes()], "missing": [[r[2] for r in rows]], "lengths": [squeeze(np.array([len(r[1]) for r in rows]))], "text": [zstandard.compress(b"".join(r[1] for r in rows), 3)]})
+            raw, lengths = b"".join(r[1] for r in rows), np.array([len(r[1]) for r in rows])
+            marks, times = common_anchors(raw, np.cumsum(lengths), length)
+            return pd.DataFrame({"chunk": [made], "marks": [marks], "times": [times], "keys": [np.array([r[0] for r in rows], np.int64).tobytes()], "missing": [[r[2] for r in rows]], "lengths": [squeeze(lengths)], "text": [zstandard.compress(raw, 3)]})
 
         for batch in batches:
             for name, value in zip(batch["key"], batch["text"]):
@@ -184,7 +215,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     def send(batches):
         for batch in batches:
             for row in batch.itertuples():
-                c, out = _Chunk(row, length, buckets), []
+                c, out = _Chunk(row, length, buckets, frequent), []
                 for b in np.flatnonzero(np.diff(c.edges)).tolist():
                     own = c.order[c.edges[b] : c.edges[b + 1]]
                     size = c.windows[own] + length - 1
@@ -206,7 +237,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     def remove(batches):
         for batch in batches:
             for row in batch.itertuples():
-                c = _Chunk(row, length, buckets)
+                c = _Chunk(row, length, buckets, frequent)
                 change = np.zeros(len(c.text) + 1, np.int32)
                 np.add.at(change, c.first[c.repeated], 1)
                 np.add.at(change, (c.first + c.windows + length - 1)[c.repeated], -1)
@@ -222,7 +253,10 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
                 yield pd.DataFrame(out, columns=["key", "spans", "kept"])
 
     rows = docs.select(F.col(key).cast("string").alias("key"), F.col(text).cast("binary").alias("text"))
-    held = stored(rows.mapInPandas(chunks, "chunk long, keys binary, missing array<boolean>, lengths binary, text binary"), folder)
+    held = stored(rows.mapInPandas(chunks, "chunk long, marks array<long>, times array<long>, keys binary, missing array<boolean>, lengths binary, text binary"), folder)
+    common = held.select(F.explode(F.arrays_zip("marks", "times")).alias("a")).groupBy("a.marks").agg(F.sum("a.times").alias("n"))
+    frequent = common.where(F.col("n") > _FREQUENT).select("marks").toPandas()["marks"].to_numpy(np.int64)
+    held = held.drop("marks", "times")
     # At least one bucket for every four chunks, so that buckets do not grow with the input.
     buckets = max(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), held.count() // 4)
     sent = held.mapInPandas(send, "bucket int, chunk long, near binary, sizes binary, anchors binary, least long, owners binary")

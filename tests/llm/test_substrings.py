@@ -2,7 +2,9 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from meterlake.llm import substrings
 from meterlake.llm.substrings import remove_repeats, sort_suffixes
 
 
@@ -47,3 +49,22 @@ def test_removed_bytes_match_brute_force(spark, n):
     docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, kept string").repartition(3)
     found = sorted(((r.doc_id, r.spans, bytes(r.kept)) for r in remove_repeats(docs).collect()), key=str)
     assert found == expected(rows)
+
+
+def test_a_phrase_in_varying_surroundings_is_spread_over_buckets(spark, monkeypatch):
+    # Made-up texts: one phrase between numbers, and some exact copies.
+    pick = random.Random(6)
+    rows = [(i, f"{pick.random():.17f} the phrase that all of them hold {pick.random():.17f}") for i in range(6000)]
+    rows += [(7000 + i, rows[i * 50][1]) for i in range(100)]
+    sizes, parent = [], type(spark.range(1))
+    group_by = parent.groupBy
+
+    def watched(table, *columns):
+        if columns == ("bucket",):
+            sizes.extend(sum(map(len, map(substrings.expand, r.sizes))) for r in group_by(table, "bucket").agg(F.collect_list("sizes").alias("sizes")).collect())
+        return group_by(table, *columns)
+
+    monkeypatch.setattr(parent, "groupBy", watched)
+    found = sorted(((r.doc_id, r.spans, bytes(r.kept)) for r in remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()), key=str)
+    assert found == expected(rows)
+    assert max(sizes) < sum(sizes) / 8
