@@ -12,7 +12,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.llm import decontamination, katz, language, lines, packing, search, secrets, simhash, substrings, tokens
+from meterlake.llm import (
+    copies,
+    decontamination,
+    infill,
+    katz,
+    language,
+    lines,
+    packing,
+    resampling,
+    search,
+    secrets,
+    simhash,
+    substrings,
+    tokens,
+)
 from meterlake.plans.tables import read_table
 
 
@@ -89,3 +103,23 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_document_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of each document that repeat earlier ones, exactly or nearly."""
     return lines.repeated_lines(read_table(spark, folder, "documents")).drop("mark")
+
+
+def infill_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document rearranged for filling in its middle: the form, the parts'
+    lengths and checksums of the new text and of what it is turned back into."""
+    found = infill.rearrange_texts(read_table(spark, folder, "documents"))
+    restored = infill.restored_text(found.output, found.form)
+    return found.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256")
+    )
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the longer documents, drawn for their likeness to the benchmark."""
+    return resampling.rank_by_target(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def document_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The row that stays for each document, of all with the same text."""
+    return copies.find_copies(read_table(spark, folder, "documents"))
