@@ -11,13 +11,10 @@ from meterlake.operators.repair import apply_repairs, window_repairs
 from meterlake.operators.replay import delivered_rows, emitted_windows, final_watermark
 from meterlake.operators.window_averages import window_averages
 from meterlake.plans import tables
-from meterlake.schemas import READINGS_TABLE_SCHEMA, WINDOW_SCHEMA
+from meterlake.schemas import READING_DECIMALS, READINGS_TABLE_SCHEMA, WINDOW_SCHEMA
 from meterlake.session import new_work_dir
 from meterlake.sources.versions import newest_version, write_version
 
-#: Readings have three decimals, so their sums and means can be exact.
-_DECIMALS = 3
-
 
 def curate(readings: DataFrame, root: str) -> None:
     """Write the clean and the quarantined readings below ``root``, both as the
@@ -62,7 +59,7 @@ def repair(readings: DataFrame, stored: DataFrame, root: str) -> DataFrame:
     current files. The mended table is the next version at ``root``; the
     repairs are returned. Windows still open in the stream are left alone."""
     seen = delivered_rows(readings).select(F.col("event_time").alias("max_event_time"))
-    current = window_averages(latest_delivery_only(readings), exact_decimals=_DECIMALS)
+    current = window_averages(latest_delivery_only(readings), exact_decimals=READING_DECIMALS)
     closed = current.where(F.col("window_end") <= final_watermark(seen).scalar())
     repairs = readings.sparkSession.read.parquet(write_version(window_repairs(stored, closed), f"{root}/repairs"))
     write_version(apply_repairs(stored, repairs), f"{root}/windows")
@@ -72,5 +69,5 @@ def repair(readings: DataFrame, stored: DataFrame, root: str) -> DataFrame:
 def repaired_windows(spark: SparkSession, folder: str) -> DataFrame:
     """What has to change in the windows a stream of single files has stored."""
     readings, root = tables.readings(spark, folder), new_work_dir(spark, "repair")
-    stored = write_version(emitted_windows(readings, exact_decimals=_DECIMALS), f"{root}/windows")
+    stored = write_version(emitted_windows(readings, exact_decimals=READING_DECIMALS), f"{root}/windows")
     return repair(readings, spark.read.parquet(stored), root)

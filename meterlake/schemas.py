@@ -39,6 +39,9 @@ SHORT_READING_COLUMNS = [
 
 MEASURE_COLUMNS = READING_COLUMNS[2:]
 
+# Decimals of the averaged measures, so that their sums and means can be exact.
+READING_DECIMALS = 3
+
 
 def reading_schema(names=READING_COLUMNS) -> StructType:
     """The fixed schema of a reading CSV line, under the given nine names."""

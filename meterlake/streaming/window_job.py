@@ -30,10 +30,12 @@ def stream_window_averages(
     duration: str = FIVE_MINUTES,
     lateness: str = FIVE_MINUTES,
     metrics=WINDOW_METRICS,
+    exact_decimals: int | None = None,
 ) -> DataFrame:
-    """Windowed means of a reading stream under an event-time watermark."""
+    """Windowed means of a reading stream under an event-time watermark.
+    ``exact_decimals`` is that of ``window_averages``."""
     timed = with_event_time(readings).withWatermark("event_time", lateness)
-    return window_averages(timed, duration, metrics)
+    return window_averages(timed, duration, metrics, exact_decimals=exact_decimals)
 
 
 def write_windows(
@@ -42,11 +44,14 @@ def write_windows(
     checkpoint: str,
     trigger: str = DEFAULT_TRIGGER,
     available_now: bool = False,
+    retention: str | None = None,
 ) -> StreamingQuery:
     """Append finalized windows to a Parquet folder.
 
     ``available_now`` processes what is present and stops (for backfills and
     tests); otherwise a micro-batch runs every ``trigger`` until stopped.
+    Readers no longer see files older than ``retention`` (such as '7 days'), if
+    it is given; set it only where another table takes the windows over.
     """
     writer = (
         aggregates.writeStream.outputMode("append")
@@ -54,6 +59,8 @@ def write_windows(
         .option("path", path)
         .option("checkpointLocation", checkpoint)
     )
+    if retention:
+        writer = writer.option("retention", retention)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
     return writer.start()
 
@@ -73,6 +80,8 @@ def start_window_job(
     duration: str = FIVE_MINUTES,
     lateness: str = FIVE_MINUTES,
     state_partitions: int | None = None,
+    exact_decimals: int | None = None,
+    retention: str | None = None,
 ) -> StreamingQuery:
     """Start the job on a watched folder of CSV files (``source="csv"``) or of
     typed readings Parquet files (``source="table"``).
@@ -80,6 +89,8 @@ def start_window_job(
     ``legacy_layout`` writes the older seven columns without the reactive-power
     mean. ``state_partitions`` fixes the number of state partitions; it is
     stored in the checkpoint at the first start and cannot change afterwards.
+    ``exact_decimals`` gives means that do not depend on how rows were batched,
+    as tables need that are repaired later; ``retention`` is that of ``write_windows``.
     The job sets these on the session (``spark.sql.shuffle.partitions`` and
     ``spark.sql.streaming.statefulOperator.allowMultiple``); run it in a
     session of its own, as ``spark-submit`` does.
@@ -100,8 +111,8 @@ def start_window_job(
     else:
         raise ValueError(f"source must be 'csv' or 'table', not {source!r}")
     metrics = LEGACY_WINDOW_METRICS if legacy_layout else WINDOW_METRICS
-    aggregates = stream_window_averages(readings, duration, lateness, metrics)
-    return write_windows(aggregates, output_path, checkpoint, trigger, available_now)
+    aggregates = stream_window_averages(readings, duration, lateness, metrics, exact_decimals)
+    return write_windows(aggregates, output_path, checkpoint, trigger, available_now, retention)
 
 
 # Canonical names bound by position when files were read under the short names.

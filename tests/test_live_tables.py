@@ -6,11 +6,20 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from meterlake.operators.curation import latest_delivery_only
+from meterlake.operators.quality import first_delivery_only
+from meterlake.operators.repair import window_repairs
+from meterlake.operators.replay import delivered_rows
+from meterlake.operators.window_averages import window_averages
 from meterlake.plans import tables
+from meterlake.schemas import READING_DECIMALS
+from meterlake.sources import window_table
 from meterlake.sources.csv_readings import stream_readings_table
+from meterlake.sources.window_table import WindowTable
+from meterlake.sources.windows import read_windows
 from meterlake.streaming.batch_table import BatchTable
 from meterlake.streaming.fleet_board import newest_readings, read_fleet_board, start_fleet_board, usable_readings
-from meterlake.streaming.window_job import await_done
+from meterlake.streaming.window_job import await_done, start_window_job
 
 
 def rows_of(df):
@@ -68,3 +77,59 @@ def test_newest_reading_by_time_then_arrival_and_null_lowest(spark):
     readings = spark.createDataFrame(rows, "meter_id string, timestamp string, voltage double, source_file string, line_no int, arrived_at timestamp")
     readings = readings.withColumns({c: F.lit(None).cast("double") for c in ("current", "active_power", "power_factor")})
     assert [(r.meter_id, r.voltage) for r in newest_readings(usable_readings(readings)).collect()] == [("MTR-00001", 1.0)]
+
+
+def run_window_stream(spark, watched, table, checkpoint):
+    query = start_window_job(
+        spark, watched, table.streamed, checkpoint, available_now=True, source="table", state_partitions=2, exact_decimals=READING_DECIMALS
+    )
+    await_done(query, 600)
+
+
+def test_one_window_table_for_stream_and_maintenance(spark, data_root, tmp_path, monkeypatch):
+    """The stream appends while a compaction is being written, files are uploaded
+    again, and readers see every window once throughout."""
+    readings, root = tables.readings(spark, f"{data_root}/sf0.001"), str(tmp_path)
+    firsts = first_delivery_only(readings)
+    table = WindowTable(spark, f"{root}/windows", "kept_windows", "maintained_test")
+    table.create()
+    table.create()
+    assert table.read().count() == 0
+    table.compact()
+    assert table.covered_until() is None
+
+    deliver(firsts, f"{root}/in", 3, 0)
+    run_window_stream(spark, f"{root}/in", table, f"{root}/ck")
+    before = rows_of(table.read())
+    assert before
+
+    write = window_table.write_version
+
+    def write_while_the_stream_appends(*args):
+        folder = write(*args)
+        assert rows_of(spark.table("maintained_test.kept_windows")) == before
+        deliver(firsts, f"{root}/in", 3, 1)
+        run_window_stream(spark, f"{root}/in", table, f"{root}/ck")
+        return folder
+
+    monkeypatch.setattr(window_table, "write_version", write_while_the_stream_appends)
+    table.compact()
+    monkeypatch.setattr(window_table, "write_version", write)
+    assert rows_of(table.read()) == rows_of(read_windows(spark, table.streamed))
+    assert len(rows_of(table.read())) > len(before)
+
+    deliver(firsts, f"{root}/in", 3, 2)
+    run_window_stream(spark, f"{root}/in", table, f"{root}/ck")
+    # What the real stream stored needs the same repairs as the replay of its exact sums.
+    final = delivered_rows(readings).select(F.max("event_time") - F.expr("interval 5 minutes")).first()[0]
+    current = window_averages(latest_delivery_only(readings), exact_decimals=READING_DECIMALS).where(F.col("window_end") <= final)
+    assert rows_of(window_repairs(table.read(), current)) == rows_of(table.repair(readings))
+    assert rows_of(table.read()) == rows_of(current)
+    for _ in range(2):
+        assert table.repair(readings).count() == 0
+        table.compact()
+        assert rows_of(table.read()) == rows_of(current)
+    # Another session finds the same rows under the same name.
+    other = spark.newSession()
+    other.conf.set("spark.sql.session.timeZone", "UTC")
+    assert rows_of(other.table("maintained_test.kept_windows")) == rows_of(current)
