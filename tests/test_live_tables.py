@@ -18,6 +18,7 @@ from meterlake.sources.csv_readings import stream_readings_table
 from meterlake.sources.window_table import WindowTable
 from meterlake.sources.windows import read_windows
 from meterlake.streaming.batch_table import BatchTable
+from meterlake.streaming.corrected_windows import WindowCorrections, read_corrected_windows, start_corrected_windows
 from meterlake.streaming.fleet_board import newest_readings, read_fleet_board, start_fleet_board, usable_readings
 from meterlake.streaming.window_job import await_done, start_window_job
 
@@ -133,3 +134,36 @@ def test_one_window_table_for_stream_and_maintenance(spark, data_root, tmp_path,
     other = spark.newSession()
     other.conf.set("spark.sql.session.timeZone", "UTC")
     assert rows_of(other.table("maintained_test.kept_windows")) == rows_of(current)
+
+
+@pytest.mark.parametrize("parts", [1, 3])
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_corrected_windows_equal_the_averages_of_current_files(spark, data_root, tmp_path, scale, parts):
+    readings, root = tables.readings(spark, f"{data_root}/{scale}"), str(tmp_path)
+    for part in range(parts):
+        deliver(readings, f"{root}/in", parts, part)
+        await_done(start_corrected_windows(stream_readings_table(spark, f"{root}/in"), f"{root}/out", f"{root}/ck", available_now=True), 600)
+    found = read_corrected_windows(spark, f"{root}/out")
+    current = window_averages(latest_delivery_only(readings), exact_decimals=READING_DECIMALS)
+    assert rows_of(found.drop("readings", "updated_at")) == rows_of(current)
+
+
+def test_a_new_version_replaces_the_one_before_in_any_batches(spark, tmp_path):
+    """Every order of batches gives the windows of the last versions, and the
+    time of the last version that had readings there now or just before."""
+    def version(name, hour, *rows):
+        return [("A", t, v, name, datetime(2026, 3, 2, hour)) for t, v in rows]
+
+    ten, eleven, bad = "2026-03-02T10:00:00Z", "2026-03-02T11:00:00Z", "later"
+    versions = [version("f", 10, (ten, 1.0), (ten, 3.0)), version("g", 11, (ten, 5.0)), version("f", 12, (eleven, 7.0)), version("f", 13, (bad, 9.0)), version("g", 14, (ten, None))]
+    want = {(10, None, 1, 14)}
+    for n, cuts in enumerate([[], [1, 2, 3, 4], [3]]):
+        apply = WindowCorrections(f"{tmp_path}/{n}")
+        bounds = [0, *cuts, len(versions)]
+        for batch, (a, b) in enumerate(zip(bounds, bounds[1:])):
+            rows = spark.createDataFrame(sum(versions[a:b], []), "meter_id string, timestamp string, voltage double, source_file string, arrived_at timestamp")
+            rows = rows.withColumns({c: F.lit(1.5) for c in ("current", "active_power", "reactive_power", "power_factor")})
+            for _ in range(1 + (cuts == [3])):  # the second time as after a failure
+                apply(rows, batch)
+        found = read_corrected_windows(spark, f"{tmp_path}/{n}").collect()
+        assert {(r.window_start.hour, r.avg_voltage, r.readings, r.updated_at.hour) for r in found} == want, cuts
