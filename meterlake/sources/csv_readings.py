@@ -48,9 +48,11 @@ def _as_text(schema: StructType) -> StructType:
     return StructType([StructField(f.name, StringType(), True) for f in schema])
 
 
-def _typed(rows: DataFrame, schema: StructType) -> DataFrame:
+def _typed(rows: DataFrame, schema: StructType, with_file: bool = False) -> DataFrame:
     """Text fields as the schema's types."""
-    return rows.select(*(F.col(f.name) if f.dataType == StringType() else parse_number(F.col(f.name)).alias(f.name) for f in schema))
+    origin = [F.col("_metadata.file_path").alias("source_file"), F.col("_metadata.file_modification_time").alias("arrived_at")]
+    fields = (F.col(f.name) if f.dataType == StringType() else parse_number(F.col(f.name)).alias(f.name) for f in schema)
+    return rows.select(*fields, *origin[: 2 * with_file])
 
 
 def read_readings(
@@ -74,8 +76,10 @@ def stream_readings(
     max_files_per_trigger: int | None = None,
     recursive: bool = False,
     max_file_age: str = ANY_AGE,
+    with_file: bool = False,
 ) -> DataFrame:
     """The watched landing folder as a stream: each new file is read once.
+    ``with_file`` adds source_file and arrived_at, the file's modification time.
 
     A file rewritten under a name already read is not read again. Files that
     are more than ``max_file_age`` older than the newest one seen are skipped;
@@ -90,7 +94,7 @@ def stream_readings(
         reader = reader.option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return _typed(reader.csv(path), _schema(names))
+    return _typed(reader.csv(path), _schema(names), with_file)
 
 
 def stream_readings_table(

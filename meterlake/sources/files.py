@@ -65,3 +65,9 @@ def move(spark: SparkSession, src: str, dst: str, modified_millis: int | None =
     fs.mkdirs(jdst.getParent())
     if not fs.rename(jsrc, jdst):
         raise OSError(f"could not move {src} to {dst}")
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller has written itself and needs no more."""
+    fs, jpath = _fs(spark, path)
+    fs.delete(jpath, True)
