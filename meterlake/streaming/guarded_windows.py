@@ -52,6 +52,8 @@ class GuardedWindows:
         self.windows = BatchTable(f"{path}/windows", lambda rows: rows)
         self.set_aside = BatchTable(f"{path}/set_aside", lambda rows: rows)
         self.open, self.written = f"{path}/open", []
+        #: The greatest event time after the last batch of this run.
+        self.latest: dict[int, int | None] = {}
         self.lateness, self.most_ahead = lateness_seconds * _SECOND, most_ahead_seconds
 
     def _watermark(self, latest: int | None) -> Column:
@@ -68,7 +70,7 @@ class GuardedWindows:
         spark = readings.sparkSession
         earlier = next((n for n in files.finished_numbers(spark, self.open, "batch=") if n < batch_id), None)
         state = None if earlier is None else spark.read.parquet(f"{self.open}/batch={earlier}")
-        seen = state.agg(F.max("latest")).first()[0] if state is not None else None
+        seen = self.latest.get(earlier) or (state.agg(F.max("latest")).first()[0] if state is not None else None)
 
         closed = self._watermark(seen)
         ahead = F.lit(False)
@@ -78,9 +80,9 @@ class GuardedWindows:
         readings = readings.withColumn("reason", reason)
         behind = F.when(F.col("reason") == LATE, F.floor((closed - F.col("window_end")) / _SECOND))
         aside = readings.where("reason is not null").withColumn("late_seconds", behind.cast("long")).drop("window_end")
-        self.set_aside.write(aside, batch_id)
-
-        newest = readings.where(~ahead).agg(F.max(F.unix_micros("event_time"))).first()[0]
+        newest, n_aside = readings.agg(F.max(F.when(~ahead, F.unix_micros("event_time"))), F.count("reason")).first()
+        if n_aside or not batch_id:
+            self.set_aside.write(aside, batch_id)
         latest = max((t for t in (seen, newest) if t is not None), default=None)
         sums = [part for _, s in WINDOW_METRICS for part in (F.sum(s).alias(f"sum_{s}"), F.count(s).alias(f"count_{s}"))]
         counted = readings.where("reason is null and event_time is not null").groupBy("meter_id", "window_end").agg(*sums)
@@ -88,11 +90,13 @@ class GuardedWindows:
             counted = counted.unionByName(state.where("window_end is not null").drop("latest"))
             counted = counted.groupBy("meter_id", "window_end").agg(*[F.sum(c).alias(c) for c in _SUMS])
         finished = _is(F.col("window_end") <= self._watermark(latest))
-        self.windows.write(_means(counted.where(finished)), batch_id)
+        if latest != seen or not batch_id:
+            self.windows.write(_means(counted.where(finished)), batch_id)
         # The row without a window keeps the greatest event time when no window is open.
         no_window = spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in counted.schema])
         still_open = counted.where(~finished).unionByName(no_window)
         still_open.withColumn("latest", F.lit(latest).cast("long")).write.mode("overwrite").parquet(f"{self.open}/batch={batch_id}")
+        self.latest = {batch_id: latest}
         self.written.append(f"{self.open}/batch={batch_id}")
         # A failed batch starts from the one before it; what this run wrote earlier is done with.
         while len(self.written) > 2:
