@@ -60,6 +60,7 @@ def running_register(
     increment: str = "increment_ukwh",
     opening: DataFrame | None = None,
     key: str = "meter_id",
+    with_closing: bool = False,
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The register after each row, the closing register of each meter, and
     the register on entering and leaving each chunk.
@@ -70,7 +71,8 @@ def running_register(
 
     Returns ``(rows + register_ukwh, closing, chunks)`` where closing is
     (key, closing_ukwh) for every meter with at least one row and chunks is
-    (key, chunk, rows, entry_ukwh, exit_ukwh).
+    (key, chunk, rows, entry_ukwh, exit_ukwh). ``with_closing`` also gives every
+    row its meter's ``closing_ukwh``, for callers that write the rows anyway.
     """
     inc = F.coalesce(F.col(increment), F.lit(0)).cast("long")
     staged = rows.withColumn("_inc", inc).withColumn("_chunk", chunk)
@@ -106,7 +108,12 @@ def running_register(
         .withColumn("_x", F.col("_t") - F.col("_s") + F.greatest(F.col("_open"), F.col("_dprev")))
     )
 
-    registers = local.join(chunks.select(key, "_chunk", "_x"), [key, "_chunk"]).withColumn(
+    entries = chunks.select(key, "_chunk", "_x")
+    if with_closing:
+        whole = Window.partitionBy(key)
+        last = F.sum("_s").over(whole) + F.greatest(F.col("_open"), F.max("_d").over(whole))
+        entries = chunks.select(key, "_chunk", "_x", last.alias("closing_ukwh"))
+    registers = local.join(entries, [key, "_chunk"]).withColumn(
         "register_ukwh",
         F.greatest(F.col("_x") + F.col("_p"), F.col("_p") - F.col("_pmin")),
     )

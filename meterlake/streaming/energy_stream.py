@@ -1,16 +1,12 @@
 """Energy registers kept over a reading stream.
 
 Every micro-batch continues each meter's register from where the previous
-batch left it. Inside the checkpoint folder the stream keeps the register
-table as versions named by batch id: ``registers/delta/batch_id=N`` holds the
-registers of the meters batch N touched, and every ``compact_every`` batches
-``registers/full/batch_id=N`` holds the whole table. The table before batch N
-is the latest full version below N merged with the deltas after it, so a
-batch writes only what it changed. The rows of batch N go to
-``<output>/batch_id=N``. A batch run again after a failure reads only
-versions below its own id and overwrites its outputs, so the result is
-exactly once, and a restart from the checkpoint resumes from the last
-committed registers.
+batch left it. The rows of batch N go to ``<output>/batch_id=N``, each with its
+meter's closing register, and the registers that the batch changed are read from
+there into a table inside the checkpoint folder (see ``batch_table``). A batch
+run again after a failure starts from the registers before it and overwrites its
+outputs, so the result is exactly once, and a restart from the checkpoint resumes
+from the last committed registers.
 
 Within a batch, rows are taken per meter in delivery order (arrived_at,
 source_file), then event time and line number, and the register is computed
@@ -21,25 +17,16 @@ tasks.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import takewhile
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meterlake.functions.measures import ukwh_to_kwh
-from meterlake.operators.energy import (
-    DELIVERY_ORDER,
-    counted_readings,
-    merge_snapshot,
-    opening_registers,
-    running_register,
-    time_chunk,
-)
-from meterlake.sources.files import finished_numbers
+from meterlake.operators.energy import DELIVERY_ORDER, counted_readings, opening_registers, running_register, time_chunk
+from meterlake.streaming.batch_table import BatchTable
 
 _BATCH = "batch_id="
+_DELIVERED = ["source_file", "arrived_at", "line_no", "meter_id"]
 DEFAULT_CHUNK_SECONDS = 60
 
 
@@ -49,84 +36,46 @@ def delivery_chunk(chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> Column:
     return F.struct("arrived_at", "source_file", time_chunk(F.col("event_time"), chunk_seconds).alias("interval"))
 
 
-def snapshot_before(
-    spark: SparkSession, state_path: str, batch_id: int | None, opening: DataFrame | None
-) -> DataFrame | None:
-    """The register table (meter_id, total_energy_kwh) in force before
-    ``batch_id`` (after the last batch when None)."""
-    def versions(kind: str) -> Iterator[int]:
-        """Finished versions below the batch, newest first."""
-        found = finished_numbers(spark, f"{state_path}/{kind}", _BATCH)
-        return (v for v in found if batch_id is None or v < batch_id)
-
-    base_id = next(versions("full"), -1)
-    base = spark.read.parquet(f"{state_path}/full/{_BATCH}{base_id}") if base_id >= 0 else opening
-    deltas = list(takewhile(lambda v: v > base_id, versions("delta")))
-    if not deltas:
-        return base
-    parts = [
-        spark.read.parquet(f"{state_path}/delta/{_BATCH}{v}").withColumn("_version", F.lit(v))
-        for v in deltas
-    ]
-    if base is not None:
-        parts.insert(0, base.select("meter_id", "total_energy_kwh").withColumn("_version", F.lit(base_id)))
-    merged = parts[0]
-    for part in parts[1:]:
-        merged = merged.unionByName(part)
-    return merged.groupBy("meter_id").agg(
-        F.max_by("total_energy_kwh", "_version").alias("total_energy_kwh")
-    )
+def newest_registers(registers: DataFrame) -> DataFrame:
+    """The register that the last batch gave each meter."""
+    newest = F.max(F.struct("batch_id", "total_energy_kwh")).alias("newest")
+    return registers.groupBy("meter_id").agg(newest).select("meter_id", "newest.*")
+
+
+def register_table(checkpoint: str) -> BatchTable:
+    """The table in which the stream keeps the registers."""
+    return BatchTable(f"{checkpoint.rstrip('/')}/registers", newest_registers)
 
 
 class RegisterBatches:
     """The ``foreachBatch`` function of the energy-register stream."""
 
-    def __init__(
-        self,
-        output_path: str,
-        state_path: str,
-        opening: DataFrame | None = None,
-        chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
-        compact_every: int = 10,
-    ):
-        self.output_path = output_path
-        self.state_path = state_path
-        self.opening = opening
-        self.chunk_seconds = chunk_seconds
-        self.compact_every = compact_every
+    def __init__(self, output_path: str, registers: BatchTable, opening: DataFrame | None = None, chunk_seconds: int = DEFAULT_CHUNK_SECONDS):
+        self.output_path, self.registers, self.opening, self.chunk_seconds = output_path, registers, opening, chunk_seconds
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        previous = snapshot_before(spark, self.state_path, batch_id, self.opening)
-        rows = counted_readings(batch)
-        registers, closing, _ = running_register(
-            rows,
+        previous = self.registers.read(spark, before=batch_id)
+        first = previous is None
+        if first:
+            previous = self.opening
+        rows, _, _ = running_register(
+            counted_readings(batch),
             DELIVERY_ORDER,
             delivery_chunk(self.chunk_seconds),
             opening=opening_registers(previous) if previous is not None else None,
+            with_closing=True,
         )
-        (
-            registers.select(
-                "source_file",
-                "arrived_at",
-                "line_no",
-                "meter_id",
-                ukwh_to_kwh(F.col("register_ukwh")).alias("total_energy_kwh"),
-            )
-            .write.mode("overwrite")
-            .parquet(f"{self.output_path}/{_BATCH}{batch_id}")
-        )
-        changed = closing.select("meter_id", ukwh_to_kwh(F.col("closing_ukwh")).alias("total_energy_kwh"))
-        changed.write.mode("overwrite").parquet(f"{self.state_path}/delta/{_BATCH}{batch_id}")
-        if batch_id % self.compact_every == 0:
-            merge_snapshot(previous, closing).write.mode("overwrite").parquet(
-                f"{self.state_path}/full/{_BATCH}{batch_id}"
-            )
-
-
-def registers_path(checkpoint: str) -> str:
-    """Where the stream keeps its register snapshots."""
-    return f"{checkpoint.rstrip('/')}/registers"
+        kwh = {name: ukwh_to_kwh(F.col(source)) for name, source in (("total_energy_kwh", "register_ukwh"), ("closing_kwh", "closing_ukwh"))}
+        folder = f"{self.output_path}/{_BATCH}{batch_id}"
+        rows.select(*_DELIVERED, *[value.alias(name) for name, value in kwh.items()]).write.mode("overwrite").parquet(folder)
+        written = spark.read.parquet(folder)
+        changed = written.groupBy("meter_id").agg(F.first("closing_kwh").alias("total_energy_kwh"))
+        changed = changed.select("meter_id", F.lit(batch_id).alias("batch_id"), "total_energy_kwh")
+        if first and previous is not None:
+            opened = previous.select("meter_id", F.lit(-1).alias("batch_id"), "total_energy_kwh")
+            changed = newest_registers(changed.union(opened))
+        self.registers.write(changed, batch_id)
 
 
 def start_energy_stream(
@@ -137,12 +86,11 @@ def start_energy_stream(
     trigger: str = "30 seconds",
     available_now: bool = False,
     chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
-    compact_every: int = 10,
 ) -> StreamingQuery:
     """Start the register stream over a readings stream with source_file,
     arrived_at and line_no. ``opening`` is the saved snapshot (meter_id,
     total_energy_kwh) used before the first batch."""
-    sink = RegisterBatches(output_path, registers_path(checkpoint), opening, chunk_seconds, compact_every)
+    sink = RegisterBatches(output_path, register_table(checkpoint), opening, chunk_seconds)
     writer = readings.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
     return writer.start()
@@ -150,23 +98,11 @@ def start_energy_stream(
 
 def read_register_rows(spark: SparkSession, output_path: str) -> DataFrame:
     """All rows the stream has written."""
-    return spark.read.parquet(output_path).select(
-        "source_file", "arrived_at", "line_no", "meter_id", "total_energy_kwh"
-    )
+    return spark.read.parquet(output_path).select(*_DELIVERED, "total_energy_kwh")
 
 
 def latest_snapshot(spark: SparkSession, checkpoint: str, opening: DataFrame | None = None) -> DataFrame | None:
     """The register table after the last processed batch (the opening
-    snapshot if none ran): one row per meter, usable as the next opening.
-    ``opening`` must be the snapshot the stream started from."""
-    return snapshot_before(spark, registers_path(checkpoint), None, opening)
-
-
-__all__ = [
-    "RegisterBatches",
-    "latest_snapshot",
-    "snapshot_before",
-    "read_register_rows",
-    "registers_path",
-    "start_energy_stream",
-]
+    snapshot if none ran): one row per meter, usable as the next opening."""
+    registers = register_table(checkpoint).read(spark)
+    return opening if registers is None else registers.select("meter_id", "total_energy_kwh")

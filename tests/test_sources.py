@@ -145,6 +145,10 @@ def test_files_and_lines_have_the_same_numbers(spark):
     with open(f"{root}/a.csv", "w") as out:
         out.write("".join(f"A,2026-03-02T10:15:05Z,{v},1,1,1,1,1,1\n" for v in ["voltage", *values]))
     assert [r.voltage for r in read_readings(spark, root).collect()] == [None] * 5 + [5e-05, None]
+    ensure_database(spark, "smartgrid_numbers", f"{root}/warehouse")
+    for names in ("canonical", "short"):
+        register_readings(spark, f"{root}/a.csv", "raw_readings", "smartgrid_numbers", names)
+        assert [r.voltage for r in spark.table("smartgrid_numbers.raw_readings").collect()] == [None] * 5 + [5e-05, None]
 
 
 def test_the_stream_reads_files_of_any_age(spark):

@@ -153,9 +153,8 @@ def test_entry_arguments():
         parse_args(["in", "out"])
 
 
-def test_energy_stream_compacts_register_versions(spark):
-    """One delivery per batch, a full register table every second batch and
-    deltas between: registers still continue exactly, also after a restart."""
+def test_energy_stream_continues_registers_batch_by_batch(spark):
+    """One delivery per batch: registers continue exactly, also after a restart."""
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     watched = f"{root}/in"
     os.makedirs(watched)
@@ -169,7 +168,7 @@ def test_energy_stream_compacts_register_versions(spark):
 
     def run():
         q = start_energy_stream(stream_readings_table(spark, watched, max_files_per_trigger=1), f"{root}/out",
-                                f"{root}/ck", opening, available_now=True, compact_every=2)
+                                f"{root}/ck", opening, available_now=True)
         await_done(q, 600)
 
     for k in (1, 2, 3):
@@ -192,3 +191,17 @@ def test_energy_stream_compacts_register_versions(spark):
     assert got == expected
     snap = {x.meter_id: x.total_energy_kwh for x in latest_snapshot(spark, f"{root}/ck", opening).collect()}
     assert snap == {m: v / 1e6 for m, v in reg.items()}
+
+
+def test_a_job_with_an_interval_runs_until_it_is_stopped(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    os.makedirs(f"{root}/in")
+    query = start_window_job(spark, f"{root}/in", f"{root}/out", f"{root}/ck", trigger="1 second", state_partitions=2)
+    try:
+        for i, (rows, windows) in enumerate([([("A", "00:00:00", 230)], 0), ([("A", "00:10:00", 231)], 1), ([("B", "00:20:00", 232)], 2)]):
+            drop_file(f"{root}/in", f"readings_{i}.csv", rows)
+            query.processAllAvailable()
+            assert len(emitted(spark, f"{root}/out")) == windows and query.isActive
+    finally:
+        query.stop()
+    assert not query.isActive and query.exception() is None
