@@ -175,6 +175,43 @@ def cumulative_energy(
     )
 
 
+def with_newest_snapshot(rows: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """``rows`` with ``snapshot_at`` and ``snapshot_kwh`` of their meter's newest
+    snapshot at or before ``event_time``; NULL without one.
+
+    A snapshot is valid until the next one of its meter. Its row is repeated for
+    every day in between, so that a reading meets the few snapshots that are valid
+    on its day and not the meter's whole history.
+    """
+    last_day = rows.select(F.to_date(F.max("event_time"))).scalar()
+    following = F.lead("taken_at").over(Window.partitionBy("meter_id").orderBy("taken_at"))
+    valid = snapshots.select("meter_id", F.col("taken_at").alias("snapshot_at"), following.alias("_until"), F.col("total_energy_kwh").alias("snapshot_kwh"))
+    first, last = F.to_date("snapshot_at"), F.least(F.to_date("_until"), last_day)
+    days = F.when(first <= last, F.sequence(first, last))
+    by_day = valid.withColumn("_day", F.explode(days)).alias("s")
+    in_force = F.expr("r.meter_id = s.meter_id and r._day = s._day and r.event_time >= snapshot_at and (_until is null or r.event_time < _until)")
+    found = rows.withColumn("_day", F.to_date("event_time")).alias("r").join(by_day, in_force, "left")
+    return found.select(*[F.col(f"r.{c}") for c in rows.columns], "snapshot_at", "snapshot_kwh")
+
+
+def energy_since_snapshots(readings: DataFrame, snapshots: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+    """The meter's register after each counted reading, resumed from the newest of
+    its ``snapshots`` (meter_id, taken_at, total_energy_kwh) before the reading.
+
+    So a replaced meter goes on from its new register, and a snapshot changes no
+    register before it. Readings before a meter's first snapshot start from
+    nothing. Returns the columns of ``cumulative_energy`` and ``snapshot_at``.
+    """
+    rows = with_newest_snapshot(counted_readings(readings), snapshots)
+    # Readings that resume from the same snapshot form a register of their own.
+    rows = rows.withColumn("_register", F.struct("meter_id", F.coalesce(F.unix_micros("snapshot_at"), F.lit(-(1 << 62))).alias("since")))
+    opening = snapshots.select(F.struct("meter_id", F.unix_micros("taken_at").alias("since")).alias("_register"), kwh_to_ukwh("total_energy_kwh").alias("opening_ukwh"))
+    registers, _, _ = running_register(rows, EVENT_ORDER, time_chunk(F.col("event_time"), chunk_seconds), opening=opening, key="_register")
+    return registers.select(
+        "source_file", "arrived_at", "line_no", "meter_id", "event_time", "snapshot_at", ukwh_to_kwh(F.col("register_ukwh")).alias("total_energy_kwh")
+    )
+
+
 def merge_snapshot(opening: DataFrame | None, closing: DataFrame) -> DataFrame:
     """The next snapshot: closing registers, plus the opening rows of meters
     that had no counted row. Returns (meter_id, total_energy_kwh)."""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.functions.timestamps import parse_event_time
-from meterlake.operators.energy import cumulative_energy, energy_snapshot, with_opening_energy
+from meterlake.operators.energy import cumulative_energy, energy_since_snapshots, energy_snapshot, with_opening_energy
 from meterlake.plans import tables
 from meterlake.session import new_work_dir
 from meterlake.sources.tables import ENERGY_DATABASE, SNAPSHOT_TABLE, ensure_database, register_snapshot
@@ -27,6 +27,11 @@ def register_resumed(spark: SparkSession, folder: str) -> DataFrame:
     return cumulative_energy(tables.readings(spark, folder), tables.energy_registers(spark, folder))
 
 
+def register_since_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """Each meter's register, resumed from the newest snapshot before the reading."""
+    return energy_since_snapshots(tables.readings(spark, folder), tables.read_table(spark, folder, "register_snapshots"))
+
+
 def save_snapshot(snapshot: DataFrame, path: str) -> DataFrame:
     """Write a snapshot to a new folder ``path`` and return it as written."""
     snapshot.write.mode("errorifexists").parquet(path)

@@ -428,3 +428,31 @@ SELECT sample_id, meter_id,
        CAST(greatest(x + ps, ps - pmin) AS DOUBLE) / 1000000 AS total_energy_kwh
 FROM q
 """
+
+# First, last, lowest and highest point of each meter in two hours.
+VOLTAGE_OVERVIEW_SQL = """
+WITH p AS (SELECT window_start AS time, meter_id, avg_voltage, epoch_us(window_start) // 7200000000 AS slice
+           FROM window_history WHERE avg_voltage IS NOT NULL),
+n AS (SELECT *, row_number() OVER (PARTITION BY meter_id, slice ORDER BY time, avg_voltage) AS a,
+             row_number() OVER (PARTITION BY meter_id, slice ORDER BY time DESC, avg_voltage DESC) AS b,
+             row_number() OVER (PARTITION BY meter_id, slice ORDER BY avg_voltage, time) AS c,
+             row_number() OVER (PARTITION BY meter_id, slice ORDER BY avg_voltage DESC, time) AS d FROM p)
+SELECT DISTINCT time, meter_id, avg_voltage FROM n WHERE least(a, b, c, d) = 1 ORDER BY time, meter_id NULLS LAST, avg_voltage
+"""
+
+# Registers per meter and newest snapshot before the reading.
+REGISTER_SINCE_SNAPSHOTS_SQL = f"""
+WITH r AS (SELECT *, {_event_time()} AS event_time FROM meter_readings WHERE meter_id IS NOT NULL),
+c AS (SELECT r.*, s.taken_at AS snapshot_at, coalesce(CAST(round(s.total_energy_kwh * 1000000) AS BIGINT), 0) AS x,
+             coalesce(CAST(sign(round(active_power * 1000)) * ((abs(CAST(round(active_power * 1000) AS BIGINT)) + 1800) // 3600) AS BIGINT), 0) AS inc
+      FROM r ASOF LEFT JOIN register_snapshots s ON r.meter_id = s.meter_id AND r.event_time >= s.taken_at
+      WHERE event_time IS NOT NULL),
+p AS (SELECT *, sum(inc) OVER w AS ps FROM c
+      WINDOW w AS (PARTITION BY meter_id, snapshot_at ORDER BY event_time, arrived_at, source_file, line_no, timestamp,
+                   active_power NULLS FIRST ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+q AS (SELECT *, min(ps) OVER w AS low FROM p
+      WINDOW w AS (PARTITION BY meter_id, snapshot_at ORDER BY event_time, arrived_at, source_file, line_no, timestamp,
+                   active_power NULLS FIRST ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT source_file, arrived_at, line_no, meter_id, event_time, snapshot_at, CAST(greatest(x + ps, ps - low) AS DOUBLE) / 1000000 AS total_energy_kwh
+FROM q
+"""

@@ -15,8 +15,10 @@ from meterlake.operators.monitoring import (
     voltage_excursions,
 )
 from meterlake.operators.fleet import consumption_anomalies, reporting_gaps
+from meterlake.operators.percentiles import voltage_percentiles, voltage_summaries
 from meterlake.operators.window_averages import window_averages
 from meterlake.plans import tables
+from meterlake.session import new_work_dir
 
 #: The two days whose silent windows are reported unless others are given.
 PERIOD_START = datetime(2026, 3, 2, tzinfo=timezone.utc)
@@ -63,3 +65,11 @@ def unusual_consumption(spark: SparkSession, folder: str) -> DataFrame:
 def collector_hourly_health(spark: SparkSession, folder: str) -> DataFrame:
     """Files, rows, quarantined and late rows per collector and hour."""
     return collector_health(tables.readings(spark, folder))
+
+
+def hourly_voltage_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Store a summary of the voltages with each five-minute window, and take the
+    percentiles of every hour from these."""
+    path = new_work_dir(spark, "voltage-summaries")
+    voltage_summaries(tables.readings(spark, folder)).write.parquet(path)
+    return voltage_percentiles(spark.read.parquet(path))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterlake.operators.series import long_series, metric_series, preview
+from meterlake.operators.series import long_series, metric_series, overview_series, preview
 from meterlake.plans import tables
 
 
@@ -36,3 +36,8 @@ def dashboard_series(spark: SparkSession, folder: str) -> DataFrame:
 def windows_preview(spark: SparkSession, folder: str) -> DataFrame:
     """Any 20 stored window aggregates with all columns."""
     return preview(tables.window_history(spark, folder))
+
+
+def voltage_overview(spark: SparkSession, folder: str) -> DataFrame:
+    """Average voltage per meter over the whole history, in few points."""
+    return overview_series(tables.window_history(spark, folder), "avg_voltage")

@@ -37,6 +37,7 @@ CASES = [
     (energy_jobs.opening_energy, expected_sql.OPENING_ENERGY_SQL, ()),
     (energy_jobs.register_from_nothing, expected_sql.REGISTER_FROM_NOTHING_SQL, ()),
     (energy_jobs.register_resumed, expected_sql.REGISTER_RESUMED_SQL, ()),
+    (energy_jobs.register_since_snapshots, expected_sql.REGISTER_SINCE_SNAPSHOTS_SQL, ()),
     (energy_jobs.closing_snapshot, expected_sql.CLOSING_SNAPSHOT_SQL, ("meter_id",)),
     (energy_jobs.daily_rollover, expected_sql.DAILY_ROLLOVER_SQL, ("meter_id",)),
     (lines_jobs.scan_lines, expected_sql.SCAN_LINES_SQL, ("file_name", "line_no")),
@@ -55,6 +56,7 @@ CASES = [
     (monitoring_jobs.collector_hourly_health, expected_sql.COLLECTOR_HEALTH_SQL, ("collector", "hour")),
     (monitoring_jobs.meter_reporting_gaps, expected_sql.REPORTING_GAPS_SQL, ("meter_id", "gap_start")),
     (monitoring_jobs.unusual_consumption, expected_sql.UNUSUAL_CONSUMPTION_SQL, ("meter_id", "window_start")),
+    (window_jobs.voltage_overview, expected_sql.VOLTAGE_OVERVIEW_SQL, ()),
     (maintenance_jobs.curated_readings, expected_sql.CURATED_READINGS_SQL, ()),
     (maintenance_jobs.compacted_windows, expected_sql.COMPACTED_WINDOWS_SQL, ()),
     (maintenance_jobs.repaired_windows, expected_sql.REPAIRED_WINDOWS_SQL, ("meter_id", "window_start")),
