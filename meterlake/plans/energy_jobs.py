@@ -11,6 +11,7 @@ from meterlake.functions.timestamps import parse_event_time
 from meterlake.operators.energy import cumulative_energy, energy_since_snapshots, energy_snapshot, with_opening_energy
 from meterlake.plans import tables
 from meterlake.session import new_work_dir
+from meterlake.sources.register_store import RegisterStore
 from meterlake.sources.tables import ENERGY_DATABASE, SNAPSHOT_TABLE, ensure_database, register_snapshot
 
 # The day boundary at which the daily roll-over closes day one.
@@ -32,6 +33,16 @@ def register_since_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     return energy_since_snapshots(tables.readings(spark, folder), tables.read_table(spark, folder, "register_snapshots"))
 
 
+def late_register_corrections(spark: SparkSession, folder: str, boundary: datetime = ROLLOVER_INSTANT) -> DataFrame:
+    """Store the registers of all readings that had arrived by ``boundary``, then
+    bring them up to date with the others; returns the corrected ones."""
+    store = RegisterStore(spark, new_work_dir(spark, "register-store"))
+    readings, opening = tables.readings(spark, folder), tables.energy_registers(spark, folder)
+    cut = F.lit(boundary).cast("timestamp")
+    store.update(readings.where(F.col("arrived_at") < cut), opening)
+    return store.update(readings.where(F.col("arrived_at") >= cut), opening)
+
+
 def save_snapshot(snapshot: DataFrame, path: str) -> DataFrame:
     """Write a snapshot to a new folder ``path`` and return it as written."""
     snapshot.write.mode("errorifexists").parquet(path)

@@ -456,3 +456,16 @@ q AS (SELECT *, min(ps) OVER w AS low FROM p
 SELECT source_file, arrived_at, line_no, meter_id, event_time, snapshot_at, CAST(greatest(x + ps, ps - low) AS DOUBLE) / 1000000 AS total_energy_kwh
 FROM q
 """
+
+_TIES = "source_file, arrived_at, line_no, meter_id, event_time, timestamp, active_power"
+_STORED_REGISTERS = _register_rows(True).replace("WHERE meter_id IS NOT NULL", "WHERE arrived_at < TIMESTAMPTZ '2026-03-03 00:00:00+00' AND meter_id IS NOT NULL")
+
+# Readings of the first day whose register changes with those that arrived later.
+REGISTER_CORRECTIONS_SQL = f"""
+WITH s AS (SELECT *, row_number() OVER (PARTITION BY {_TIES} ORDER BY rn) AS n FROM ({_STORED_REGISTERS})),
+c AS (SELECT *, row_number() OVER (PARTITION BY {_TIES} ORDER BY rn) AS n FROM ({_register_rows(True)}))
+SELECT s.source_file, s.arrived_at, s.line_no, s.meter_id, s.event_time, s.total_energy_kwh AS stored_kwh, c.total_energy_kwh AS corrected_kwh
+FROM s JOIN c ON s.source_file = c.source_file AND s.arrived_at = c.arrived_at AND s.line_no = c.line_no AND s.meter_id = c.meter_id
+  AND s.event_time = c.event_time AND s.timestamp = c.timestamp AND s.active_power IS NOT DISTINCT FROM c.active_power AND s.n = c.n
+WHERE s.total_energy_kwh <> c.total_energy_kwh
+"""

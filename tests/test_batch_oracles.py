@@ -38,6 +38,7 @@ CASES = [
     (energy_jobs.register_from_nothing, expected_sql.REGISTER_FROM_NOTHING_SQL, ()),
     (energy_jobs.register_resumed, expected_sql.REGISTER_RESUMED_SQL, ()),
     (energy_jobs.register_since_snapshots, expected_sql.REGISTER_SINCE_SNAPSHOTS_SQL, ()),
+    (energy_jobs.late_register_corrections, expected_sql.REGISTER_CORRECTIONS_SQL, ()),
     (energy_jobs.closing_snapshot, expected_sql.CLOSING_SNAPSHOT_SQL, ("meter_id",)),
     (energy_jobs.daily_rollover, expected_sql.DAILY_ROLLOVER_SQL, ("meter_id",)),
     (lines_jobs.scan_lines, expected_sql.SCAN_LINES_SQL, ("file_name", "line_no")),
