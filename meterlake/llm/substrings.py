@@ -142,6 +142,20 @@ def split_frequent(raw: bytes, runs: tuple[np.ndarray, ...], frequent: np.ndarra
     return first, np.where(cut, 1, windows), anchor, mark
 
 
+def bucket_of(marks: np.ndarray, buckets: int) -> np.ndarray:
+    """The bucket in which runs of each mark meet."""
+    return (marks * 0x9E3779B1 >> 13) % buckets
+
+
+def marks_by_bucket(mark: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct marks of a chunk, sorted, their order by bucket, and where
+    each bucket starts in that order."""
+    marks = np.unique(mark)
+    bucket = bucket_of(marks, buckets)
+    order = np.argsort(bucket, kind="stable")
+    return marks, order, np.searchsorted(bucket[order], np.arange(buckets + 1))
+
+
 class _Chunk:
     """Documents in order of their keys, the neighbourhoods that represent
     their windows, and those that an earlier document of the chunk has too."""
@@ -156,11 +170,23 @@ class _Chunk:
         near = (self.raw[a:b] for a, b in zip(self.first.tolist(), (self.first + self.windows + length - 1).tolist()))
         earliest = np.fromiter(map(seen.setdefault, near, range(len(owner))), np.int64, len(owner))
         self.repeated = owner[earliest] < owner
-        bucket = np.where(self.repeated, buckets, (mark * 0x9E3779B1 >> 13) % buckets)
+        self.mark = mark
+        bucket = np.where(self.repeated, buckets, bucket_of(mark, buckets))
         self.order = np.argsort(bucket, kind="stable")
         self.edges = np.searchsorted(bucket[self.order], np.arange(buckets + 1))
         self.owner, self.anchor = owner, anchor - self.first
 
+    def can_repeat(self, answers, buckets: int) -> np.ndarray:
+        """Which runs have an anchor that is in another chunk too, by the
+        ``answers`` of the buckets, or in another run of this one."""
+        marks, order, edges = marks_by_bucket(self.mark, buckets)
+        shared = np.zeros(len(marks), bool)
+        for answer in answers if answers is not None else ():
+            own = order[edges[answer["bucket"]] : edges[answer["bucket"] + 1]]
+            shared[own] = np.unpackbits(np.frombuffer(answer["shared"], np.uint8), count=len(own))
+        which = np.searchsorted(marks, self.mark)
+        return (shared | (np.bincount(which[~self.repeated], minlength=len(marks)) > 1))[which]
+
 
 def repeated_windows(text: np.ndarray, sizes: np.ndarray, anchors: np.ndarray, owners: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Windows (neighbourhood, place in it) whose string a neighbourhood of a
@@ -212,17 +238,38 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
         if rows:
             yield row()
 
+    def offer(batches):
+        for batch in batches:
+            for row in batch.itertuples():
+                raw, ends = zstandard.decompress(row.text), np.cumsum(expand(row.lengths))
+                runs = anchored_runs(np.frombuffer(raw, np.uint8), ends, length)
+                marks, order, edges = marks_by_bucket(split_frequent(raw, runs, frequent, length)[3], buckets)
+                used = np.flatnonzero(np.diff(edges)).tolist()
+                steps = [squeeze(np.diff(marks[order[edges[b] : edges[b + 1]]], prepend=0)) for b in used]
+                yield pd.DataFrame({"bucket": used, "chunk": row.chunk, "marks": steps})
+
+    def meet(offered: pd.DataFrame) -> pd.DataFrame:
+        marks = [np.cumsum(expand(raw)) for raw in offered["marks"]]
+        _, which, times = np.unique(np.concatenate(marks), return_inverse=True, return_counts=True)
+        shared = np.split(times[which] > 1, np.cumsum([len(m) for m in marks])[:-1])
+        return pd.DataFrame({"chunk": offered["chunk"], "bucket": offered["bucket"], "shared": [np.packbits(x).tobytes() for x in shared]})
+
     def send(batches):
         for batch in batches:
             for row in batch.itertuples():
                 c, out = _Chunk(row, length, buckets, frequent), []
+                possible = c.can_repeat(row.shared, buckets)
                 for b in np.flatnonzero(np.diff(c.edges)).tolist():
                     own = c.order[c.edges[b] : c.edges[b + 1]]
+                    places = np.flatnonzero(possible[own])
+                    if not len(places):
+                        continue
+                    own = own[places]
                     size = c.windows[own] + length - 1
                     near = b"".join([c.raw[a:z] for a, z in zip(c.first[own].tolist(), (c.first[own] + size).tolist())])
                     owner = c.owner[own]
-                    out.append((b, row.chunk, zstandard.compress(near, 3), squeeze(size), squeeze(c.anchor[own]), int(owner[0]), squeeze(np.diff(owner, prepend=owner[0]))))
-                yield pd.DataFrame(out, columns=["bucket", "chunk", "near", "sizes", "anchors", "least", "owners"])
+                    out.append((b, row.chunk, zstandard.compress(near, 3), squeeze(size), squeeze(c.anchor[own]), int(owner[0]), squeeze(np.diff(owner, prepend=owner[0])), squeeze(np.diff(places, prepend=0))))
+                yield pd.DataFrame(out, columns=["bucket", "chunk", "near", "sizes", "anchors", "least", "owners", "places"])
 
     def compare(sent: pd.DataFrame) -> pd.DataFrame:
         text = np.frombuffer(b"".join(map(zstandard.decompress, sent["near"])), np.uint8)
@@ -231,7 +278,8 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
         near, place = repeated_windows(text, *map(np.concatenate, (sizes, anchors, owners)), length)
         ends = np.cumsum([len(s) for s in sizes])
         cuts = np.searchsorted(near, np.append(0, ends))
-        rows = [(c, b, squeeze(near[i:j] - low), squeeze(place[i:j])) for c, b, i, j, low in zip(sent["chunk"], sent["bucket"], cuts, cuts[1:], [0, *ends])]
+        near = np.concatenate([np.cumsum(expand(raw)) for raw in sent["places"]])[near]
+        rows = [(c, b, squeeze(near[i:j]), squeeze(place[i:j])) for c, b, i, j in zip(sent["chunk"], sent["bucket"], cuts, cuts[1:])]
         return pd.DataFrame(rows, columns=["chunk", "bucket", "near", "place"])
 
     def remove(batches):
@@ -259,7 +307,11 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     held = held.drop("marks", "times")
     # At least one bucket for every four chunks, so that buckets do not grow with the input.
     buckets = max(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), held.count() // 4)
-    sent = held.mapInPandas(send, "bucket int, chunk long, near binary, sizes binary, anchors binary, least long, owners binary")
+    offered = held.mapInPandas(offer, "bucket int, chunk long, marks binary").groupBy("bucket")
+    shared = offered.applyInPandas(meet, "chunk long, bucket int, shared binary").groupBy("chunk").agg(F.collect_list(F.struct("bucket", "shared")).alias("shared"))
+    sent = held.join(shared, "chunk", "left").mapInPandas(
+        send, "bucket int, chunk long, near binary, sizes binary, anchors binary, least long, owners binary, places binary"
+    )
     found = sent.groupBy("bucket").applyInPandas(compare, "chunk long, bucket int, near binary, place binary")
     answers = found.groupBy("chunk").agg(F.collect_list(F.struct("bucket", "near", "place")).alias("answers"))
     kept = held.join(answers, "chunk", "left").mapInPandas(remove, "key string, spans array<array<long>>, kept binary")

@@ -56,15 +56,19 @@ def test_a_phrase_in_varying_surroundings_is_spread_over_buckets(spark, monkeypa
     pick = random.Random(6)
     rows = [(i, f"{pick.random():.17f} the phrase that all of them hold {pick.random():.17f}") for i in range(6000)]
     rows += [(7000 + i, rows[i * 50][1]) for i in range(100)]
-    sizes, parent = [], type(spark.range(1))
+    sizes, parent = {"marks": [], "sizes": []}, type(spark.range(1))
     group_by = parent.groupBy
 
     def watched(table, *columns):
         if columns == ("bucket",):
-            sizes.extend(sum(map(len, map(substrings.expand, r.sizes))) for r in group_by(table, "bucket").agg(F.collect_list("sizes").alias("sizes")).collect())
+            name = next(c for c in sizes if c in table.columns)
+            rows_of = group_by(table, "bucket").agg(F.collect_list(name).alias("all")).collect()
+            sizes[name].extend(sum(map(len, map(substrings.expand, r["all"]))) for r in rows_of)
         return group_by(table, *columns)
 
     monkeypatch.setattr(parent, "groupBy", watched)
     found = sorted(((r.doc_id, r.spans, bytes(r.kept)) for r in remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()), key=str)
     assert found == expected(rows)
-    assert max(sizes) < sum(sizes) / 8
+    # The anchors are spread, and hardly any surroundings need to be compared.
+    assert max(sizes["marks"]) < sum(sizes["marks"]) / 8
+    assert sum(sizes["sizes"]) < sum(sizes["marks"]) / 8
