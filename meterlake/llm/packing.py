@@ -13,6 +13,7 @@ import json
 import os
 import re
 import zlib
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -20,6 +21,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from meterlake.llm.secrets import load_encoding
 from meterlake.llm.storage import stored
@@ -27,6 +29,9 @@ from meterlake.session import new_work_dir
 
 _HASHED, _AXES, _AXIS_BITS = 1024, 3, 10
 _PIECES_KEPT = 400_000
+#: White space of this length goes to the tokenizer itself; the fast encoder fails on a few times as much.
+_LONG_SPACE = 50_000
+_long_space = re.compile(rf"\s{{{_LONG_SPACE}}}")
 _known_pieces: dict[str, PieceIds] = {}
 
 
@@ -46,15 +51,22 @@ class PieceIds(dict):
     Byte-pair merges never cross a space that is followed by another character,
     so the pieces between such spaces can be encoded once each and reused. A
     piece that starts with white space follows another rule: KeyError. Texts are
-    cut at ``added`` tokens first."""
+    cut at the tokenizer's added tokens first."""
 
-    def __init__(self, encoding: tiktoken.Encoding, added: dict[str, int]):
+    def __init__(self, encoding: tiktoken.Encoding, tokenizer_path: str):
         super().__init__()
-        self.encoding = encoding
+        self.encoding, self.tokenizer_path = encoding, tokenizer_path
+        added = added_tokens(tokenizer_path)
         self.added = {token: np.array([number], "<u2").tobytes() for token, number in added.items()}
         self.cuts = re.compile(f"({'|'.join(map(re.escape, sorted(added, key=len, reverse=True)))})")
 
+    @cached_property
+    def tokenizer(self) -> Tokenizer:
+        return Tokenizer.from_file(self.tokenizer_path)
+
     def encode(self, text: str) -> bytes:
+        if len(text) >= _LONG_SPACE and _long_space.search(text):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u2").tobytes()
         return np.array(self.encoding.encode_ordinary(text), "<u2").tobytes()
 
     def __missing__(self, piece: str) -> bytes:
@@ -123,7 +135,7 @@ def encode_documents(docs: DataFrame, vocabulary: str, key: str, text: str, end:
     @F.pandas_udf("curve long, mark long, ids binary")
     def encode(texts: pd.Series) -> pd.DataFrame:
         if vocabulary not in _known_pieces:
-            _known_pieces[vocabulary] = PieceIds(load_encoding(vocabulary), added_tokens(os.path.splitext(vocabulary)[0] + ".json"))
+            _known_pieces[vocabulary] = PieceIds(load_encoding(vocabulary), os.path.splitext(vocabulary)[0] + ".json")
         pieces, close = _known_pieces[vocabulary], np.array([end], "<u2").tobytes()
         rows = [pieces.of_text(value or "") + close for value in texts]
         curve = [hilbert_keys(curve_points([np.frombuffer(r, "<u2") for r in rows[i : i + 512]]), _AXIS_BITS) for i in range(0, len(rows), 512)]

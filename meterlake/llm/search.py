@@ -19,6 +19,16 @@ _VECTORS_A_BLOCK, _QUERIES_A_BLOCK, _QUERIES_AT_ONCE = 16_384, 4_096, 128
 _SEGMENTS, _FEW = 8, 0.02
 
 
+def as_matrix(vectors, width: int) -> np.ndarray:
+    """The vectors as rows; shorter ones end in zeros."""
+    if all(len(v) == width for v in vectors):
+        return np.stack(vectors).astype(float)
+    rows = np.zeros((len(vectors), width))
+    for row, v in zip(rows, vectors):
+        row[: len(v)] = v
+    return rows
+
+
 def impact_segments(vectors: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
     """The postings of each impact level, largest first, as a matrix that holds
     only those components, with the length of what each vector has below."""
@@ -34,6 +44,8 @@ def impact_segments(vectors: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
 def best_matches(query_ids, queries: np.ndarray, ids, vectors: np.ndarray, k: int) -> pd.DataFrame:
     """Each query's ``k`` best vectors of other ids; equal scores go to the smaller id."""
     found, segments = [], impact_segments(vectors)
+    # Sums of large products are rounded; the bounds allow for that, the final scores are exact.
+    rounding = 1e-12 * np.sqrt((vectors**2).sum(1))
     for first in range(0, len(queries), _QUERIES_AT_ONCE):
         some, names = queries[first : first + _QUERIES_AT_ONCE], query_ids[first : first + _QUERIES_AT_ONCE]
         own = names[:, None] == ids[None, :]
@@ -41,14 +53,14 @@ def best_matches(query_ids, queries: np.ndarray, ids, vectors: np.ndarray, k: in
         scores = np.zeros((len(some), len(ids)))
         for postings, unread in segments:
             scores += some @ postings.T
-            slack = length * unread
+            slack = length * (unread + rounding)
             sure = np.where(own, -np.inf, scores - slack)
             least = np.partition(sure, -k, axis=1)[:, -k, None] if len(ids) > k else -np.inf
             possible = (scores + slack >= least) & ~own
             if possible.mean() <= _FEW:
                 break
         q, v = np.nonzero(possible)
-        exact = np.einsum("ij,ij->i", some[q], vectors[v]).astype(np.int64)
+        exact = np.einsum("ij,ij->i", some[q].astype(np.int64), vectors[v].astype(np.int64))
         order = np.lexsort((ids[v], -exact, q))
         q, v, exact = q[order], v[order], exact[order]
         rank = np.arange(len(q)) - np.searchsorted(q, q)
@@ -61,8 +73,8 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 5, key: str = "
     the largest inner products for each row of ``queries``, all if there are
     fewer; rank 1 is the best and equal scores go to the smaller key.
 
-    Components count as whole numbers, floor(``scale`` * x), below 2**20 in
-    size. A row with the query's own key is no match. Rows take no part whose
+    Components count as whole numbers, floor(``scale`` * x); scores must fit 64
+    bits. A shorter vector counts as if it ended in zeros. A row with the query's own key is no match. Rows take no part whose
     key or vector is null, or whose vector holds a null or non-finite component.
     A query key that comes again is asked once, with its smallest vector.
 
@@ -70,7 +82,7 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 5, key: str = "
     meets every block of vectors, each pair in a task of its own.
     """
     usable = F.col("id").isNotNull() & F.forall("v", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)) & ~F.isnan(x))
-    whole = F.transform("v", lambda x: F.floor(x.cast("double") * scale).cast("int"))
+    whole = F.transform("v", lambda x: F.floor(x.cast("double") * scale))
     index, asked = (t.select(F.col(key).alias("id"), F.col(vector).alias("v")).where(usable).select("id", whole.alias("v")) for t in (vectors, queries))
     asked = asked.groupBy("id").agg(F.min("v").alias("v"))
     blocks = [max(1, -(-t.count() // size)) for t, size in ((index, _VECTORS_A_BLOCK), (asked, _QUERIES_A_BLOCK))]
@@ -84,7 +96,8 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 5, key: str = "
     def search(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
         if asked.empty or held.empty:
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}).astype("int64")
-        return best_matches(asked["id"].to_numpy(), np.stack(asked["v"]).astype(float), held["id"].to_numpy(), np.stack(held["v"]).astype(float), k)
+        width = max(map(len, [*asked["v"], *held["v"]]))
+        return best_matches(asked["id"].to_numpy(), as_matrix(asked["v"], width), held["id"].to_numpy(), as_matrix(held["v"], width), k)
 
     index = index.select("id", "v", block(0, 1).alias("b"), every(1).alias("q"))
     asked = asked.select("id", "v", block(1, 2).alias("q"), every(0).alias("b"))
