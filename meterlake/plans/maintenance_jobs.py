@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from meterlake.operators.curation import CLEAN_COLUMNS, curate_readings, distinct_rows, latest_delivery_only
 from meterlake.operators.repair import apply_repairs, window_repairs
@@ -24,14 +25,20 @@ def curate(readings: DataFrame, root: str) -> None:
     write_version(curate_readings(readings).withColumn("table", table), root, ["table"])
 
 
+def _read_curated(spark: SparkSession, root: str) -> DataFrame:
+    """Both tables that ``curate`` wrote last; no rows leave no file to tell the schema."""
+    schema = StructType(list(READINGS_TABLE_SCHEMA)).add("event_time", "timestamp").add("reason", "string").add("table", "string")
+    return spark.read.schema(schema).parquet(newest_version(spark, root))
+
+
 def read_clean(spark: SparkSession, root: str) -> DataFrame:
     """The usable readings that ``curate`` wrote last."""
-    return spark.read.parquet(newest_version(spark, root)).where("table = 'clean'").select(*CLEAN_COLUMNS)
+    return _read_curated(spark, root).where("table = 'clean'").select(*CLEAN_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """The other readings as they were sent, with the reason."""
-    return spark.read.parquet(newest_version(spark, root)).where("table = 'quarantine'").select(*READINGS_TABLE_SCHEMA.names, "reason")
+    return _read_curated(spark, root).where("table = 'quarantine'").select(*READINGS_TABLE_SCHEMA.names, "reason")
 
 
 def curated_readings(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,7 +53,7 @@ def compact(windows: DataFrame, root: str) -> DataFrame:
     rows, as the next version of the table at ``root``; returns the new rows."""
     rows = distinct_rows(windows.select(*WINDOW_SCHEMA.names))
     written = write_version(rows.withColumn("day", F.to_date("window_start")), root, ["day"])
-    return windows.sparkSession.read.parquet(written).select(*WINDOW_SCHEMA.names)
+    return windows.sparkSession.read.schema(WINDOW_SCHEMA).parquet(written)
 
 
 def compacted_windows(spark: SparkSession, folder: str) -> DataFrame:

@@ -60,6 +60,7 @@ def export_batches_by_label(readings: DataFrame, path: str, staging_path: str) -
         .partitionBy("batch_label")
         .csv(staging_path)
     )
+    files.make_folder(spark, path)
     for entry in files.list_files(spark, staging_path):
         name = entry.path.rsplit("/", 1)[-1]
         if not name.endswith(".csv") or name.startswith(("_", ".")):

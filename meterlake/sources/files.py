@@ -67,6 +67,12 @@ def move(spark: SparkSession, src: str, dst: str, modified_millis: int | None =
         raise OSError(f"could not move {src} to {dst}")
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it is there, so that a job can read or watch it."""
+    fs, jpath = _fs(spark, path)
+    fs.mkdirs(jpath)
+
+
 def remove(spark: SparkSession, path: str) -> None:
     """Delete a folder that the caller has written itself and needs no more."""
     fs, jpath = _fs(spark, path)

@@ -2,9 +2,11 @@
 
 import math
 
+import pytest
+
 from meterlake.operators.repair import apply_repairs, window_repairs
 from meterlake.operators.replay import emitted_windows
-from meterlake.plans import tables
+from meterlake.plans import export_jobs, maintenance_jobs, tables
 from meterlake.plans.maintenance_jobs import compact, curate, read_clean, read_quarantine, repair
 from meterlake.schemas import WINDOW_SCHEMA
 from meterlake.sources.versions import newest_version
@@ -57,3 +59,10 @@ def test_repairs_turn_the_stored_windows_into_the_current_ones(spark):
     repairs = window_repairs(stored, current)
     assert {(r.meter_id, r.window_start.hour, r.action) for r in repairs.collect()} == {(None, 1, "update"), ("B", 1, "delete"), (None, 2, "insert")}
     assert rows_of(apply_repairs(stored, repairs)) == rows_of(current)
+
+
+@pytest.mark.parametrize("job", [maintenance_jobs.curated_readings, maintenance_jobs.compacted_windows, maintenance_jobs.repaired_windows, export_jobs.export_by_label])
+def test_empty_tables_give_no_rows(spark, data_root, tmp_path, job):
+    for name in ("meter_readings", "window_history"):
+        spark.read.parquet(f"{data_root}/sf0.001/{name}.parquet").limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert job(spark, str(tmp_path)).isEmpty()
