@@ -243,6 +243,11 @@ SELECT {_f(0)} AS meter_id, {_f(1)} AS timestamp,
 FROM c WHERE ok
 """
 
+# The readings of each collector file's latest version.
+COLLECTOR_READINGS_SQL = INGEST_LINES_SQL.replace(
+    "FROM reading_lines", "FROM (SELECT * FROM collector_lines QUALIFY modified_at = max(modified_at) OVER (PARTITION BY file_name))"
+)
+
 EXPORT_AND_READ_BACK_SQL = """
 SELECT meter_id, timestamp, voltage, "current", active_power, reactive_power, frequency, power_factor,
        total_energy_kwh FROM meter_readings

@@ -45,6 +45,7 @@ CASES = [
     (lines_jobs.scan_lines_short_names, expected_sql.SCAN_LINES_SHORT_NAMES_SQL, ("file_name", "line_no")),
     (lines_jobs.quarantine_lines, expected_sql.QUARANTINE_LINES_SQL, ("file_name", "line_no")),
     (lines_jobs.ingest_twice, expected_sql.INGEST_LINES_SQL, ("source_file", "line_no")),
+    (lines_jobs.load_collector_folders, expected_sql.COLLECTOR_READINGS_SQL, ("source_file", "line_no")),
     (export_jobs.export_and_read_back, expected_sql.EXPORT_AND_READ_BACK_SQL, ()),
     (export_jobs.export_by_label, expected_sql.EXPORT_BY_LABEL_SQL, ("batch_label",)),
     (replay_jobs.late_rows_per_delivery, expected_sql.LATE_ROWS_PER_DELIVERY_SQL, ("source_file", "arrived_at")),
