@@ -27,6 +27,7 @@ FAMILIES = {
 }
 FEATURES = 4096
 _ROWS_AT_ONCE = 256
+_PARTS = 64
 _LETTERS_ONLY = bytes(c if chr(c).isalpha() or c >= 128 else 32 for c in range(128)) + bytes(range(128, 256))
 
 
@@ -135,18 +136,25 @@ def fit_languages(docs: DataFrame, text: str = "text", lang: str = "lang", key:
 
     At most ``rows_per_language`` rows of each language are used, those whose
     ``key`` has the smallest hash: a bounded sample that does not depend on the
-    order or the number of rows. Rows without a text, letters, key or language
+    order or the number of rows. Their texts are described where they lie; only
+    these descriptions, of fixed size, are gathered. Rows without a text, letters, key or language
     teach nothing; without any usable row every text is undetermined.
     """
     family_of = {code: family for family, codes in FAMILIES.items() for code in codes}
     rows = docs.select(F.col(key).alias("k"), F.col(text).alias("t"), F.col(lang).alias("l")).where("k is not null and t is not null and l is not null")
-    first = Window.partitionBy("l").orderBy(F.xxhash64("k"), "k")
-    chosen = rows.select("k", "l").withColumn("n", F.row_number().over(first)).where(F.col("n") <= rows_per_language)
-    sample = rows.join(F.broadcast(chosen.select("k", "l")), ["k", "l"], "left_semi").orderBy("l", "k", "t").toPandas()
-    sample = sample[[has_letters(t) for t in sample["t"]]]
+    chosen = rows.select("k", "l", F.xxhash64("k").alias("h"))
+    # A language may hold most rows, so its first ones are found in parts before they meet.
+    for part in (["l", F.pmod("h", F.lit(_PARTS))], ["l"]):
+        chosen = chosen.withColumn("n", F.row_number().over(Window.partitionBy(*part).orderBy("h", "k"))).where(F.col("n") <= rows_per_language)
+
+    @F.pandas_udf("binary")
+    def features(texts: pd.Series) -> pd.Series:
+        return pd.Series([text_features([t])[0].tobytes() if has_letters(t) else None for t in texts], dtype=object)
+
+    sample = rows.join(F.broadcast(chosen.select("k", "l")), ["k", "l"], "left_semi").orderBy("l", "k", "t").select("l", features("t").alias("x")).toPandas().dropna()
     if sample.empty:
         return LanguageModel(None, {})
-    x, labels = text_features(list(sample["t"])), sample["l"].to_numpy(object)
+    x, labels = np.stack([np.frombuffer(row, np.float32) for row in sample["x"]]), sample["l"].to_numpy(object)
     families = np.array([family_of.get(code, code) for code in labels], object)
     return LanguageModel(Duel.fit(x, families), {f: Duel.fit(x[families == f], labels[families == f]) for f in sorted(set(families))})
 
@@ -171,4 +179,5 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
 
     # Spark copies a deterministic function into every later filter on its result and calls each copy.
     once = predict.asNondeterministic()
-    return docs.select(*(F.col(f"`{c}`") for c in names), once(text).alias("_found")).select(*(F.col(f"`{c}`") for c in names), "_found.*")
+    row = F.struct(*(F.col(f"`{c}`") for c in names))
+    return docs.select(row.alias("row"), once(text).alias("found")).select("row.*", "found.*")

@@ -1,7 +1,7 @@
 """Removing repeated lines by an exact set-similarity join.
 
 A line is the set of its runs of five neighbouring words (a shorter line is one
-run). Runs are ordered from rare to common, so two similar lines share a run
+run), or of its single words if asked for. Runs are ordered from rare to common, so two similar lines share a run
 among the first few of each; only those are joined. Length and position rule
 out most remaining pairs before the whole sets are compared. Everything is
 built from Spark's own functions.
@@ -26,11 +26,11 @@ def _lines(docs: DataFrame, key: str, text: str) -> DataFrame:
     return lines.where("trim(line) <> ''").select(F.struct(F.col("k").isNull().alias("missing"), "k", "mark", "n").alias("at"), "line")
 
 
-def _runs() -> Column:
-    """The distinct hashes of five neighbouring words of column ``line``."""
-    return F.expr("""
+def _runs(words: int) -> Column:
+    """The distinct hashes of ``words`` neighbouring words of column ``line``."""
+    return F.expr(f"""
         transform(array(split(line, ' ')), w -> array_distinct(transform(
-            sequence(1, greatest(size(w) - 4, 1)), i -> xxhash64(slice(w, i, 5)))))[0]""")
+            sequence(1, greatest(size(w) - {words - 1}, 1)), i -> xxhash64(slice(w, i, {words})))))[0]""")
 
 
 def _summary(words: int) -> Column:
@@ -39,25 +39,26 @@ def _summary(words: int) -> Column:
     return F.struct(*(F.expr(f"aggregate(runs, 0L, (bits, run) -> bits ^ if((run >> 6 & {words - 1}) = {i}, shiftleft(1L, cast(run & 63 as int)), 0L))").alias(f"bits{i}") for i in range(words)))
 
 
-def _rarity(lines: DataFrame) -> Column:
+def _rarity(lines: DataFrame, words: int) -> Column:
     """By hash bucket: the number of binary digits of the count of its runs in
     all lines. The counts are a table of fixed size."""
-    places = F.explode(F.expr("sequence(1, greatest(size(w) - 4, 1))")).alias("i")
-    runs = lines.select(F.split("line", " ").alias("w")).select("w", places).select(F.expr("xxhash64(slice(w, i, 5))").alias("r"))
+    places = F.explode(F.expr(f"sequence(1, greatest(size(w) - {words - 1}, 1))")).alias("i")
+    runs = lines.select(F.split("line", " ").alias("w")).select("w", places).select(F.expr(f"xxhash64(slice(w, i, {words}))").alias("r"))
     bucket = F.pmod("r", F.lit(_RARITY_BUCKETS)).cast("int").alias("b")
     counts = {row.b: row.n for row in runs.groupBy(bucket).agg(F.count("r").alias("n")).collect()}
     classes = ",".join(str(counts.get(b, 0).bit_length()) for b in range(_RARITY_BUCKETS))
     return F.split(F.lit(classes), ",").cast("array<bigint>")
 
 
-def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", similarity: float = 0.8) -> DataFrame:
+def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", similarity: float = 0.8, words_per_run: int = 5) -> DataFrame:
     """Rows (key, mark, removed): the numbers, from 0, of the lines to remove from
     each document that has any; ``mark`` is the XXH64 of its text.
 
     A line goes if an earlier line, by key, then line number, is equal or has at
     least ``similarity`` of their common and separate word runs in common
-    (Jaccard). Lines without words stay. Rows without a key come last; rows that
-    repeat key and text count as one document.
+    (Jaccard). Lines without words stay, and null texts have no lines. Rows without a key come last; rows that
+    repeat key and text count as one document. With runs of one word, a changed word
+    costs a short line little, but far more lines have to be compared.
 
     Equal lines are joined once. Among lines that share a run, each is compared
     with the earliest and the one before it first; only lines which that does not
@@ -70,15 +71,15 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", sim
         return stored(table, f"{folder}/{name}")
 
     # A run is named by its rarity class and 56 bits of its hash, so that numbers sort from rare to common.
-    ordered = F.array_sort(F.transform("runs", lambda r: F.shiftleft(F.get(_rarity(lines), F.pmod(r, F.lit(_RARITY_BUCKETS)).cast("int")), 56).bitwiseOR(F.shiftrightunsigned(r, 8))))
+    ordered = F.array_sort(F.transform("runs", lambda r: F.shiftleft(F.get(_rarity(lines, words_per_run), F.pmod(r, F.lit(_RARITY_BUCKETS)).cast("int")), 56).bitwiseOR(F.shiftrightunsigned(r, 8))))
     few = F.size("runs") - F.ceil(F.size("runs") * similarity - 1e-9).cast("int") + 1
-    rows = lines.select("at", digest, _runs().alias("runs")).select("digest", F.struct("at", F.size("runs").alias("size"), _summary(1).alias("bits"), F.slice(ordered, 1, few).alias("rare")).alias("line"))
+    rows = lines.select("at", digest, _runs(words_per_run).alias("runs")).select("digest", F.struct("at", F.size("runs").alias("size"), _summary(1).alias("bits"), F.slice(ordered, 1, few).alias("rare")).alias("line"))
     first = rows.groupBy("digest").agg(F.min("line").alias("line")).select("line.*")
     by_run = Window.partitionBy("run")
     shared = first.select(F.posexplode("rare").alias("place", "run"), "at", "size", "bits").select("run", F.struct("at", "size", "place", "bits").alias("own"))
     shared = shared.withColumns({"earliest": F.min("own").over(by_run), "previous": F.lag("own").over(by_run.orderBy("own")), "lines": F.count("own").over(by_run)})
     shared = kept(shared.where("lines > 1").drop("lines"), "shared")
-    sets = kept(lines.join(shared.select("own.at").distinct(), "at").select("at", _runs().alias("runs")).withColumn("wide", _summary(4)), "sets")
+    sets = kept(lines.join(shared.select("own.at").distinct(), "at").select("at", _runs(words_per_run).alias("runs")).withColumn("wide", _summary(4)), "sets")
 
     def similar(pairs: DataFrame) -> DataFrame:
         """Later lines of the pairs (earlier, at) that are similar enough."""
@@ -123,11 +124,15 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", sim
     return gone.groupBy(F.col("at.k").alias(key), F.col("at.mark").alias("mark")).agg(F.sort_array(F.collect_set("at.n")).alias("removed"))
 
 
-def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", similarity: float = 0.8) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", similarity: float = 0.8, words_per_run: int = 5) -> DataFrame:
     """``docs`` with the lines that ``repeated_lines`` names taken out of ``text``
-    and listed in a new last column ``removed_lines`` (empty if there are none)."""
-    found = repeated_lines(docs, key, text, similarity).select(F.col(key).alias("_k"), F.col("mark").alias("_m"), F.col("removed").alias("_r"))
-    rows = docs.join(found, F.col(f"`{key}`").eqNullSafe(F.col("_k")) & (F.xxhash64(text) == F.col("_m")), "left")
-    left = F.array_join(F.filter(F.split(text, "\n"), lambda line, i: ~F.array_contains("_r", i)), "\n")
-    names = [F.when(F.col("_r").isNull(), F.col(c)).otherwise(left).alias(c) if c == text else F.col(f"`{c}`") for c in docs.columns if c != "removed_lines"]
-    return rows.select(*names, F.coalesce("_r", F.array().cast("array<int>")).alias("removed_lines"))
+    and listed in a new last column ``removed_lines`` (empty if there are none).
+    Null texts stay null; other columns may have any name."""
+    found = repeated_lines(docs, key, text, similarity, words_per_run).select(F.col(key).alias("k"), "mark", "removed")
+    row = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "removed_lines")).alias("row"))
+    own, old = F.col("row").getField(key), F.col("row").getField(text)
+    rows = row.join(found, own.eqNullSafe(F.col("k")) & (F.xxhash64(old) == F.col("mark")), "left")
+    left = F.array_join(F.filter(F.split(old, "\n"), lambda line, i: ~F.array_contains("removed", i)), "\n")
+    fields = {c: F.col("row").getField(c) for c in docs.columns if c != "removed_lines"}
+    fields[text] = F.when(F.col("removed").isNull(), old).otherwise(left)
+    return rows.select(*(value.alias(c) for c, value in fields.items()), F.coalesce("removed", F.array().cast("array<int>")).alias("removed_lines"))

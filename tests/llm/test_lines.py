@@ -6,14 +6,14 @@ import pytest
 from meterlake.llm.lines import remove_repeated_lines, repeated_lines
 
 
-def runs(line):
+def runs(line, size):
     words = line.split(" ")
-    return {tuple(words[i : i + 5]) for i in range(max(len(words) - 4, 1))}
+    return {tuple(words[i : i + size]) for i in range(max(len(words) - size + 1, 1))}
 
 
-def expected(rows):
+def expected(rows, size=5):
     lines = sorted((k is None, k or 0, i, line) for k, t in rows for i, line in enumerate((t or "").split("\n")) if line.strip(" "))
-    sets, out = [runs(x[3]) for x in lines], collections.defaultdict(list)
+    sets, out = [runs(x[3], size) for x in lines], collections.defaultdict(list)
     for b, (missing, k, i, line) in enumerate(lines):
         for a in range(b):
             common = len(sets[a] & sets[b])
@@ -23,8 +23,8 @@ def expected(rows):
     return dict(out)
 
 
-@pytest.mark.parametrize("n", [0, 1, 250])
-def test_removed_lines_match_all_pairs(spark, n):
+@pytest.mark.parametrize("n, size", [(0, 5), (1, 5), (250, 5), (250, 1)])
+def test_removed_lines_match_all_pairs(spark, n, size):
     pick = random.Random(n)
     patterns = [[pick.choice("abcdefgh") + str(pick.randrange(9)) for _ in range(pick.randrange(1, 50))] for _ in range(12)]
 
@@ -36,10 +36,18 @@ def test_removed_lines_match_all_pairs(spark, n):
 
     rows = [(i * 3 - 9 if i != 5 else None, None if pick.random() < 0.05 else "\n".join(line() for _ in range(pick.randrange(6)))) for i in range(n)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    want = expected(rows)
-    assert {r.doc_id: r.removed for r in repeated_lines(docs).collect()} == want
-    for r in remove_repeated_lines(docs).collect():
+    want = expected(rows, size)
+    assert {r.doc_id: r.removed for r in repeated_lines(docs, words_per_run=size).collect()} == want
+    for r in remove_repeated_lines(docs, words_per_run=size).collect():
         text = dict(rows)[r.doc_id]
         gone = want.get(r.doc_id, [])
         assert r.removed_lines == gone
         assert r.text == (text if text is None else "\n".join(x for i, x in enumerate(text.split("\n")) if i not in gone))
+
+
+def test_other_columns_may_have_any_name(spark):
+    names = ["_r", "_k", "_m", "k", "row", "removed", "mark", "a.b"]
+    docs = spark.createDataFrame([(1, "one\ntwo", *names), (2, "two\nthree", *names), (3, None, *names)], ["doc_id", "text", *names])
+    found = remove_repeated_lines(docs)
+    assert found.columns == [*docs.columns, "removed_lines"]
+    assert sorted(map(tuple, found.collect())) == [(1, "one\ntwo", *names, []), (2, "three", *names, [0]), (3, None, *names, [])]
