@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from meterlake.operators.window_averages import with_event_time
 from meterlake.schemas import WINDOW_METRICS
+from meterlake.session import list_in_few_tasks
 from meterlake.sources import files
 from meterlake.streaming.batch_table import BatchTable
 from meterlake.streaming.window_job import DEFAULT_TRIGGER
@@ -118,7 +119,9 @@ def start_guarded_windows(
     trigger: str = DEFAULT_TRIGGER,
     available_now: bool = False,
 ) -> StreamingQuery:
-    """Average a stream of readings into the tables below ``path``."""
+    """Average a stream of readings into the tables below ``path``. The job limits the
+    session's ``spark.sql.sources.parallelPartitionDiscovery.parallelism``."""
+    list_in_few_tasks(readings.sparkSession)
     sink = GuardedWindows(path, lateness_seconds, most_ahead_seconds)
     writer = readings.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)).start()
