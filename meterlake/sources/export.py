@@ -2,32 +2,38 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.functions.timestamps import batch_label, parse_event_time
 from meterlake.schemas import READING_COLUMNS, READING_SCHEMA
 from meterlake.sources import files
 from meterlake.sources.csv_readings import CSV_OPTIONS
+from meterlake.sources.named_files import write_named_files
 
 DEFAULT_ROWS_PER_FILE = 120
+HEADER = ",".join(READING_COLUMNS)
+
+
+def _csv_line() -> Column:
+    return F.to_csv(F.struct(*READING_COLUMNS), CSV_OPTIONS).alias("line")
 
 
 def export_readings_csv(df: DataFrame, path: str, rows_per_file: int = DEFAULT_ROWS_PER_FILE) -> None:
     """Write the nine reading columns as headered CSV files of at most
-    ``rows_per_file`` data rows each.
+    ``rows_per_file`` data rows each into a new folder.
 
-    Spark's commit protocol moves each finished file into ``path``, so readers
-    never see a half-written file. Text keeps its spaces, quotes and commas and
+    Files are moved into ``path`` when all are complete, so readers never see a
+    half-written file. Text keeps its spaces, quotes and commas and
     doubles are written so that they read back bit-identical.
     """
-    (
-        df.select(*READING_COLUMNS)
-        .write.mode("errorifexists")
-        .options(**CSV_OPTIONS)
-        .option("maxRecordsPerFile", int(rows_per_file))
-        .csv(path)
-    )
+    if files.exists(df.sparkSession, path):
+        raise FileExistsError(path)
+    # The upper bits of this id are the partition's number, the lower 33 the row's in it.
+    place = F.monotonically_increasing_id()
+    number = F.floor(place.bitwiseAND((1 << 33) - 1) / int(rows_per_file))
+    name = F.format_string("part-%05d-%06d.csv", F.shiftright(place, 33), number)
+    write_named_files(df.select(name.alias("file"), _csv_line()), path, HEADER)
 
 
 def read_exported_readings(spark: SparkSession, path: str) -> DataFrame:
@@ -44,29 +50,14 @@ def export_batches_by_label(readings: DataFrame, path: str, staging_path: str) -
     """Write readings as upload files, one per UTC second of reading time.
 
     Rows with no valid event time are left out. Each batch label's rows are
-    written by one task into ``staging_path``; every finished file is then
+    written by one task into ``staging_path``; the finished files are then
     moved to ``path/readings_<label>.csv``. Returns one row per file written:
     batch_label, file_name and rows, counted by reading the files back.
     """
     spark = readings.sparkSession
-    labelled = readings.withColumn("_label", batch_label(parse_event_time("timestamp"))).where(
-        F.col("_label").isNotNull()
-    )
-    (
-        labelled.repartition("_label")
-        .select(*READING_COLUMNS, F.col("_label").alias("batch_label"))
-        .write.mode("errorifexists")
-        .options(**CSV_OPTIONS)
-        .partitionBy("batch_label")
-        .csv(staging_path)
-    )
-    files.make_folder(spark, path)
-    for entry in files.list_files(spark, staging_path):
-        name = entry.path.rsplit("/", 1)[-1]
-        if not name.endswith(".csv") or name.startswith(("_", ".")):
-            continue
-        label = entry.path.rsplit("/", 2)[-2].split("=", 1)[1]
-        files.move(spark, entry.path, f"{path}/readings_{label}.csv")
+    name = F.concat(F.lit("readings_"), batch_label(parse_event_time("timestamp")), F.lit(".csv"))
+    rows = readings.select(name.alias("file"), _csv_line()).where("file is not null")
+    write_named_files(rows.repartition("file").sortWithinPartitions("file"), path, HEADER, staging_path)
     written = (
         spark.read.schema(READING_SCHEMA)
         .options(**CSV_OPTIONS)
