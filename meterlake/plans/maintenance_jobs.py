@@ -53,7 +53,7 @@ def compact(windows: DataFrame, root: str) -> DataFrame:
     rows, as the next version of the table at ``root``; returns the new rows."""
     rows = distinct_rows(windows.select(*WINDOW_SCHEMA.names))
     written = write_version(rows.withColumn("day", F.to_date("window_start")), root, ["day"])
-    return windows.sparkSession.read.schema(WINDOW_SCHEMA).parquet(written)
+    return windows.sparkSession.read.schema(WINDOW_SCHEMA).parquet(written).select(*WINDOW_SCHEMA.names)
 
 
 def compacted_windows(spark: SparkSession, folder: str) -> DataFrame:
