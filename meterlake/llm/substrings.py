@@ -46,6 +46,12 @@ def _regroup(group: np.ndarray, value: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return order, np.cumsum(np.append(False, (group[1:] != group[:-1]) | (value[1:] != value[:-1]))) if len(group) else group
 
 
+def _ranges(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each count in turn, its place in ``counts`` and the numbers below it."""
+    which = np.repeat(np.arange(len(counts)), counts)
+    return which, np.arange(len(which)) - (np.cumsum(counts) - counts)[which]
+
+
 def sort_suffixes(text: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """``starts`` sorted by the ``length`` bytes from there on, as positions in
     ``starts``, and a number that equal strings share and that never falls."""
@@ -158,7 +164,9 @@ def marks_by_bucket(mark: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndar
 
 class _Chunk:
     """Documents in order of their keys, the neighbourhoods that represent
-    their windows, and those that an earlier document of the chunk has too."""
+    their windows, those that an earlier document of the chunk has too, and
+    those that the same document had before (``again``). The first of these
+    stands for all of them."""
 
     def __init__(self, row, length: int, buckets: int, frequent: np.ndarray):
         self.keys, self.lengths = np.frombuffer(row.keys, np.int64), expand(row.lengths)
@@ -168,10 +176,11 @@ class _Chunk:
         owner = self.keys[np.searchsorted(self.ends, self.first, "right")]
         seen: dict[bytes, int] = {}
         near = (self.raw[a:b] for a, b in zip(self.first.tolist(), (self.first + self.windows + length - 1).tolist()))
-        earliest = np.fromiter(map(seen.setdefault, near, range(len(owner))), np.int64, len(owner))
-        self.repeated = owner[earliest] < owner
+        self.earliest = np.fromiter(map(seen.setdefault, near, range(len(owner))), np.int64, len(owner))
+        self.repeated = owner[self.earliest] < owner
+        self.again = ~self.repeated & (self.earliest < np.arange(len(owner)))
         self.mark = mark
-        bucket = np.where(self.repeated, buckets, bucket_of(mark, buckets))
+        bucket = np.where(self.repeated | self.again, buckets, bucket_of(mark, buckets))
         self.order = np.argsort(bucket, kind="stable")
         self.edges = np.searchsorted(bucket[self.order], np.arange(buckets + 1))
         self.owner, self.anchor = owner, anchor - self.first
@@ -185,18 +194,44 @@ class _Chunk:
             own = order[edges[answer["bucket"]] : edges[answer["bucket"] + 1]]
             shared[own] = np.unpackbits(np.frombuffer(answer["shared"], np.uint8), count=len(own))
         which = np.searchsorted(marks, self.mark)
-        return (shared | (np.bincount(which[~self.repeated], minlength=len(marks)) > 1))[which]
+        return (shared | (np.bincount(which[~self.repeated & ~self.again], minlength=len(marks)) > 1))[which]
+
+    def covered(self, run: np.ndarray, place: np.ndarray) -> np.ndarray:
+        """Where the repeated windows (run, place in it) start, in their runs and
+        in those that these stand for."""
+        order = np.argsort(run, kind="stable")
+        run, place = run[order], place[order]
+        copies = np.flatnonzero(self.again)
+        low, high = (np.searchsorted(run, self.earliest[copies], side) for side in ("left", "right"))
+        copy, at = _ranges(high - low)
+        return np.append(self.first[run] + place, self.first[copies[copy]] + place[low[copy] + at])
 
 
 def repeated_windows(text: np.ndarray, sizes: np.ndarray, anchors: np.ndarray, owners: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Windows (neighbourhood, place in it) whose string a neighbourhood of a
-    smaller owner has too."""
-    starts = np.cumsum(sizes) - sizes
+    smaller owner has too. Of equal neighbourhoods only one is compared, for the
+    smallest owner; all windows of larger owners' copies are repeats."""
+    raw, starts = text.tobytes(), np.cumsum(sizes) - sizes
+    seen: dict[bytes, int] = {}
+    same = np.fromiter((seen.setdefault(raw[a:b], len(seen)) for a, b in zip(starts.tolist(), (starts + sizes).tolist())), np.int64, len(sizes))
+    _, one = np.unique(same, return_index=True)
+    least = np.full(len(one), _LAST)
+    np.minimum.at(least, same, owners)
+    found, place = _different_windows(text, starts[one], sizes[one], anchors[one], least, length)
+    low, high = (np.searchsorted(found, same, side) for side in ("left", "right"))
+    whole = owners > least[same]
+    near, at = _ranges(np.where(whole, sizes - length + 1, high - low))
+    part = ~whole[near]
+    at[part] = place[low[near[part]] + at[part]]
+    return near, at
+
+
+def _different_windows(text: np.ndarray, starts: np.ndarray, sizes: np.ndarray, anchors: np.ndarray, owners: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """``repeated_windows`` of neighbourhoods that all differ."""
     order, group = sort_suffixes(text, starts + anchors, _ANCHOR)
     again = np.sort(order[np.bincount(group, minlength=1)[group] > 1])
-    count = sizes[again] - length + 1
-    place = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-    near = np.repeat(again, count)
+    which, place = _ranges(sizes[again] - length + 1)
+    near = again[which]
     if not len(near):
         return near, place
     order, group = sort_suffixes(text, starts[near] + place, length)
@@ -289,8 +324,9 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
                 change = np.zeros(len(c.text) + 1, np.int32)
                 np.add.at(change, c.first[c.repeated], 1)
                 np.add.at(change, (c.first + c.windows + length - 1)[c.repeated], -1)
-                for answer in row.answers if row.answers is not None else ():
-                    start = c.first[c.order[c.edges[answer["bucket"]] + expand(answer["near"])]] + expand(answer["place"])
+                found = [(c.order[c.edges[a["bucket"]] + expand(a["near"])], expand(a["place"])) for a in (row.answers if row.answers is not None else ())]
+                if found:
+                    start = c.covered(*map(np.concatenate, zip(*found)))
                     np.add.at(change, start, 1)
                     np.add.at(change, start + length, -1)
                 covered, out = np.cumsum(change[:-1]) > 0, []

@@ -51,6 +51,28 @@ def test_removed_bytes_match_brute_force(spark, n):
     assert found == expected(rows)
 
 
+def test_equal_neighbourhoods_are_compared_once(monkeypatch):
+    # Made-up text: 200 copies of two passages that share their second half.
+    pick, copies, sizes = random.Random(3), 200, []
+    first, second, common = (bytes(pick.choices(b"abcdefgh", k=40)) for _ in range(3))
+    owners = np.repeat(np.arange(copies // 2) + 5, 2)
+    near, anchors = [(first + common, second + common)[i % 2] for i in range(copies)], np.full(copies, 50)
+
+    def counted(text, starts, length):
+        sizes.append(len(starts))
+        return sort_suffixes(text, starts, length)
+
+    monkeypatch.setattr(substrings, "sort_suffixes", counted)
+    found = substrings.repeated_windows(np.frombuffer(b"".join(near), np.uint8), np.full(copies, 80), anchors, owners, 30)
+    least = {}
+    for owner, text in zip(owners, near):
+        for place in range(51):
+            least.setdefault(text[place : place + 30], owner)
+    expected = [(i, place) for i, text in enumerate(near) for place in range(51) if least[text[place : place + 30]] < owners[i]]
+    assert list(zip(*(x.tolist() for x in found))) == expected
+    assert sizes == [2, 2 * 51]
+
+
 def test_a_phrase_in_varying_surroundings_is_spread_over_buckets(spark, monkeypatch):
     # Made-up texts: one phrase between numbers, and some exact copies.
     pick = random.Random(6)
