@@ -22,28 +22,41 @@ def _lines(docs: DataFrame, key: str, text: str) -> DataFrame:
     """One row per line that has a word: its place (missing key, key, checksum
     of the text, line number), which orders lines, and its text."""
     rows = docs.select(F.col(key).alias("k"), F.col(text).alias("t")).where("t is not null")
-    lines = rows.select("k", F.xxhash64("t").alias("mark"), F.posexplode(F.split("t", "\n")).alias("n", "line"))
+    # The checksum comes first: beside ``posexplode`` it would be computed for every line.
+    rows = rows.select("k", F.xxhash64("t").alias("mark"), F.split("t", "\n").alias("lines"))
+    lines = rows.select("k", "mark", F.posexplode("lines").alias("n", "line"))
     return lines.where("trim(line) <> ''").select(F.struct(F.col("k").isNull().alias("missing"), "k", "mark", "n").alias("at"), "line")
 
 
+def _run_at(words: int) -> str:
+    """The hash of the run of array ``w`` that starts at place ``i``; places past
+    the end are null, which leaves a hash as it is."""
+    return f"xxhash64({', '.join(f'get(w, i + {j})' for j in range(words))})"
+
+
+def _run_places(words: int) -> str:
+    return f"sequence(0, greatest(size(w) - {words}, 0))"
+
+
 def _runs(words: int) -> Column:
     """The distinct hashes of ``words`` neighbouring words of column ``line``."""
-    return F.expr(f"""
-        transform(array(split(line, ' ')), w -> array_distinct(transform(
-            sequence(1, greatest(size(w) - {words - 1}, 1)), i -> xxhash64(slice(w, i, {words})))))[0]""")
+    return F.expr(f"transform(array(split(line, ' ')), w -> array_distinct(transform({_run_places(words)}, i -> {_run_at(words)})))[0]")
 
 
 def _summary(words: int) -> Column:
     """``words`` (1, 2, 4 ...) times 64 bits, of which each of ``runs`` flips one,
     so two sets differ in at least as many runs as bits."""
-    return F.struct(*(F.expr(f"aggregate(runs, 0L, (bits, run) -> bits ^ if((run >> 6 & {words - 1}) = {i}, shiftleft(1L, cast(run & 63 as int)), 0L))").alias(f"bits{i}") for i in range(words)))
+    flipped = "shiftleft(1L, cast(run & 63 as int))"
+    if words == 1:
+        return F.struct(F.expr(f"aggregate(runs, 0L, (bits, run) -> bits ^ {flipped})").alias("bits0"))
+    return F.struct(*(F.expr(f"aggregate(runs, 0L, (bits, run) -> bits ^ if((run >> 6 & {words - 1}) = {i}, {flipped}, 0L))").alias(f"bits{i}") for i in range(words)))
 
 
 def _rarity(lines: DataFrame, words: int) -> Column:
     """By hash bucket: the number of binary digits of the count of its runs in
     all lines. The counts are a table of fixed size."""
-    places = F.explode(F.expr(f"sequence(1, greatest(size(w) - {words - 1}, 1))")).alias("i")
-    runs = lines.select(F.split("line", " ").alias("w")).select("w", places).select(F.expr(f"xxhash64(slice(w, i, {words}))").alias("r"))
+    places = F.explode(F.expr(_run_places(words))).alias("i")
+    runs = lines.select(F.split("line", " ").alias("w")).select("w", places).select(F.expr(_run_at(words)).alias("r"))
     bucket = F.pmod("r", F.lit(_RARITY_BUCKETS)).cast("int").alias("b")
     counts = {row.b: row.n for row in runs.groupBy(bucket).agg(F.count("r").alias("n")).collect()}
     classes = ",".join(str(counts.get(b, 0).bit_length()) for b in range(_RARITY_BUCKETS))
@@ -70,15 +83,17 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", sim
     def kept(table: DataFrame, name: str) -> DataFrame:
         return stored(table, f"{folder}/{name}")
 
+    rarity = _rarity(lines, words_per_run)
     # A run is named by its rarity class and 56 bits of its hash, so that numbers sort from rare to common.
-    ordered = F.array_sort(F.transform("runs", lambda r: F.shiftleft(F.get(_rarity(lines, words_per_run), F.pmod(r, F.lit(_RARITY_BUCKETS)).cast("int")), 56).bitwiseOR(F.shiftrightunsigned(r, 8))))
+    ordered = F.sort_array(F.transform("runs", lambda r: F.shiftleft(F.get(rarity, r.bitwiseAND(F.lit(_RARITY_BUCKETS - 1)).cast("int")), 56).bitwiseOR(F.shiftrightunsigned(r, 8))))
     few = F.size("runs") - F.ceil(F.size("runs") * similarity - 1e-9).cast("int") + 1
     rows = lines.select("at", digest, _runs(words_per_run).alias("runs")).select("digest", F.struct("at", F.size("runs").alias("size"), _summary(1).alias("bits"), F.slice(ordered, 1, few).alias("rare")).alias("line"))
     first = rows.groupBy("digest").agg(F.min("line").alias("line")).select("line.*")
-    by_run = Window.partitionBy("run")
+    by_run = Window.partitionBy("run").orderBy("own")
+    so_far = by_run.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     shared = first.select(F.posexplode("rare").alias("place", "run"), "at", "size", "bits").select("run", F.struct("at", "size", "place", "bits").alias("own"))
-    shared = shared.withColumns({"earliest": F.min("own").over(by_run), "previous": F.lag("own").over(by_run.orderBy("own")), "lines": F.count("own").over(by_run)})
-    shared = kept(shared.where("lines > 1").drop("lines"), "shared")
+    shared = shared.withColumns({"earliest": F.first("own").over(so_far), "previous": F.lag("own").over(by_run), "next": F.lead("run").over(by_run)})
+    shared = kept(shared.where("previous is not null or next is not null").drop("next"), "shared")
     sets = kept(lines.join(shared.select("own.at").distinct(), "at").select("at", _runs(words_per_run).alias("runs")).withColumn("wide", _summary(4)), "sets")
 
     def similar(pairs: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@ import random
 
 import pytest
 
-from meterlake.llm.lines import remove_repeated_lines, repeated_lines
+from meterlake.llm.lines import _lines, remove_repeated_lines, repeated_lines
 
 
 def runs(line, size):
@@ -51,3 +51,9 @@ def test_other_columns_may_have_any_name(spark):
     found = remove_repeated_lines(docs)
     assert found.columns == [*docs.columns, "removed_lines"]
     assert sorted(map(tuple, found.collect())) == [(1, "one\ntwo", *names, []), (2, "three", *names, [0]), (3, None, *names, [])]
+
+
+def test_texts_are_hashed_once_not_for_each_line(spark):
+    plan = _lines(spark.createDataFrame([(1, "one\ntwo")], "doc_id long, text string"), "doc_id", "text")._jdf.queryExecution().optimizedPlan().toString()
+    above, below = plan.split("Generate posexplode")
+    assert "xxhash64" not in above and "xxhash64" in below
