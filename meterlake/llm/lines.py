@@ -28,10 +28,21 @@ def _lines(docs: DataFrame, key: str, text: str) -> DataFrame:
     return lines.where("trim(line) <> ''").select(F.struct(F.col("k").isNull().alias("missing"), "k", "mark", "n").alias("at"), "line")
 
 
+def _lines_at(docs: DataFrame, key: str, text: str, at: DataFrame) -> DataFrame:
+    """The lines (at, line) at the given distinct places. Documents are joined whole,
+    and only the lines asked for become rows."""
+    wanted = at.groupBy(F.col("at.missing").alias("missing"), F.col("at.k").alias("same"), F.col("at.mark").alias("mark")).agg(F.sort_array(F.collect_list("at.n")).alias("ns"))
+    rows = docs.select(F.col(key).alias("k"), F.col(text).alias("t")).where("t is not null")
+    rows = rows.withColumn("own", F.xxhash64("t")).join(wanted, F.col("k").eqNullSafe(F.col("same")) & (F.col("own") == F.col("mark")))
+    lines = F.filter(F.split("t", "\n"), lambda line, n: F.array_contains("ns", n))
+    found = rows.select("missing", "k", "mark", F.inline(F.arrays_zip(F.col("ns").alias("n"), lines.alias("line"))))
+    return found.select(F.struct("missing", "k", "mark", "n").alias("at"), "line")
+
+
 def _run_at(words: int) -> str:
     """The hash of the run of array ``w`` that starts at place ``i``; places past
     the end are null, which leaves a hash as it is."""
-    return f"xxhash64({', '.join(f'get(w, i + {j})' for j in range(words))})"
+    return f"xxhash64({', '.join(['get(w, i)', *(f'get(w, i + {j})' for j in range(1, words))])})"
 
 
 def _run_places(words: int) -> str:
@@ -40,16 +51,13 @@ def _run_places(words: int) -> str:
 
 def _runs(words: int) -> Column:
     """The distinct hashes of ``words`` neighbouring words of column ``line``."""
-    return F.expr(f"transform(array(split(line, ' ')), w -> array_distinct(transform({_run_places(words)}, i -> {_run_at(words)})))[0]")
+    return F.expr(f"array_distinct(transform(array(split(line, ' ')), w -> transform({_run_places(words)}, i -> {_run_at(words)}))[0])")
 
 
-def _summary(words: int) -> Column:
-    """``words`` (1, 2, 4 ...) times 64 bits, of which each of ``runs`` flips one,
-    so two sets differ in at least as many runs as bits."""
-    flipped = "shiftleft(1L, cast(run & 63 as int))"
-    if words == 1:
-        return F.struct(F.expr(f"aggregate(runs, 0L, (bits, run) -> bits ^ {flipped})").alias("bits0"))
-    return F.struct(*(F.expr(f"aggregate(runs, 0L, (bits, run) -> bits ^ if((run >> 6 & {words - 1}) = {i}, {flipped}, 0L))").alias(f"bits{i}") for i in range(words)))
+def _summary() -> Column:
+    """Four times 64 bits, of which each of ``runs`` flips one, so two sets differ
+    in at least as many runs as bits."""
+    return F.struct(*(F.expr(f"aggregate(runs, 0L, (bits, run) -> bits ^ if((run >> 6 & 3) = {i}, shiftleft(1L, cast(run & 63 as int)), 0L))").alias(f"bits{i}") for i in range(4)))
 
 
 def _rarity(lines: DataFrame, words: int) -> Column:
@@ -85,38 +93,34 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", sim
 
     rarity = _rarity(lines, words_per_run)
     # A run is named by its rarity class and 56 bits of its hash, so that numbers sort from rare to common.
-    ordered = F.sort_array(F.transform("runs", lambda r: F.shiftleft(F.get(rarity, r.bitwiseAND(F.lit(_RARITY_BUCKETS - 1)).cast("int")), 56).bitwiseOR(F.shiftrightunsigned(r, 8))))
+    # Every bucket has a class; saying so lets Spark sort plain numbers.
+    named = F.transform("runs", lambda r: F.coalesce(F.shiftleft(F.get(rarity, r.bitwiseAND(F.lit(_RARITY_BUCKETS - 1)).cast("int")), 56).bitwiseOR(F.shiftrightunsigned(r, 8)), F.lit(0).cast("long")))
     few = F.size("runs") - F.ceil(F.size("runs") * similarity - 1e-9).cast("int") + 1
-    rows = lines.select("at", digest, _runs(words_per_run).alias("runs")).select("digest", F.struct("at", F.size("runs").alias("size"), _summary(1).alias("bits"), F.slice(ordered, 1, few).alias("rare")).alias("line"))
+    rows = lines.select("at", digest, _runs(words_per_run).alias("runs")).select("digest", F.struct("at", F.size("runs").alias("size"), F.slice(F.sort_array(named), 1, few).alias("rare")).alias("line"))
     first = rows.groupBy("digest").agg(F.min("line").alias("line")).select("line.*")
     by_run = Window.partitionBy("run").orderBy("own")
     so_far = by_run.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    shared = first.select(F.posexplode("rare").alias("place", "run"), "at", "size", "bits").select("run", F.struct("at", "size", "place", "bits").alias("own"))
+    shared = first.select(F.posexplode("rare").alias("place", "run"), "at", "size").select("run", F.struct("at", "size", "place").alias("own"))
     shared = shared.withColumns({"earliest": F.first("own").over(so_far), "previous": F.lag("own").over(by_run), "next": F.lead("run").over(by_run)})
     shared = kept(shared.where("previous is not null or next is not null").drop("next"), "shared")
-    sets = kept(lines.join(shared.select("own.at").distinct(), "at").select("at", _runs(words_per_run).alias("runs")).withColumn("wide", _summary(4)), "sets")
+    found = _lines_at(docs, key, text, shared.select("own.at").distinct())
+    sets = kept(found.select("at", digest, _runs(words_per_run).alias("runs")).withColumn("wide", _summary()), "sets")
 
     def similar(pairs: DataFrame) -> DataFrame:
-        """Later lines of the pairs (earlier, at) that are similar enough."""
+        """Later lines (at, digest) of the pairs (earlier, at) that are similar enough."""
         both = pairs.distinct().join(sets.drop("wide"), "at").join(sets.select(F.col("at").alias("earlier"), F.col("runs").alias("others")), "earlier")
         common = F.size(F.array_intersect("runs", "others"))
-        return both.where(common >= similarity * (F.size("runs") + F.size("others") - common) - 1e-9).select("at").distinct()
+        return both.where(common >= similarity * (F.size("runs") + F.size("others") - common) - 1e-9).select("at", "digest").distinct()
 
-    def possible(other: str, bits: tuple[str, str] | None = None, words: int = 1) -> Column:
-        """Whether line ``other`` is earlier than ``own`` and lengths, the places
-        of the run and the bits leave room for enough common runs. The run counts
-        as the first common one: similar lines pass there, and rarely again.
-        ``bits`` names the summaries to compare if not those of the lines."""
+    def possible(other: str) -> Column:
+        """Whether line ``other`` is earlier than ``own`` and lengths and the places
+        of the run leave room for enough common runs. The run counts as the first
+        common one: similar lines pass there, and rarely again."""
         size, size_e, place, place_e = (F.col(f"{line}.{c}") for c in ("size", "place") for line in ("own", other))
-        most = F.least(size - place, size_e - place_e)
-        needed = (size + size_e) * (similarity / (1 + similarity)) - 1e-9
-        mine, theirs = bits or ("own.bits", f"{other}.bits")
-        differing = sum(F.bit_count(F.col(f"{mine}.bits{i}").bitwiseXOR(F.col(f"{theirs}.bits{i}"))) for i in range(words))
         return (
             (F.col(f"{other}.at") < F.col("own.at"))
             & (F.least(size, size_e) >= similarity * F.greatest(size, size_e) - 1e-9)
-            & (most >= needed)
-            & (differing <= size + size_e - 2 * needed)
+            & (F.least(size - place, size_e - place_e) >= (size + size_e) * (similarity / (1 + similarity)) - 1e-9)
         )
 
     def without(near: DataFrame) -> DataFrame:
@@ -124,18 +128,19 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", sim
 
     near = kept(similar(shared.where(possible("earliest")).select(F.col("earliest.at").alias("earlier"), "own.at")), "near_earliest")
     near = near.union(kept(similar(without(near).where(possible("previous")).select(F.col("previous.at").alias("earlier"), "own.at")), "near_previous"))
-    # Only these joins may make many rows, so they compare wider summaries.
+    # Only this join may make many rows, so it compares summaries of the lines too.
     wide = sets.select("at", "wide")
     others = shared.select("run", "own").join(wide, F.col("own.at") == wide["at"]).select(F.col("run").alias("same"), F.col("own").alias("other"), F.col("wide").alias("other_wide"))
     left = without(near).join(wide, F.col("own.at") == wide["at"]).drop("at")
     compared = (F.col("other.at") == F.col("earliest.at")) | (F.col("other.at") == F.col("previous.at"))
-    pairs = left.join(others, (F.col("run") == F.col("same")) & ~compared & possible("other", ("wide", "other_wide"), 4))
+    differing = sum(F.bit_count(F.col(f"wide.bits{i}").bitwiseXOR(F.col(f"other_wide.bits{i}"))) for i in range(4))
+    close = differing <= (F.col("own.size") + F.col("other.size")) * ((1 - similarity) / (1 + similarity)) + 2e-9
+    pairs = left.join(others, (F.col("run") == F.col("same")) & ~compared & possible("other") & close)
     near = near.union(kept(similar(pairs.select(F.col("other.at").alias("earlier"), "own.at")), "near_others"))
 
-    places = lines.select("at", digest)
-    firsts = places.groupBy("digest").agg(F.min("at").alias("first"))
-    firsts = firsts.join(near.select(F.col("at").alias("first"), F.lit(True).alias("near")), "first", "left")
-    gone = places.join(firsts, "digest").where("near or at <> first")
+    # Of equal lines the first stays, unless a row without a place goes before it: that of a similar line.
+    places = lines.select("at", digest).unionByName(near.select(F.lit(None).cast(lines.schema["at"].dataType).alias("at"), "digest"))
+    gone = places.withColumn("before", F.rank().over(Window.partitionBy("digest").orderBy(F.col("at").asc_nulls_first()))).where("at is not null and before > 1")
     return gone.groupBy(F.col("at.k").alias(key), F.col("at.mark").alias("mark")).agg(F.sort_array(F.collect_set("at.n")).alias("removed"))
 
 

@@ -57,3 +57,13 @@ def test_texts_are_hashed_once_not_for_each_line(spark):
     plan = _lines(spark.createDataFrame([(1, "one\ntwo")], "doc_id long, text string"), "doc_id", "text")._jdf.queryExecution().optimizedPlan().toString()
     above, below = plan.split("Generate posexplode")
     assert "xxhash64" not in above and "xxhash64" in below
+
+
+def test_repeated_rows_count_as_one_document(spark):
+    docs = spark.createDataFrame([(1, "one\ntwo"), (1, "one\ntwo"), (2, "two\nthree"), (None, "one"), (None, "one")], "doc_id long, text string")
+    assert {r.doc_id: r.removed for r in repeated_lines(docs).collect()} == {2: [0], None: [0]}
+
+
+def test_texts_are_cut_into_lines_once_for_the_result(spark):
+    found = repeated_lines(spark.createDataFrame([(1, "one\ntwo")], "doc_id long, text string"))
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Generate posexplode") == 1
